@@ -28,11 +28,22 @@ def _byte(hx: Column, i: Column) -> Column:
     return F.conv(hx.substr(i * 2 + 1, F.lit(2)), 16, 10).cast("bigint")
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    The hash steps use their input several times; binding it keeps the
+    expression linear instead of doubling at every step.
+    """
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _x: acc, body)
+
+
 def murmur2(key: Column) -> Column:
     """Signed 32-bit MurmurHash2 of the UTF-8 bytes of a string column (null stays null)."""
-    data = F.encode(key, "UTF-8")
-    hx = F.hex(data)
-    n = F.octet_length(data).cast("bigint")
+    return F.when(key.isNotNull(), _let(F.hex(F.encode(key, "UTF-8")), _murmur2_hex))
+
+
+def _murmur2_hex(hx: Column) -> Column:
+    n = (F.length(hx) / 2).cast("bigint")
     blocks = F.floor(n / 4).cast("int")
     idx = F.slice(F.sequence(F.lit(0), blocks), 1, blocks)
 
@@ -41,23 +52,32 @@ def murmur2(key: Column) -> Column:
         k = F.conv(F.concat(hx.substr(base + 7, F.lit(2)), hx.substr(base + 5, F.lit(2)),
                             hx.substr(base + 3, F.lit(2)), hx.substr(base + 1, F.lit(2))),
                    16, 10).cast("bigint")
-        k = _mul(k)
-        k = k.bitwiseXOR(F.shiftright(k, R))
-        k = _mul(k)
-        return _mul(h).bitwiseXOR(k)
+        return _let(_mul(k), lambda k1: _mul(h).bitwiseXOR(_mul(k1.bitwiseXOR(F.shiftright(k1, R)))))
+
+    def finish(h):
+        tail = (blocks * 4).cast("bigint")
+        rem = n % 4
+
+        def t3(x):
+            return F.when(rem >= 3, x.bitwiseXOR(F.shiftleft(_byte(hx, tail + 2), 16))).otherwise(x)
+
+        def t2(x):
+            return F.when(rem >= 2, x.bitwiseXOR(F.shiftleft(_byte(hx, tail + 1), 8))).otherwise(x)
+
+        def t1(x):
+            return F.when(rem >= 1, _mul(x.bitwiseXOR(_byte(hx, tail)))).otherwise(x)
+
+        def mix(x):
+            return _let(_mul(x.bitwiseXOR(F.shiftright(x, 13))),
+                        lambda y: y.bitwiseXOR(F.shiftright(y, 15)))
+
+        def signed(x):
+            return F.when(x >= F.lit(2 ** 31), x - F.lit(2 ** 32)).otherwise(x).cast("int")
+
+        return _let(_let(_let(_let(h, t3), t2), t1), lambda x: _let(mix(x), signed))
 
     h0 = F.lit(SEED).cast("bigint").bitwiseXOR(n)
-    h = F.aggregate(idx, h0, block)
-    tail = (blocks * 4).cast("bigint")
-    rem = n % 4
-    h = F.when(rem >= 3, h.bitwiseXOR(F.shiftleft(_byte(hx, tail + 2), 16))).otherwise(h)
-    h = F.when(rem >= 2, h.bitwiseXOR(F.shiftleft(_byte(hx, tail + 1), 8))).otherwise(h)
-    h = F.when(rem >= 1, _mul(h.bitwiseXOR(_byte(hx, tail)))).otherwise(h)
-    h = h.bitwiseXOR(F.shiftright(h, 13))
-    h = _mul(h)
-    h = h.bitwiseXOR(F.shiftright(h, 15))
-    signed = F.when(h >= F.lit(2 ** 31), h - F.lit(2 ** 32)).otherwise(h)
-    return F.when(key.isNotNull(), signed.cast("int"))
+    return F.aggregate(idx, h0, block, finish)
 
 
 def default_partition(key: Column, partitions: int) -> Column:

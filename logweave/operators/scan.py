@@ -124,7 +124,6 @@ def _local_scan_fn(segment: list[str], sums: list[RunningSum], carries: list[Car
             for s in sums:
                 prev_sum[s.out] = pdf[s.out].iloc[-1]
             for c in carries:
-                last_row = len(pdf) - 1
                 st = {"found": bool(pdf[c.found_col()].iloc[-1])}
                 for col in c.columns:
                     st[col] = pdf[c.prefix + col].iloc[-1]
@@ -168,15 +167,15 @@ def segmented_scan(df: DataFrame, segment: list[str], order: list[str],
         F.max(seg_struct).alias("last_seg"),
         F.max_by(F.struct(*end_fields), pos_struct).alias("end"),
     )
-    # contributions: a chunk's end state belongs to its last segment;
-    # queries: a chunk's first segment asks for everything before it.
-    contrib = summary.select(F.col("last_seg").alias("seg"),
-                             (F.col(_CHUNK) * 2 + 1).alias("pos"),
-                             F.col("end"), F.lit(None).cast("int").alias("q_chunk"))
-    query = summary.where(F.col(_CHUNK) > 0).select(
-        F.col("first_seg").alias("seg"), (F.col(_CHUNK) * 2).alias("pos"),
-        F.lit(None).cast(summary.schema["end"].dataType).alias("end"),
-        F.col(_CHUNK).alias("q_chunk"))
+    # Each chunk gives two rows: a contribution (its end state belongs to its
+    # last segment) and a query (its first segment asks for everything before).
+    end_t = summary.schema["end"].dataType
+    both = summary.select(F.explode(F.array(
+        F.struct(F.col("last_seg").alias("seg"), (F.col(_CHUNK) * 2 + 1).alias("pos"),
+                 F.col("end").alias("end"), F.lit(None).cast("int").alias("q_chunk")),
+        F.struct(F.col("first_seg").alias("seg"), (F.col(_CHUNK) * 2).alias("pos"),
+                 F.lit(None).cast(end_t).alias("end"), F.col(_CHUNK).alias("q_chunk")),
+    )).alias("r")).select("r.*")
     w = (Window.partitionBy("seg").orderBy("pos")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = [F.col("seg").alias("carry_seg"), F.col("q_chunk").alias(_CHUNK)]
@@ -186,8 +185,7 @@ def segmented_scan(df: DataFrame, segment: list[str], order: list[str],
         st = F.when(F.col("end")[c.found_col()],
                     F.struct(*[F.col("end")[c.prefix + col].alias(col) for col in c.columns]))
         carried.append(F.last(st, ignorenulls=True).over(w).alias("carry_" + c.prefix))
-    carry = (contrib.unionByName(query).select(*carried)
-             .where(F.col(_CHUNK).isNotNull()))
+    carry = both.select(*carried).where(F.col(_CHUNK).isNotNull())
 
     joined = local.join(F.broadcast(carry), on=_CHUNK, how="left")
     same = F.coalesce(seg_struct == F.col("carry_seg"), F.lit(False))

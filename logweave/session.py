@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,9 +29,24 @@ def build_session(master: str = "local[*]", app: str = "logweave",
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ensure_workers_can_import(spark)
     return spark
 
 
+def ensure_workers_can_import(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Pandas UDFs refer to functions of this package; on a cluster ship the
+    package with ``--py-files``.  Locally, the package folder is added to the
+    Python path Spark gives its workers.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root] + paths)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
