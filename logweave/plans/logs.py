@@ -18,7 +18,7 @@ from logweave.operators.partitioning import (key_counts, odd_even_partition,
 from logweave.session import fresh_path
 from logweave.sources import log_writer
 from logweave.sources.logs import read_log, read_table
-from logweave.sources.storage import exists
+from logweave.sources.storage import exists, write_and_read
 
 UTC = dt.timezone.utc
 RETENTION = dt.timedelta(days=7)
@@ -127,8 +127,7 @@ def rekey_orders_by_product(spark: SparkSession, base: str, partitions: int = 8)
                        default_partition(F.col("electronic_id"), partitions).alias("partition"),
                        "order_id", "price", "ts", "electronic_id", "user_id", "time")
     path = fresh_path(spark, "orders-by-product")
-    rekeyed.write.mode("overwrite").partitionBy("partition").parquet(path)
-    return spark.read.parquet(path).select("source_partition", "source_offset", "key",
+    return write_and_read(rekeyed, path, ["partition"]).select("source_partition", "source_offset", "key",
                                            "partition", "order_id", "price")
 
 
@@ -161,8 +160,7 @@ def size_gate(spark: SparkSession, base: str, limit: int = 2048) -> DataFrame:
     recs = read_log(spark, base, "json_log")
     gated = upkeep.size_gate(recs, limit, upkeep.record_size(F.col("key"), F.col("value")))
     path = fresh_path(spark, "size-gate")
-    gated.write.mode("overwrite").partitionBy("accepted").parquet(path)
-    return spark.read.parquet(path).select("topic", "partition", "offset", "size", "accepted")
+    return write_and_read(gated, path, ["accepted"]).select("topic", "partition", "offset", "size", "accepted")
 
 
 SEEK_INSTANT = dt.datetime(2026, 3, 20, tzinfo=UTC)
@@ -194,8 +192,7 @@ def retain_by_time(spark: SparkSession, base: str) -> DataFrame:
     e = read_table(spark, base, "electronic_orders")
     kept = upkeep.retain_by_time(e, AS_OF, RETENTION)
     path = fresh_path(spark, "orders-retained")
-    kept.write.mode("overwrite").partitionBy("partition").parquet(path)
-    return spark.read.parquet(path).select("partition", "offset", "ts", "key", "order_id")
+    return write_and_read(kept, path, ["partition"]).select("partition", "offset", "ts", "key", "order_id")
 
 
 # Newest user changelog records per partition within 4096 bytes.
@@ -215,8 +212,7 @@ def retain_by_size(spark: SparkSession, base: str, budget: int = 4096) -> DataFr
     u = read_table(spark, base, "user_changes")
     kept = upkeep.retain_by_size(u, budget, upkeep.record_size(F.col("key"), F.col("value")))
     path = fresh_path(spark, "users-retained")
-    kept.write.mode("overwrite").partitionBy("partition").parquet(path)
-    return spark.read.parquet(path).select("partition", "offset", "size")
+    return write_and_read(kept, path, ["partition"]).select("partition", "offset", "size")
 
 
 # Per (partition, key) the highest offset of the product catalogue, printed.
@@ -234,8 +230,7 @@ def compacted_product_log(spark: SparkSession, base: str) -> DataFrame:
     p = read_table(spark, base, "product_changes")
     kept = upkeep.compact(p, keep_null_keys=False)
     path = fresh_path(spark, "products-compacted")
-    kept.write.mode("overwrite").partitionBy("partition").parquet(path)
-    out = spark.read.parquet(path)
+    out = write_and_read(kept, path, ["partition"])
     return out.select("partition", "offset", "key", "value", F.concat(
         F.lit("Key="), java_text(F.col("key")), F.lit(", Value="), java_text(F.col("value")),
         F.lit(", Partition="), F.col("partition").cast("string"),
@@ -257,8 +252,7 @@ def log_upkeep(spark: SparkSession, base: str) -> DataFrame:
     u = read_table(spark, base, "user_changes")
     kept = upkeep.retain_by_time(upkeep.compact(u, keep_null_keys=True), AS_OF, RETENTION)
     path = fresh_path(spark, "users-upkeep")
-    kept.write.mode("overwrite").partitionBy("partition").parquet(path)
-    return spark.read.parquet(path).select("partition", "offset", "key", "value")
+    return write_and_read(kept, path, ["partition"]).select("partition", "offset", "key", "value")
 
 
 # Payload time and record time as epoch milliseconds, and ten seconds later.

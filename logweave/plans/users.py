@@ -16,6 +16,7 @@ from logweave.sources import log_writer
 from logweave.sources.logs import read_table
 from logweave.sources.snapshots import current, merge_latest
 from logweave.session import fresh_path
+from logweave.sources.storage import write_and_read
 
 SUBJECT = "users-value"
 V1_FIELDS = ["name", "address", "user_id", "country", "phone"]
@@ -239,5 +240,4 @@ def avro_encode(spark: SparkSession, base: str) -> DataFrame:
                       avro.framed_value(sid, fields, {f: F.col(f) for f, _, _ in fields})
                       .alias("value"))
     path = fresh_path(spark, "electronic-orders-avro")
-    framed.write.mode("overwrite").partitionBy("partition").parquet(path)
-    return spark.read.parquet(path).select("partition", "offset", "key", "value")
+    return write_and_read(framed, path, ["partition"]).select("partition", "offset", "key", "value")

@@ -29,3 +29,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def write_and_read(df, path: str, partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet (optionally partitioned) and read it back with its own schema.
+
+    Reading with the written schema keeps partition columns at their types
+    (discovery would guess them from folder names) and tolerates empty outputs.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
