@@ -33,14 +33,25 @@ def _field(v: Column, name: str) -> Column:
     return F.call_function("try_variant_get", v, F.lit(f"$.{name}"))
 
 
-def strict_record(value: Column, string_fields: list[str], int_fields: list[str]) -> Column:
+def parse(value: Column) -> Column:
+    """Parse JSON text into a VARIANT (null when it is not valid JSON).
+
+    Add it as its own column before decoding, so each value is parsed once
+    however many fields are read from it.
+    """
+    return F.call_function("try_parse_json", value)
+
+
+def strict_record(value: Column, string_fields: list[str], int_fields: list[str],
+                  parsed: Column | None = None) -> Column:
     """Decode a JSON text column with the strict rules.
 
     Returns a struct ``(deleted, valid, <fields>)``: a null value is a valid
     deletion with null fields; an invalid record has null fields.
+    ``parsed`` is ``parse(value)`` when already computed.
     """
     known = string_fields + int_fields
-    v = F.call_function("try_parse_json", value)
+    v = parsed if parsed is not None else parse(value)
     keys = F.json_object_keys(value)
     is_object = v.isNotNull() & (_vtype(v) == "OBJECT") & keys.isNotNull()
     only_known = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in known]))) == 0
@@ -76,9 +87,10 @@ def _name_is(name: str):
     return pred
 
 
-def lenient_record(value: Column, string_fields: list[str], int_fields: list[str]) -> Column:
+def lenient_record(value: Column, string_fields: list[str], int_fields: list[str],
+                   parsed: Column | None = None) -> Column:
     """Decode a JSON text column with the lenient rules (null when not one object)."""
-    v = F.call_function("try_parse_json", value)
+    v = parsed if parsed is not None else parse(value)
     m = F.call_function("try_variant_get", v, F.lit("$"), F.lit("map<string,variant>"))
     out = []
     for name in string_fields + int_fields:

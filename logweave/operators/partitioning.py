@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.murmur2 import default_partition
+from logweave.functions.murmur2 import default_partition, murmur2
 from logweave.operators.scan import row_position
 
 
@@ -41,7 +41,11 @@ def partition_growth(df: DataFrame, key: str, old: int, new: int) -> DataFrame:
     once per distinct key, after the count.
     """
     counts = key_counts(df, key)
-    placed = (counts.withColumn("old_partition", default_partition(F.col(key), old))
-              .withColumn("new_partition", default_partition(F.col(key), new)))
-    return (placed.where(F.col("old_partition") != F.col("new_partition"))
-            .select(key, "old_partition", "new_partition", "records"))
+    h = murmur2(F.col(key)).cast("bigint").bitwiseAND(F.lit(0x7FFFFFFF))
+    placed = (counts.withColumn("_h", h)
+              .withColumn("old_partition", (F.col("_h") % old).cast("int"))
+              .withColumn("new_partition", (F.col("_h") % new).cast("int")))
+    # The condition also reads the count, so it stays after the aggregate and
+    # the key is hashed once per distinct key rather than once per record.
+    moved = F.when(F.col("records") > 0, F.col("old_partition") != F.col("new_partition"))
+    return placed.where(moved).select(key, "old_partition", "new_partition", "records")

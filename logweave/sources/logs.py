@@ -28,11 +28,13 @@ def position_columns(df: DataFrame) -> list[str]:
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per log position; replayed copies are identical, keep one.
 
-    A hash aggregate on the position: copies of one position are few, so no
-    group is large, and the map-side partial aggregation removes most copies
-    before the shuffle.
+    Copies of a position are equal in every column, so this is a plain
+    ``distinct``: a hash aggregate keyed by the whole row, with map-side
+    partial aggregation removing most copies before the shuffle.  (Keeping
+    the first row per position instead would need a sort-based aggregate.)
+    Copies of one position are few, so no group is large.
     """
-    return df.dropDuplicates(position_columns(df))
+    return df.distinct()
 
 
 def read_log(spark: SparkSession, base: str, name: str, topic: str | None = None,

@@ -52,3 +52,9 @@ def merge_latest(spark: SparkSession, table: str, updates: DataFrame, key: list[
     if deleted:
         latest = latest.where(~F.col(deleted)).drop(deleted)
     latest.write.mode("overwrite").parquet(f"{table}/v={version}")
+
+
+def before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
+    """The snapshot committed before ``version`` (None when there is none)."""
+    vs = [v for v in versions(spark, table) if v < version]
+    return spark.read.parquet(f"{table}/v={vs[-1]}") if vs else None

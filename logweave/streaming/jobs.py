@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logweave.operators.tables import finish_log_state, latest_log_state
 from logweave.plans import index_export, orders, sql_orders, users, widgets
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents
-from logweave.sources.snapshots import current, merge_latest, versions
+from logweave.sources.snapshots import before, current, merge_latest, versions
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
 
@@ -162,65 +161,49 @@ def order_bundle_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, out).select(*orders.BUNDLE_COLUMNS)
 
 
-ENRICH_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("user_id", T.StringType()), T.StructField("order_id", T.StringType()),
-    T.StructField("price", T.DoubleType()), T.StructField("user_name", T.StringType())])
-STATE_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
-                             T.StructField("deleted", T.BooleanType())])
-
-
-def _enrich_group(key, pdfs, state):
-    """Per user: apply table rows and enrich orders in time order; keep the latest user."""
-    import pandas as pd
-    name, deleted = (None, True)
-    if state.exists:
-        name, deleted = state.get
-    out = []
-    for pdf in pdfs:
-        out.append(pdf)
-    if not out:
-        return
-    rows = pd.concat(out).sort_values(["ts", "side", "o1", "o2"])
-    res = []
-    for r in rows.itertuples(index=False):
-        if r.side == 0:
-            name, deleted = r.name, bool(r.deleted)
-        else:
-            res.append((r.partition, r.o2, key[0], r.order_id, r.price,
-                        "" if deleted or name is None else name))
-    state.update((name, deleted))
-    if res:
-        yield pd.DataFrame(res, columns=["partition", "offset", "user_id", "order_id", "price",
-                                         "user_name"])
+ENRICH_COLUMNS = ["partition", "offset", "user_id", "order_id", "price", "user_name"]
 
 
 def table_join_stream(spark: SparkSession, base: str) -> DataFrame:
     """Orders enriched with the user's name as of arrival, both logs read as streams.
 
-    Both streams are unioned and grouped by user; per user the latest
-    profile is kept in streaming state and applied to orders in time order
-    within each micro-batch.
+    Both logs are unioned into one stream.  Each micro-batch joins its
+    orders as of their time against the saved latest profile row per user
+    plus the batch's own profile rows, then saves the new latest rows
+    (tombstones included, so older values cannot come back).  The saved
+    table is the query's keyed state; it is versioned by batch id, so a
+    replayed batch recomputes from the same state and writes the same output.
     """
     vs = users.user_versions(spark, base)
     u = users.decode_users(stream_table(spark, base, "user_changes"), vs) \
         .where(F.col("status").isin("ok", "deleted") & F.col("key").isNotNull())
-    urows = u.select(F.col("key").alias("k"), "ts", F.lit(0).alias("side"),
-                     F.col("offset").alias("o1"), F.col("partition").cast("bigint").alias("o2"),
-                     F.lit(None).cast("int").alias("partition"), "name",
-                     (F.col("status") == "deleted").alias("deleted"),
-                     F.lit(None).cast("string").alias("order_id"),
-                     F.lit(None).cast("double").alias("price"))
+    profiles = u.select("key", "ts", "partition", "offset",
+                        (F.col("status") == "deleted").alias("deleted"), "name",
+                        F.lit(0).alias("side"))
     e = stream_table(spark, base, "electronic_orders").where(F.col("key").isNotNull())
-    erows = e.select(F.col("key").alias("k"), "ts", F.lit(1).alias("side"),
-                     F.col("partition").cast("bigint").alias("o1"), F.col("offset").alias("o2"),
-                     "partition", F.lit(None).cast("string").alias("name"),
-                     F.lit(None).cast("boolean").alias("deleted"), "order_id", "price")
-    both = urows.unionByName(erows)
-    enriched = both.groupBy("k").applyInPandasWithState(
-        _enrich_group, ENRICH_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+    orders_in = e.select("key", "ts", "partition", "offset", "order_id", "price",
+                         F.lit(1).alias("side"))
+    both = profiles.unionByName(orders_in, allowMissingColumns=True)
+    state = fresh_path(spark, "user-profile-state")
     out, ck = fresh_path(spark, "table-join-stream"), fresh_path(spark, "table-join-stream-ck")
-    _runs(lambda: run_available(enriched, ck, batch_writer(out)))
-    return read_batches(spark, out, ENRICH_SCHEMA)
+    prof_cols = ["key", "ts", "partition", "offset", "deleted", "name"]
 
+    def sink(df: DataFrame, batch_id: int) -> None:
+        # the batch is read by several passes of the join; keep it for the batch only
+        df = df.persist()
+        prof = df.where(F.col("side") == 0).select(*prof_cols)
+        prev = before(spark, state, batch_id)
+        table = prof if prev is None else prev.select(*prof_cols).unionByName(prof)
+        ev = df.where(F.col("side") == 1).select("key", "ts", "partition", "offset", "order_id",
+                                                 "price")
+        named = orders.with_user_name(ev, table, "key", "ts", ["partition", "offset"])
+        (named.select("partition", "offset", F.col("key").alias("user_id"), "order_id", "price",
+                      F.coalesce(F.col("user_name"), F.lit("")).alias("user_name"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+        merge_latest(spark, state, table, ["key"], ["ts", "offset", "partition"], batch_id)
+        df.unpersist()
 
+    _runs(lambda: run_available(both, ck, sink))
+    schema = ("partition int, offset bigint, user_id string, order_id string, price double, "
+              "user_name string")
+    return read_batches(spark, out, schema).select(*ENRICH_COLUMNS)

@@ -235,6 +235,9 @@ def test_bundle_store_and_lookup(spark, sf):
     (widgets.genre_split_outputs, jobs.genre_split_stream),
     (orders.interval_join_orders, jobs.late_join),
     (logs.log_scan, logs.group_resume),
+    (orders.table_left_join, jobs.table_join_stream),
+    (sql_orders.sql_orders_view, jobs.sql_orders_push),
+    (orders.product_price_totals, jobs.product_totals_stream),
 ])
 def test_stream_equals_batch(spark, sf, batch, stream):
     a = batch(spark, sf)
