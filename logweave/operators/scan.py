@@ -17,6 +17,9 @@ The scan here works in three steps inside one query plan:
    carry-in of every chunk's first segment is computed and broadcast back;
    the broadcast is bounded by the chunk count, not by the data.
 
+The chunk-local result is checkpointed between steps 2 and 3 so that both
+read one fixed set of chunks.
+
 The ``order`` columns must form a total order within a segment.
 """
 
@@ -156,6 +159,12 @@ def segmented_scan(df: DataFrame, segment: list[str], order: list[str],
             out_fields.append(T.StructField(c.prefix + col, in_schema[col].dataType, True))
         out_fields.append(T.StructField(c.found_col(), T.BooleanType(), True))
     local = ranged.mapInPandas(_local_scan_fn(segment, sums, carries), T.StructType(out_fields))
+    # The summary and the final pass must see the same chunks.  Chunk
+    # boundaries come from sampling the input; two executions of the input
+    # (no exchange reuse, or a recomputation after a lost executor) may
+    # sample differently, so the chunk-local result is written once to the
+    # reliable checkpoint folder and both passes read that.
+    local = local.checkpoint(eager=True)
 
     seg_struct = F.struct(*[F.col(c) for c in segment])
     pos_struct = F.struct(*[F.col(c) for c in segment + order])

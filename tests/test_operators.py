@@ -129,3 +129,21 @@ def test_branch_first_match_and_catch_all(spark):
 def test_odd_even_partition_negative(spark):
     df = spark.createDataFrame([(-3,), (-2,), (0,), (7,)], "k int")
     assert [r.p for r in df.select(odd_even_partition(F.col("k")).alias("p")).collect()] == [1, 0, 0, 1]
+
+
+def test_scan_without_exchange_reuse(spark):
+    """Chunks must agree between passes even when the input is computed twice."""
+    rnd = random.Random(11)
+    rows = [("hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 200)}", i, float(rnd.randint(1, 5)))
+            for i in range(20000)]
+    base = spark.createDataFrame(rows, "seg string, o long, x double")
+    src = base.repartition(7)  # row order within partitions is not fixed
+    w = Window.partitionBy("seg").orderBy("o")
+    ref = base.select("seg", "o", F.sum("x").over(w).alias("rs2"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        r = running_sum(src, ["seg"], ["o"], "x", "rs")
+        bad = r.join(ref, ["seg", "o"]).where(F.abs(F.col("rs") - F.col("rs2")) > 1e-9)
+        assert bad.count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
