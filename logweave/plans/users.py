@@ -172,8 +172,9 @@ def user_schema_audit(spark: SparkSession, base: str) -> DataFrame:
                                              "backward boolean, forward boolean")
     ok, sid = avro.framed_header(F.col("value"))
     counts = (read_table(spark, base, "user_changes").where(ok)
+              .where(sid.isin(*[int(i) for i in vs]))
               .groupBy(sid.alias("schema_id")).agg(F.count(F.lit(1)).alias("records")))
-    # one row per stored version: a handful of rows
+    # only registered ids survive the filter: one row per stored version
     return (judged.join(F.broadcast(counts), "schema_id", "left")
             .select("candidate", "version", "schema_id",
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),

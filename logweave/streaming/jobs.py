@@ -128,6 +128,49 @@ def current_users_stream(spark: SparkSession, base: str) -> DataFrame:
                     *users.V1_FIELDS))
 
 
+def sql_product_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The SQL totals table maintained continuously, emitting changed rows per micro-batch.
+
+    Each micro-batch drops replayed copies (a position at or below the
+    partition's high-water offset, or repeated within the batch), decodes
+    the orders, adds its per-product sums to the saved totals and appends
+    the changed totals to the table's changelog.  Saved state is the
+    totals table plus one high-water offset per log partition; both are
+    versioned by batch id, so a replayed batch changes nothing.
+    """
+    src = stream_table(spark, base, "json_log").where(F.col("topic") == "orders")
+    table = fresh_path(spark, "product-quantity-stream")
+    ck = fresh_path(spark, "product-quantity-stream-ck")
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        if batch_id in versions(spark, f"{table}/totals"):
+            return
+        marks = before(spark, f"{table}/marks", batch_id)
+        fresh = distinct_positions(df)
+        if marks is not None:
+            # one row per log partition: bounded by the partition count
+            fresh = (fresh.join(F.broadcast(marks), ["topic", "partition"], "left")
+                     .where(F.col("offset") > F.coalesce(F.col("mark"), F.lit(-1)))
+                     .drop("mark"))
+        decoded = sql_orders.decode_orders(fresh).where(F.col("product_id").isNotNull())
+        sums = decoded.groupBy("product_id").agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
+        prev = before(spark, f"{table}/totals", batch_id)
+        merged = sums if prev is None else prev.unionByName(sums)
+        totals = merged.groupBy("product_id").agg(F.sum("total_quantity").alias("total_quantity"))
+        changed = totals.join(sums.select("product_id"), "product_id")
+        changed.write.mode("overwrite").parquet(f"{table}/changelog/batch={batch_id}")
+        new_marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
+        if marks is not None:
+            new_marks = marks.unionByName(new_marks).groupBy("topic", "partition") \
+                .agg(F.max("mark").alias("mark"))
+        new_marks.write.mode("overwrite").parquet(f"{table}/marks/v={batch_id}")
+        totals.write.mode("overwrite").parquet(f"{table}/totals/v={batch_id}")
+
+    _runs(lambda: run_available(src, ck, sink))
+    return current(spark, f"{table}/totals").select("product_id", "total_quantity")
+
+
 LATE_ALLOWANCE = "24 hours"
 
 

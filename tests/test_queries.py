@@ -238,6 +238,7 @@ def test_bundle_store_and_lookup(spark, sf):
     (orders.table_left_join, jobs.table_join_stream),
     (sql_orders.sql_orders_view, jobs.sql_orders_push),
     (orders.product_price_totals, jobs.product_totals_stream),
+    (sql_orders.sql_product_totals, jobs.sql_product_totals_stream),
 ])
 def test_stream_equals_batch(spark, sf, batch, stream):
     a = batch(spark, sf)
