@@ -34,10 +34,9 @@ def double_to_bytes(x: Column) -> Column:
 
 
 def bytes_to_double(b: Column) -> Column:
-    u = F.conv(F.hex(b), 16, 10)  # unsigned decimal text, may exceed bigint
-    signed = F.when(F.length(u) > 0, F.expr("1")).otherwise(None)
+    """Double from 8 big-endian IEEE 754 bytes (two 32-bit halves joined into the bit pattern)."""
     hi = F.conv(F.hex(F.substring(b, 1, 4)), 16, 10).cast("bigint")
     lo = F.conv(F.hex(F.substring(b, 5, 4)), 16, 10).cast("bigint")
     hi_signed = F.when(hi >= 2 ** 31, hi - 2 ** 32).otherwise(hi)
     bits = F.shiftleft(hi_signed, 32).bitwiseOR(lo)
-    return F.when(signed.isNotNull() & b.isNotNull(), bits_to_double(bits))
+    return F.when(b.isNotNull(), bits_to_double(bits))

@@ -56,37 +56,3 @@ def latest_log_record(df: DataFrame, key: str) -> DataFrame:
     pick = F.when(F.col("_pmin") == F.col("_pmax"), F.col("_by_offset")).otherwise(F.col("_by_time"))
     return agg.select(key, *[pick[c].alias(c) for c in rest])
 
-
-def latest_log_state(df: DataFrame, key: str) -> DataFrame:
-    """Mergeable state of :func:`latest_log_record`.
-
-    Per key: the candidate with the highest offset, the candidate with the
-    greatest ``(ts, partition, offset)`` and the partition range seen.
-    Rows may be plain log rows or earlier state rows (with ``_pmin`` and
-    ``_pmax``), so new records can be folded into saved state batch by
-    batch; :func:`finish_log_state` picks the winner.
-    """
-    rest = [c for c in df.columns if c not in (key, "_pmin", "_pmax", "_cand")]
-    src = df
-    if "_pmin" not in df.columns:
-        src = src.withColumn("_pmin", F.col("partition")).withColumn("_pmax", F.col("partition"))
-    row = F.struct(*[F.col(c) for c in rest])
-    agg = (src.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.min("_pmin").alias("_pmin"), F.max("_pmax").alias("_pmax"),
-        F.max_by(row, F.col("offset")).alias("_by_offset"),
-        F.max_by(row, F.struct("ts", "partition", "offset")).alias("_by_time")))
-    cands = F.array(F.col("_by_offset"), F.col("_by_time"))
-    return (agg.select(key, "_pmin", "_pmax", F.explode(cands).alias("_c"))
-            .select(key, "_pmin", "_pmax", *[F.col("_c")[c].alias(c) for c in rest]))
-
-
-def finish_log_state(state: DataFrame, key: str) -> DataFrame:
-    """The latest record per key from :func:`latest_log_state` rows."""
-    rest = [c for c in state.columns if c not in (key, "_pmin", "_pmax")]
-    row = F.struct(*[F.col(c) for c in rest])
-    agg = state.groupBy(key).agg(
-        F.min("_pmin").alias("_pmin"), F.max("_pmax").alias("_pmax"),
-        F.max_by(row, F.col("offset")).alias("_by_offset"),
-        F.max_by(row, F.struct("ts", "partition", "offset")).alias("_by_time"))
-    pick = F.when(F.col("_pmin") == F.col("_pmax"), F.col("_by_offset")).otherwise(F.col("_by_time"))
-    return agg.select(key, *[pick[c].alias(c) for c in rest])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.sources.snapshots import current, merge_latest
+from logweave.sources.snapshots import read_changes, write_changes
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:
@@ -33,14 +33,19 @@ def index_documents(spark: SparkSession, index_dir: str, docs: DataFrame, versio
                     order: list[str]) -> DataFrame:
     """Apply a batch of documents (``_source`` null deletes) to the index; return the index.
 
-    The batch's bulk file goes to ``<index>/bulk/batch=<version>``; the
-    document table is merged by ``_id``, the latest document by ``order``
-    winning.  Applying a committed version again changes nothing.
+    The batch's bulk file goes to ``<index>/bulk/batch=<version>`` and its
+    documents to the index's change table; the index is the latest document
+    per ``_id`` (later batch, then greatest ``order``), deletions removed.
+    Writing a version again overwrites it, so a replayed batch changes nothing.
     """
     write_bulk(docs, f"{index_dir}/bulk/batch={version}")
-    upd = docs.withColumn("_deleted", F.col("_source").isNull())
-    merge_latest(spark, f"{index_dir}/docs", upd, ["_id"], order, version, deleted="_deleted")
-    return current(spark, f"{index_dir}/docs")
+    latest = docs.withColumn("_deleted", F.col("_source").isNull())
+    write_changes(latest, f"{index_dir}/docs", version)
+    return read_index(spark, index_dir, order)
+
+
+def read_index(spark: SparkSession, index_dir: str, order: list[str]) -> DataFrame:
+    return read_changes(spark, f"{index_dir}/docs", ["_id"], order, deleted="_deleted")
 
 
 def event_docs(records: DataFrame, index: str, source: Column, topic: Column,

@@ -58,3 +58,29 @@ def before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
     """The snapshot committed before ``version`` (None when there is none)."""
     vs = [v for v in versions(spark, table) if v < version]
     return spark.read.parquet(f"{table}/v={vs[-1]}") if vs else None
+
+
+# ------------------------------------------------------------ change tables
+#
+# A streaming job keeps its per-key state in Spark's state store and, per
+# micro-batch, writes only the keys that changed to ``<table>/changes/batch=<id>``
+# (overwritten on a replay, so idempotent).  Readers take the latest change
+# per key; the work per batch is proportional to the batch, not the table.
+
+def write_changes(changes: DataFrame, table: str, batch_id: int) -> None:
+    (changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}"))
+
+
+def read_changes(spark: SparkSession, table: str, key: list[str], order: list[str] = (),
+                 deleted: str | None = None, schema=None) -> DataFrame:
+    """The table as of its last change: per key the change of the latest batch wins."""
+    path = f"{table}/changes"
+    from logweave.sources.storage import exists as _exists
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
+    latest = latest_by_key(df, key, ["_batch", *order]).drop("_batch")
+    if deleted:
+        latest = latest.where(~F.col(deleted)).drop(deleted)
+    return latest

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.tables import finish_log_state, latest_log_state
 from logweave.plans import index_export, orders, sql_orders, users, widgets
 from logweave.sources.logs import distinct_positions, stream_table
-from logweave.sources.search_index import index_documents
-from logweave.sources.snapshots import before, current, merge_latest, versions
+from logweave.sources.search_index import index_documents, read_index
+from logweave.sources.snapshots import (before, current, merge_latest, read_changes, versions,
+                                        write_changes)
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
 
@@ -75,7 +75,7 @@ def app_log_index_stream(spark: SparkSession, base: str) -> DataFrame:
         index_documents(spark, index, docs, batch_id, ["ts"])
 
     _runs(lambda: run_available(src, ck, sink))
-    return current(spark, f"{index}/docs").select("_index", "_id", "_source", "event_time")
+    return read_index(spark, index, ["ts"]).select("_index", "_id", "_source", "event_time")
 
 
 def sql_orders_push(spark: SparkSession, base: str) -> DataFrame:
@@ -96,36 +96,43 @@ def product_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     table, ck = fresh_path(spark, "product-totals-stream"), fresh_path(spark, "product-totals-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, df.withColumn("_batch", F.lit(batch_id)), ["electronic_id"],
-                     ["_batch"], batch_id)
+        write_changes(df, table, batch_id)
 
     _runs(lambda: run_available(totals, ck, sink, output_mode="update"))
-    return current(spark, table).select("electronic_id", "total_price", "records")
+    schema = "electronic_id string, total_price double, records bigint"
+    return read_changes(spark, table, ["electronic_id"], schema=schema) \
+        .select("electronic_id", "total_price", "records")
 
 
 def current_users_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The current-users table maintained from the changelog stream, batch by batch."""
+    """The current-users table maintained from the changelog stream.
+
+    Per user the streaming state keeps the candidate latest records (by
+    offset and by time) and the partitions seen; each micro-batch writes
+    the users whose state changed to the table's change log.
+    """
     vs = users.user_versions(spark, base)
     src = stream_table(spark, base, "user_changes")
+    d = users.decode_users(src, vs).where(F.col("status").isin("ok", "deleted")
+                                          & F.col("key").isNotNull())
+    rest = ["partition", "offset", "ts", "status", *users.V2_FIELDS]
+    row = F.struct(*[F.col(c) for c in rest])
+    state = d.groupBy("key").agg(
+        F.min("partition").alias("_pmin"), F.max("partition").alias("_pmax"),
+        F.max_by(row, F.col("offset")).alias("_by_offset"),
+        F.max_by(row, F.struct("ts", "partition", "offset")).alias("_by_time"))
     table, ck = fresh_path(spark, "current-users-stream"), fresh_path(spark, "current-users-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        if batch_id in versions(spark, table):
-            return
-        d = users.decode_users(df, vs).where(F.col("status").isin("ok", "deleted"))
-        rows = d.select("key", "partition", "offset", "ts", "status", *users.V2_FIELDS)
-        prev = [v for v in versions(spark, table) if v < batch_id]
-        if prev:
-            rows = spark.read.parquet(f"{table}/v={prev[-1]}").unionByName(
-                rows.withColumn("_pmin", F.col("partition")).withColumn("_pmax", F.col("partition")))
-        latest_log_state(rows, "key").write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    _runs(lambda: run_available(src, ck, sink))
-    state = current(spark, table)
-    latest = finish_log_state(state, "key")
-    return (latest.where(F.col("status") == "ok")
-            .select("key", "partition", "offset", F.coalesce(F.col("email"), F.lit("")).alias("email"),
-                    *users.V1_FIELDS))
+        pick = F.when(F.col("_pmin") == F.col("_pmax"), F.col("_by_offset")) \
+            .otherwise(F.col("_by_time"))
+        changed = df.select("key", *[pick[c].alias(c) for c in rest])
+        write_changes(changed.withColumn("_deleted", F.col("status") != "ok"), table, batch_id)
+
+    _runs(lambda: run_available(state, ck, sink, output_mode="update"))
+    latest = read_changes(spark, table, ["key"], deleted="_deleted")
+    return latest.select("key", "partition", "offset",
+                         F.coalesce(F.col("email"), F.lit("")).alias("email"), *users.V1_FIELDS)
 
 
 def sql_product_totals_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from logweave.functions.primitives import (bytes_to_double, bytes_to_int, double
 
 
 def py_murmur2(data: bytes) -> int:
-    """Plain reference implementation of 32-bit MurmurHash2 (seed 0x9747b28c)."""
+    """Plain Python implementation of 32-bit MurmurHash2 (seed 0x9747b28c)."""
     m, r = 0x5BD1E995, 24
     n = len(data)
     h = (0x9747B28C ^ n) & 0xFFFFFFFF
@@ -48,7 +48,7 @@ def test_murmur2_published_values(spark):
 
 @settings(max_examples=1, deadline=None)
 @given(st.lists(st.text(max_size=23), min_size=30, max_size=60))
-def test_murmur2_matches_reference(spark, keys):
+def test_murmur2_matches_plain_python(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     rows = df.select("k", murmur2(F.col("k")).alias("h"),
                      default_partition(F.col("k"), 12).alias("p")).collect()
