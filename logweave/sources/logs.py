@@ -48,13 +48,22 @@ def read_log(spark: SparkSession, base: str, name: str, topic: str | None = None
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream (new files in ``base`` matching the table)."""
-    schema = read_table(spark, base, name).schema
-    r = (spark.readStream.schema(schema)
-         .option("pathGlobFilter", f"{name}.parquet"))
+    """Read a landed log as a stream.
+
+    A log landing as many files lives in the folder ``<base>/<name>/`` and
+    each new file is picked up as it arrives; a log landed as the single
+    file ``<base>/<name>.parquet`` is read as that file.
+    """
+    from logweave.sources.storage import exists, list_dirs
+    folder = f"{base.rstrip('/')}/{name}"
+    r = spark.readStream
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(base.rstrip("/"))
+    if exists(spark, folder) and name + ".parquet" not in list_dirs(spark, base):
+        schema = spark.read.parquet(folder).schema
+        return r.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    schema = read_table(spark, base, name).schema
+    return r.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
 
 
 def stream_folder(spark: SparkSession, path: str, schema,

@@ -22,6 +22,11 @@ from logweave.session import fresh_path
 RUNS = 2  # a run to the end of the input, then a restart on the same checkpoint
 
 
+def _path(spark: SparkSession, work: str | None, name: str) -> str:
+    """A job folder: under ``work`` when the caller keeps one across restarts, else fresh."""
+    return f"{work.rstrip('/')}/{name}" if work else fresh_path(spark, name)
+
+
 def _runs(fn, runs: int = RUNS) -> None:
     for _ in range(runs):
         fn()
@@ -39,10 +44,13 @@ def log_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, out, src.schema).select(*src.columns)
 
 
-def red_widget_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
-    src = stream_table(spark, base, "json_log").where(F.col("topic") == "widgets")
-    out, ck = fresh_path(spark, "widgets-red-stream"), fresh_path(spark, "widgets-red-ck")
-    bad = fresh_path(spark, "widgets-invalid-stream")
+def red_widget_alerts_stream(spark: SparkSession, base: str, work: str | None = None,
+                             max_files_per_trigger: int | None = None,
+                             runs: int = RUNS) -> DataFrame:
+    src = stream_table(spark, base, "json_log", max_files_per_trigger) \
+        .where(F.col("topic") == "widgets")
+    out, ck = _path(spark, work, "widgets-red-stream"), _path(spark, work, "widgets-red-ck")
+    bad = _path(spark, work, "widgets-invalid-stream")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         d = widgets.decode_widgets(distinct_positions(df))
@@ -52,7 +60,7 @@ def red_widget_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
                                   "key", "id", "colour", "size")
          .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
-    _runs(lambda: run_available(src, ck, sink))
+    _runs(runs=runs, fn=lambda: run_available(src, ck, sink))
     schema = "topic string, partition int, offset bigint, key string, id string, colour string, size int"
     return _dedupe_read(spark, out, schema).select("partition", "offset", "key", "id", "colour",
                                                    "size")
@@ -88,23 +96,27 @@ def sql_orders_push(spark: SparkSession, base: str) -> DataFrame:
             .select(*sql_orders.ORDER_COLUMNS))
 
 
-def product_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+def product_totals_stream(spark: SparkSession, base: str, work: str | None = None,
+                          max_files_per_trigger: int | None = None,
+                          runs: int = RUNS) -> DataFrame:
     """Running product totals kept in streaming state; each batch's updates merge into a table."""
-    src = stream_table(spark, base, "electronic_orders")
+    src = stream_table(spark, base, "electronic_orders", max_files_per_trigger)
     totals = src.groupBy("electronic_id").agg(
         (F.lit(0.0) + F.sum("price")).alias("total_price"), F.count(F.lit(1)).alias("records"))
-    table, ck = fresh_path(spark, "product-totals-stream"), fresh_path(spark, "product-totals-ck")
+    table, ck = _path(spark, work, "product-totals-stream"), _path(spark, work, "product-totals-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_changes(df, table, batch_id)
 
-    _runs(lambda: run_available(totals, ck, sink, output_mode="update"))
+    _runs(runs=runs, fn=lambda: run_available(totals, ck, sink, output_mode="update"))
     schema = "electronic_id string, total_price double, records bigint"
     return read_changes(spark, table, ["electronic_id"], schema=schema) \
         .select("electronic_id", "total_price", "records")
 
 
-def current_users_stream(spark: SparkSession, base: str) -> DataFrame:
+def current_users_stream(spark: SparkSession, base: str, work: str | None = None,
+                         max_files_per_trigger: int | None = None,
+                         runs: int = RUNS) -> DataFrame:
     """The current-users table maintained from the changelog stream.
 
     Per user the streaming state keeps the candidate latest records (by
@@ -112,7 +124,7 @@ def current_users_stream(spark: SparkSession, base: str) -> DataFrame:
     the users whose state changed to the table's change log.
     """
     vs = users.user_versions(spark, base)
-    src = stream_table(spark, base, "user_changes")
+    src = stream_table(spark, base, "user_changes", max_files_per_trigger)
     d = users.decode_users(src, vs).where(F.col("status").isin("ok", "deleted")
                                           & F.col("key").isNotNull())
     rest = ["partition", "offset", "ts", "status", *users.V2_FIELDS]
@@ -121,7 +133,7 @@ def current_users_stream(spark: SparkSession, base: str) -> DataFrame:
         F.min("partition").alias("_pmin"), F.max("partition").alias("_pmax"),
         F.max_by(row, F.col("offset")).alias("_by_offset"),
         F.max_by(row, F.struct("ts", "partition", "offset")).alias("_by_time"))
-    table, ck = fresh_path(spark, "current-users-stream"), fresh_path(spark, "current-users-ck")
+    table, ck = _path(spark, work, "current-users-stream"), _path(spark, work, "current-users-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         pick = F.when(F.col("_pmin") == F.col("_pmax"), F.col("_by_offset")) \
@@ -129,13 +141,15 @@ def current_users_stream(spark: SparkSession, base: str) -> DataFrame:
         changed = df.select("key", *[pick[c].alias(c) for c in rest])
         write_changes(changed.withColumn("_deleted", F.col("status") != "ok"), table, batch_id)
 
-    _runs(lambda: run_available(state, ck, sink, output_mode="update"))
+    _runs(runs=runs, fn=lambda: run_available(state, ck, sink, output_mode="update"))
     latest = read_changes(spark, table, ["key"], deleted="_deleted")
     return latest.select("key", "partition", "offset",
                          F.coalesce(F.col("email"), F.lit("")).alias("email"), *users.V1_FIELDS)
 
 
-def sql_product_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+def sql_product_totals_stream(spark: SparkSession, base: str, work: str | None = None,
+                              max_files_per_trigger: int | None = None,
+                              runs: int = RUNS) -> DataFrame:
     """The SQL totals table maintained continuously, emitting changed rows per micro-batch.
 
     Each micro-batch drops replayed copies (a position at or below the
@@ -145,9 +159,10 @@ def sql_product_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     totals table plus one high-water offset per log partition; both are
     versioned by batch id, so a replayed batch changes nothing.
     """
-    src = stream_table(spark, base, "json_log").where(F.col("topic") == "orders")
-    table = fresh_path(spark, "product-quantity-stream")
-    ck = fresh_path(spark, "product-quantity-stream-ck")
+    src = stream_table(spark, base, "json_log", max_files_per_trigger) \
+        .where(F.col("topic") == "orders")
+    table = _path(spark, work, "product-quantity-stream")
+    ck = _path(spark, work, "product-quantity-stream-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         if batch_id in versions(spark, f"{table}/totals"):
@@ -174,7 +189,7 @@ def sql_product_totals_stream(spark: SparkSession, base: str) -> DataFrame:
         new_marks.write.mode("overwrite").parquet(f"{table}/marks/v={batch_id}")
         totals.write.mode("overwrite").parquet(f"{table}/totals/v={batch_id}")
 
-    _runs(lambda: run_available(src, ck, sink))
+    _runs(runs=runs, fn=lambda: run_available(src, ck, sink))
     return current(spark, f"{table}/totals").select("product_id", "total_quantity")
 
 
@@ -214,7 +229,9 @@ def order_bundle_stream(spark: SparkSession, base: str) -> DataFrame:
 ENRICH_COLUMNS = ["partition", "offset", "user_id", "order_id", "price", "user_name"]
 
 
-def table_join_stream(spark: SparkSession, base: str) -> DataFrame:
+def table_join_stream(spark: SparkSession, base: str, work: str | None = None,
+                      max_files_per_trigger: int | None = None,
+                      runs: int = RUNS) -> DataFrame:
     """Orders enriched with the user's name as of arrival, both logs read as streams.
 
     Both logs are unioned into one stream.  Each micro-batch joins its
@@ -225,17 +242,18 @@ def table_join_stream(spark: SparkSession, base: str) -> DataFrame:
     replayed batch recomputes from the same state and writes the same output.
     """
     vs = users.user_versions(spark, base)
-    u = users.decode_users(stream_table(spark, base, "user_changes"), vs) \
+    u = users.decode_users(stream_table(spark, base, "user_changes", max_files_per_trigger), vs) \
         .where(F.col("status").isin("ok", "deleted") & F.col("key").isNotNull())
     profiles = u.select("key", "ts", "partition", "offset",
                         (F.col("status") == "deleted").alias("deleted"), "name",
                         F.lit(0).alias("side"))
-    e = stream_table(spark, base, "electronic_orders").where(F.col("key").isNotNull())
+    e = stream_table(spark, base, "electronic_orders", max_files_per_trigger) \
+        .where(F.col("key").isNotNull())
     orders_in = e.select("key", "ts", "partition", "offset", "order_id", "price",
                          F.lit(1).alias("side"))
     both = profiles.unionByName(orders_in, allowMissingColumns=True)
-    state = fresh_path(spark, "user-profile-state")
-    out, ck = fresh_path(spark, "table-join-stream"), fresh_path(spark, "table-join-stream-ck")
+    state = _path(spark, work, "user-profile-state")
+    out, ck = _path(spark, work, "table-join-stream"), _path(spark, work, "table-join-stream-ck")
     prof_cols = ["key", "ts", "partition", "offset", "deleted", "name"]
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -253,7 +271,7 @@ def table_join_stream(spark: SparkSession, base: str) -> DataFrame:
         merge_latest(spark, state, table, ["key"], ["ts", "offset", "partition"], batch_id)
         df.unpersist()
 
-    _runs(lambda: run_available(both, ck, sink))
+    _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
     schema = ("partition int, offset bigint, user_id string, order_id string, price double, "
               "user_name string")
     return read_batches(spark, out, schema).select(*ENRICH_COLUMNS)
