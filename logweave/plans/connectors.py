@@ -80,6 +80,23 @@ def incrementing_poll(spark: SparkSession, table: DataFrame, id_col: str, log: s
     return receipts
 
 
+# Enveloped records of users above id 50, offsets in id order.
+DB_USERS_TO_LOG_SQL = """
+SELECT 0 AS partition, row_number() OVER (ORDER BY id) - 1 AS "offset", id,
+       '{"schema":{"type":"struct","fields":[{"type":"int64","optional":false,"field":"id"},'
+       || '{"type":"string","optional":true,"field":"name"},'
+       || '{"type":"string","optional":true,"field":"email"}],"optional":false,"name":"users"},'
+       || '"payload":{"id":' || id || ',"name":' || coalesce(to_json(name)::VARCHAR, 'null')
+       || ',"email":' || coalesce(to_json(email)::VARCHAR, 'null') || '}}' AS value
+FROM db_users WHERE id > 50
+"""
+
+# Unwrapped envelopes give back the source rows.
+JSON_ENVELOPE_UNWRAP_SQL = """
+SELECT id, name, email FROM db_users
+"""
+
+
 def db_users_to_log(spark: SparkSession, base: str, mark: int = 50) -> DataFrame:
     """Poll db_users above ``mark`` into log pg-users; a second poll finds nothing new."""
     users = read_table(spark, base, "db_users")

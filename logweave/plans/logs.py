@@ -32,6 +32,12 @@ SELECT DISTINCT topic, partition, "offset", ts, key, value FROM json_log
 """
 
 
+# The electronic orders log as stored.
+ELECTRONIC_ORDERS_SQL = """
+SELECT * FROM electronic_orders
+"""
+
+
 def log_scan(spark: SparkSession, base: str) -> DataFrame:
     """Replay the multi-topic JSON log from its start, each record once."""
     return read_log(spark, base, "json_log").select(*LOG_COLUMNS)
@@ -296,6 +302,17 @@ def append_in_batches(spark: SparkSession, log: str, records: DataFrame, cut: dt
     return r1.unionByName(r2)
 
 
+# Receipts of the two-batch copy: dense offsets per partition, batch 1 first.
+LOG_APPEND_SQL = """
+SELECT 'appliance_orders_copy' AS topic, partition,
+       row_number() OVER (PARTITION BY partition
+                          ORDER BY ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00', ts, "offset") - 1
+         AS "offset",
+       "offset" AS source_offset, key, ts
+FROM appliance_orders
+"""
+
+
 def log_append(spark: SparkSession, base: str) -> DataFrame:
     """Copy appliance orders to a new log in two batches and report where each landed."""
     a = read_table(spark, base, "appliance_orders")
