@@ -2,6 +2,7 @@
 computed from the same tables, and streaming forms checked against batch forms."""
 
 import json
+import struct
 import os
 
 import pandas as pd
@@ -253,3 +254,100 @@ def test_log_stream_delivers_everything(spark, sf):
 def test_index_stream_equals_export(spark, sf):
     from logweave.plans import index_export
     same(jobs.app_log_index_stream(spark, sf), index_export.app_log_index_export(spark, sf).toPandas())
+
+
+def test_product_order_labels_brute_force(spark, sf):
+    p = table(sf, "product_changes")
+    e = table(sf, "electronic_orders")
+    by_key = {k: g.sort_values(["ts", "offset", "partition"]) for k, g in p.groupby("key")}
+    rows = []
+    for r in e.itertuples(index=False):
+        g = by_key.get(r.electronic_id)
+        if g is None:
+            continue
+        before = g[g["ts"] <= r.ts]
+        if not len(before) or before.iloc[-1]["value"] is None:
+            continue
+        rows.append((r.partition, r.offset, r.electronic_id,
+                     f"Order={r.order_id}, Product={before.iloc[-1]['value']}"))
+    want = pd.DataFrame(rows, columns=["partition", "offset", "electronic_id", "label"])
+    same(orders.product_order_labels(spark, sf), want)
+
+
+def py_avro_fields(buf: bytes, types):
+    pos, out = 0, []
+    for t in types:
+        if t == "double":
+            out.append(struct.unpack_from("<d", buf, pos)[0])
+            pos += 8
+            continue
+        shift = val = 0
+        while True:
+            c = buf[pos]
+            pos += 1
+            val |= (c & 0x7F) << shift
+            shift += 7
+            if not c & 0x80:
+                break
+        n = (val >> 1) ^ -(val & 1)
+        if t == "string":
+            out.append(buf[pos:pos + n].decode("utf-8"))
+            pos += n
+        else:
+            out.append(n)
+    assert pos == len(buf)
+    return out
+
+
+def test_avro_encode_round_trip(spark, sf):
+    e = table(sf, "electronic_orders").set_index(["partition", "offset"])
+    got = users.avro_encode(spark, sf).toPandas()
+    assert len(got) == len(e)
+    for r in got.itertuples(index=False):
+        v = bytes(r.value)
+        assert v[:5] == b"\x00\x00\x00\x00\x04"
+        src = e.loc[(r.partition, r.offset)]
+        fields = py_avro_fields(v[5:], ["string", "string", "string", "double", "long"])
+        assert fields == [src.order_id, src.electronic_id, src.user_id, src.price, src.time]
+
+
+def test_user_avro_publish_reproduces_v2(spark, sf):
+    u = table(sf, "user_changes")
+    src = {(p, o): bytes(v) for p, o, v in zip(u["partition"], u["offset"], u["value"]) if v is not None}
+    got = users.user_avro_publish(spark, sf).toPandas()
+    ok = {k for k, v in src.items() if py_decode_users(v)[0] == "ok"}
+    assert {(r.partition, r.source_offset) for r in got.itertuples()} == ok
+    for r in got.itertuples(index=False):
+        s = src[(r.partition, r.source_offset)]
+        v = bytes(r.value)
+        assert v[:5] == b"\x00\x00\x00\x00\x02"
+        if s[4] == 2:
+            assert v == s
+        else:
+            assert v == b"\x00\x00\x00\x00\x02" + s[5:] + b"\x00"  # empty e-mail appended
+    for p, g in got.groupby("partition"):
+        assert sorted(g["offset"]) == list(range(len(g)))
+        assert list(g.sort_values("offset")["source_offset"]) == sorted(g["source_offset"])
+
+
+def test_partition_growth_brute_force(spark, sf):
+    e = table(sf, "electronic_orders")
+    c = e[e["key"].notna()].groupby("key").size().reset_index(name="records")
+    h = [py_murmur2(k.encode()) & 0x7FFFFFFF for k in c["key"]]
+    c["old_partition"] = [x % 8 for x in h]
+    c["new_partition"] = [x % 12 for x in h]
+    same(logs.partition_growth(spark, sf), c[c["old_partition"] != c["new_partition"]])
+
+
+def test_primitive_columns_bytes(spark, sf):
+    got = logs.primitive_columns(spark, sf).toPandas()
+    e = table(sf, "electronic_orders").set_index(["partition", "offset"])
+    for r in got.itertuples(index=False):
+        src = e.loc[(r.partition, r.offset)]
+        assert bytes(r.price_bytes) == struct.pack(">d", src.price)
+        assert bytes(r.partition_bytes) == struct.pack(">i", r.partition)
+        assert r.price_back == src.price
+        if src.key is None:
+            assert r.key_bytes is None and r.key_back is None
+        else:
+            assert bytes(r.key_bytes) == src.key.encode() and r.key_back == src.key
