@@ -210,20 +210,77 @@ def late_join(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, out).select("user_id", *orders.PAIR_KEY, "ts")
 
 
-def order_bundle_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Continuous combined orders: streamed pairs, named as of the pair from the user log."""
-    pairs = order_pair_stream(spark, base)
-    out, ck = fresh_path(spark, "bundle-stream"), fresh_path(spark, "bundle-stream-ck")
-    user_state = users.user_state_table(spark, base)
+PROFILE_COLUMNS = ["key", "ts", "partition", "offset", "deleted", "name"]
+
+
+def _profile_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The user changelog as a stream of profile rows (decodable values and deletions)."""
+    vs = users.user_versions(spark, base)
+    u = users.decode_users(stream_table(spark, base, "user_changes", max_files_per_trigger), vs) \
+        .where(F.col("status").isin("ok", "deleted") & F.col("key").isNotNull())
+    return u.select("key", "ts", "partition", "offset",
+                    (F.col("status") == "deleted").alias("deleted"), "name",
+                    F.lit(0).alias("side"))
+
+
+def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_columns: list[str],
+                         order: list[str], finish):
+    """``foreachBatch`` sink naming each batch's events (side 1) from profiles (side 0).
 
+    Events are joined as of their time against the saved latest profile row
+    per user plus the batch's own profile rows; the new latest rows
+    (tombstones included, so older values cannot come back) are saved as
+    the next version of the state table.  Versions follow batch ids, so a
+    replayed batch recomputes from the same state and writes the same output.
+    """
     def sink(df: DataFrame, batch_id: int) -> None:
-        named = orders.with_user_name(df, user_state, "user_id", "ts", orders.PAIR_KEY)
-        (named.withColumn("user_name", F.coalesce(F.col("user_name"), F.lit("")))
-         .select(*orders.BUNDLE_COLUMNS).write.mode("overwrite")
-         .parquet(f"{out}/batch={batch_id}"))
+        # the batch is read by several passes of the join; keep it for the batch only
+        df = df.persist()
+        prof = df.where(F.col("side") == 0).select(*PROFILE_COLUMNS)
+        prev = before(spark, state, batch_id)
+        table = prof if prev is None else prev.select(*PROFILE_COLUMNS).unionByName(prof)
+        ev = df.where(F.col("side") == 1).select(*event_columns)
+        named = orders.with_user_name(ev, table, "key", "ts", order)
+        finish(named).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        merge_latest(spark, state, table, ["key"], ["ts", "offset", "partition"], batch_id)
+        df.unpersist()
+    return sink
+
 
-    _runs(lambda: run_available(pairs, ck, sink))
-    return read_batches(spark, out).select(*orders.BUNDLE_COLUMNS)
+def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None,
+                        runs: int = RUNS) -> DataFrame:
+    """Continuous combined orders over the three logs read as streams.
+
+    The two order logs are joined as a stream-stream interval join with a
+    24-hour allowance for late records; the pairs are unioned with the user
+    changelog stream and named as of the pair's time from saved profile state.
+    """
+    a = stream_table(spark, base, "appliance_orders", max_files_per_trigger) \
+        .withWatermark("ts", LATE_ALLOWANCE)
+    e = stream_table(spark, base, "electronic_orders", max_files_per_trigger) \
+        .withWatermark("ts", LATE_ALLOWANCE)
+    pairs = orders.order_pairs(a, e).withColumnRenamed("user_id", "key") \
+        .withColumn("side", F.lit(1))
+    both = _profile_stream(spark, base, max_files_per_trigger).unionByName(
+        pairs, allowMissingColumns=True)
+    state = _path(spark, work, "bundle-profile-state")
+    out, ck = _path(spark, work, "bundle-stream"), _path(spark, work, "bundle-stream-ck")
+    pair_cols = ["key", "ts", *orders.PAIR_KEY, "electronic_order_id", "appliance_order_id",
+                 "appliance_id"]
+
+    def finish(named: DataFrame) -> DataFrame:
+        return (named.withColumnRenamed("key", "user_id")
+                .withColumn("user_name", F.coalesce(F.col("user_name"), F.lit("")))
+                .select(*orders.BUNDLE_COLUMNS))
+
+    sink = _named_as_of_arrival(spark, state, out, pair_cols, orders.PAIR_KEY, finish)
+    _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
+    schema = ("user_id string, appliance_partition int, appliance_offset bigint, "
+              "electronic_partition int, electronic_offset bigint, ts timestamp, "
+              "electronic_order_id string, appliance_order_id string, appliance_id string, "
+              "user_name string")
+    return read_batches(spark, out, schema).select(*orders.BUNDLE_COLUMNS)
 
 
 ENRICH_COLUMNS = ["partition", "offset", "user_id", "order_id", "price", "user_name"]
@@ -234,43 +291,25 @@ def table_join_stream(spark: SparkSession, base: str, work: str | None = None,
                       runs: int = RUNS) -> DataFrame:
     """Orders enriched with the user's name as of arrival, both logs read as streams.
 
-    Both logs are unioned into one stream.  Each micro-batch joins its
-    orders as of their time against the saved latest profile row per user
-    plus the batch's own profile rows, then saves the new latest rows
-    (tombstones included, so older values cannot come back).  The saved
-    table is the query's keyed state; it is versioned by batch id, so a
-    replayed batch recomputes from the same state and writes the same output.
+    Both logs are unioned into one stream; see :func:`_named_as_of_arrival`
+    for how each micro-batch is named from the saved per-user profile state.
     """
-    vs = users.user_versions(spark, base)
-    u = users.decode_users(stream_table(spark, base, "user_changes", max_files_per_trigger), vs) \
-        .where(F.col("status").isin("ok", "deleted") & F.col("key").isNotNull())
-    profiles = u.select("key", "ts", "partition", "offset",
-                        (F.col("status") == "deleted").alias("deleted"), "name",
-                        F.lit(0).alias("side"))
     e = stream_table(spark, base, "electronic_orders", max_files_per_trigger) \
         .where(F.col("key").isNotNull())
     orders_in = e.select("key", "ts", "partition", "offset", "order_id", "price",
                          F.lit(1).alias("side"))
-    both = profiles.unionByName(orders_in, allowMissingColumns=True)
+    both = _profile_stream(spark, base, max_files_per_trigger).unionByName(
+        orders_in, allowMissingColumns=True)
     state = _path(spark, work, "user-profile-state")
     out, ck = _path(spark, work, "table-join-stream"), _path(spark, work, "table-join-stream-ck")
-    prof_cols = ["key", "ts", "partition", "offset", "deleted", "name"]
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        # the batch is read by several passes of the join; keep it for the batch only
-        df = df.persist()
-        prof = df.where(F.col("side") == 0).select(*prof_cols)
-        prev = before(spark, state, batch_id)
-        table = prof if prev is None else prev.select(*prof_cols).unionByName(prof)
-        ev = df.where(F.col("side") == 1).select("key", "ts", "partition", "offset", "order_id",
-                                                 "price")
-        named = orders.with_user_name(ev, table, "key", "ts", ["partition", "offset"])
-        (named.select("partition", "offset", F.col("key").alias("user_id"), "order_id", "price",
-                      F.coalesce(F.col("user_name"), F.lit("")).alias("user_name"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
-        merge_latest(spark, state, table, ["key"], ["ts", "offset", "partition"], batch_id)
-        df.unpersist()
+    def finish(named: DataFrame) -> DataFrame:
+        return named.select("partition", "offset", F.col("key").alias("user_id"), "order_id",
+                            "price", F.coalesce(F.col("user_name"), F.lit("")).alias("user_name"))
 
+    sink = _named_as_of_arrival(spark, state, out,
+                                ["key", "ts", "partition", "offset", "order_id", "price"],
+                                ["partition", "offset"], finish)
     _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
     schema = ("partition int, offset bigint, user_id string, order_id string, price double, "
               "user_name string")
