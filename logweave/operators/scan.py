@@ -10,7 +10,7 @@ The scan here works in three steps inside one query plan:
 
 1. ``repartitionByRange(n, *segment, *order)`` cuts the globally sorted
    rows into ``n`` balanced chunks; a hot segment spans several chunks.
-2. A vectorised pandas pass scans each chunk in order (``mapInPandas``),
+2. A vectorised Arrow pass scans each chunk in order (``mapInArrow``),
    producing chunk-local results.
 3. Each chunk contributes one summary row (its first and last segment and
    the local result at its end).  From these at most ``n`` rows the
@@ -28,7 +28,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,77 +60,79 @@ class CarryForward:
         return self.found or f"{self.prefix}found"
 
 
-def _segment_starts(pdf: pd.DataFrame, segment: list[str]) -> np.ndarray:
-    n = len(pdf)
-    change = np.zeros(n, dtype=bool)
-    for c in segment:
-        s = pdf[c]
-        sh = s.shift()
-        same = (s == sh) | (s.isna() & sh.isna())
-        change |= ~same.to_numpy(dtype=bool)
-    if n:
-        change[0] = True
-    return change
-
-
-def _same_key(a: tuple, b: tuple) -> bool:
-    for x, y in zip(a, b):
-        xn = x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NaT
-        yn = y is None or (isinstance(y, float) and np.isnan(y)) or y is pd.NaT
-        if xn and yn:
-            continue
-        if xn != yn or x != y:
-            return False
-    return True
+def _same_as_previous(col) -> np.ndarray:
+    """Row i equals row i-1 (nulls equal to nulls); row 0 is never equal."""
+    import pyarrow.compute as pc
+    n = len(col)
+    if n <= 1:
+        return np.zeros(n, dtype=bool)
+    a, b = col.slice(1), col.slice(0, n - 1)
+    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+    same = pc.or_(pc.fill_null(pc.equal(a, b), False), both_null)
+    return np.concatenate([[False], np.asarray(same.to_numpy(zero_copy_only=False), dtype=bool)])
 
 
 def _local_scan_fn(segment: list[str], sums: list[RunningSum], carries: list[CarryForward]):
+    """Arrow batches of one sorted chunk in, the same batches with local results out.
+
+    Columns that are only carried along stay Arrow arrays; segment resets
+    come from running maxima of row indexes, so no per-group Python runs.
+    State crosses batch boundaries within the chunk.
+    """
     def scan(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
         prev_key = None
         prev_sum: dict[str, object] = {}
-        prev_carry: dict[str, dict] = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
+        prev_carry: dict[str, tuple] = {}
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
                 continue
-            pdf = pdf.reset_index(drop=True)
-            starts = _segment_starts(pdf, segment)
-            gid = np.cumsum(starts)
-            first_key = tuple(pdf.loc[0, c] for c in segment)
-            cont = prev_key is not None and _same_key(first_key, prev_key)
-            head = gid == 1
+            same = np.ones(n, dtype=bool)
+            for c in segment:
+                same &= _same_as_previous(rb.column(c))
+            idx = np.arange(n)
+            seg_start = np.maximum.accumulate(np.where(same, 0, idx))
+            first_key = [rb.column(c)[0].as_py() for c in segment]
+            cont = prev_key is not None and first_key == prev_key
+            head = seg_start == 0
+            arrays, names = list(rb.columns), list(rb.schema.names)
             for s in sums:
-                cs = pdf[s.value].groupby(gid).cumsum().to_numpy()
+                col = rb.column(s.value)
+                v = np.asarray(col.to_numpy(zero_copy_only=False))
+                cs = np.cumsum(v)
+                base = np.where(seg_start > 0, cs[np.maximum(seg_start - 1, 0)], 0)
+                local = cs - base
                 if cont:
-                    cs = cs.copy()
-                    cs[head] = cs[head] + prev_sum[s.out]
-                pdf[s.out] = cs
-            for c in carries:
-                present = pdf[c.present].fillna(False).to_numpy(dtype=bool)
-                idx = np.where(present, np.arange(len(pdf)), -1)
-                last = pd.Series(idx).groupby(gid).cummax().to_numpy()
-                has = last >= 0
-                take = np.where(has, last, 0)
-                for col in c.columns:
-                    vals = pdf[col].to_numpy(dtype=object)[take]
-                    vals = np.where(has, vals, None).astype(object)
-                    if cont and prev_carry[c.prefix]["found"]:
-                        fill = head & ~has
-                        vals[fill] = prev_carry[c.prefix][col]
-                    pdf[c.prefix + col] = vals
-                found = has.copy()
-                if cont and prev_carry[c.prefix]["found"]:
-                    found = found | head
-                pdf[c.found_col()] = found
-            prev_key = tuple(pdf.loc[len(pdf) - 1, c] for c in segment)
-            for s in sums:
-                prev_sum[s.out] = pdf[s.out].iloc[-1]
+                    local = local + np.where(head, prev_sum[s.out], 0)
+                arrays.append(pa.array(local, type=col.type))
+                names.append(s.out)
+                prev_sum[s.out] = local[-1]
             for c in carries:
-                st = {"found": bool(pdf[c.found_col()].iloc[-1])}
+                present = np.asarray(pc.fill_null(rb.column(c.present), False)
+                                     .to_numpy(zero_copy_only=False), dtype=bool)
+                last = np.maximum.accumulate(np.where(present, idx, -1))
+                has = last >= seg_start
+                take = pa.array(np.where(has, last, 0))
+                use_prev = cont and prev_carry[c.prefix][0]
+                fill = (head & ~has) if use_prev else np.zeros(n, dtype=bool)
+                has_arr, fill_arr = pa.array(has), pa.array(fill)
+                last_vals = {}
                 for col in c.columns:
-                    st[col] = pdf[c.prefix + col].iloc[-1]
-                prev_carry[c.prefix] = st
-            yield pdf
+                    src = rb.column(col)
+                    vals = pc.if_else(has_arr, src.take(take), pa.nulls(n, type=src.type))
+                    if fill.any():
+                        vals = pc.if_else(fill_arr, prev_carry[c.prefix][1][col], vals)
+                    arrays.append(vals)
+                    names.append(c.prefix + col)
+                    last_vals[col] = vals[n - 1]
+                found = has | fill
+                arrays.append(pa.array(found))
+                names.append(c.found_col())
+                prev_carry[c.prefix] = (bool(found[-1]), last_vals)
+            prev_key = [rb.column(c)[n - 1].as_py() for c in segment]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
     return scan
 
 
@@ -158,7 +159,7 @@ def segmented_scan(df: DataFrame, segment: list[str], order: list[str],
         for col in c.columns:
             out_fields.append(T.StructField(c.prefix + col, in_schema[col].dataType, True))
         out_fields.append(T.StructField(c.found_col(), T.BooleanType(), True))
-    local = ranged.mapInPandas(_local_scan_fn(segment, sums, carries), T.StructType(out_fields))
+    local = ranged.mapInArrow(_local_scan_fn(segment, sums, carries), T.StructType(out_fields))
     # The summary and the final pass must see the same chunks.  Chunk
     # boundaries come from sampling the input; two executions of the input
     # (no exchange reuse, or a recomputation after a lost executor) may
