@@ -88,3 +88,20 @@ def test_envelope_round_trip(spark):
     env = connectors.envelope(rows, schema)
     back = connectors.unwrap_envelopes(spark, env)
     assert sorted(tuple(r) for r in back.collect()) == [(1, "Zoë", None), (2, None, "b@x")]
+
+
+def test_consumer_group_resumes_and_new_group_replays(spark, scratch):
+    from logweave.plans.logs import consume
+    log = spark.createDataFrame([("t", p, o, f"v{p}{o}") for p in (0, 1) for o in range(5)],
+                                "topic string, partition int, offset long, value string")
+    group = os.path.join(scratch, "g1")
+    first = consume(spark, log, group, "1", max_records_per_partition=2)
+    assert sorted((r.partition, r.offset) for r in first.collect()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    again = consume(spark, log, group, "1", max_records_per_partition=2)  # a re-run of run 1
+    assert again.count() == 4
+    second = consume(spark, log, group, "2")
+    assert sorted((r.partition, r.offset) for r in second.collect()) == [
+        (p, o) for p in (0, 1) for o in range(2, 5)]
+    assert consume(spark, log, group, "3").count() == 0  # nothing new
+    other = consume(spark, log, os.path.join(scratch, "g2"), "1")
+    assert other.count() == 10  # a new group starts from the earliest record
