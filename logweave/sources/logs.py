@@ -68,8 +68,8 @@ def stream_table(spark: SparkSession, base: str, name: str,
 
 def stream_folder(spark: SparkSession, path: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files as a stream (files arrive over time)."""
-    r = spark.readStream.schema(schema)
+    """Read a folder of Parquet files, at any depth, as a stream (files arrive over time)."""
+    r = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(path)

@@ -51,3 +51,38 @@ def test_restart_midway_equals_batch(spark, sf, scratch, job, batch, tables):
         land(spark, sf, base, t, pieces[2:], 2)
     result = job(spark, base, work=work, max_files_per_trigger=1, runs=1)
     same(result, batch(spark, sf))
+
+
+def test_late_records_join_within_allowance(spark, scratch):
+    """Made-up orders: a partner an hour late still joins, one three days late does not."""
+    import datetime as dt
+    from logweave.sources.logs import stream_folder
+    from logweave.streaming.runner import batch_writer, read_batches, run_available
+
+    t0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
+    a_schema = "partition int, offset long, ts timestamp, key string, order_id string, appliance_id string"
+    e_schema = "partition int, offset long, ts timestamp, key string, order_id string"
+    a_dir, e_dir = os.path.join(scratch, "a"), os.path.join(scratch, "e")
+
+    def put(path, name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(path, name))
+
+    h = dt.timedelta(hours=1)
+    put(a_dir, "1", [(0, 0, t0, "u1", "a0", "x"), (0, 1, t0, "u2", "a1", "y")], a_schema)
+    put(e_dir, "1", [(0, 0, t0 + 72 * h, "u9", "e0")], e_schema)  # moves the watermark forward
+    put(a_dir, "0", [(0, 2, t0 + 72 * h, "u9", "a2", "z"), (0, 3, t0 + 71 * h, "u3", "a3", "w")],
+        a_schema)
+    a = stream_folder(spark, a_dir, a_schema).withWatermark("ts", "24 hours")
+    e = stream_folder(spark, e_dir, e_schema).withWatermark("ts", "24 hours")
+    pairs = orders.order_pairs(a.withColumn("appliance_id", F.col("appliance_id")), e)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_available(pairs, ck, batch_writer(out))
+    # next arrivals: u9's partner on time, u3's an hour behind, u1's three days behind
+    put(e_dir, "2", [(0, 1, t0 + 72 * h + 10 * dt.timedelta(minutes=1), "u9", "e1"),
+                     (0, 2, t0 + 10 * dt.timedelta(minutes=1), "u1", "e2"),
+                     (0, 3, t0 + 71 * h + 10 * dt.timedelta(minutes=1), "u3", "e3")], e_schema)
+    run_available(pairs, ck, batch_writer(out))
+    got = sorted((r.user_id, r.electronic_offset) for r in read_batches(spark, out).collect())
+    assert ("u9", 1) in got
+    assert ("u3", 3) in got      # an hour behind the newest record: still joins
+    assert ("u1", 2) not in got  # 72 hours behind: its partner's state has expired
