@@ -79,7 +79,7 @@ def app_log_index_stream(spark: SparkSession, base: str) -> DataFrame:
     index, ck = fresh_path(spark, "mylogs-index-stream"), fresh_path(spark, "mylogs-index-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        docs = index_export.app_log_docs(df).dropDuplicates(["_id"])
+        docs = index_export.app_log_docs(df).distinct()
         index_documents(spark, index, docs, batch_id, ["ts"])
 
     _runs(lambda: run_available(src, ck, sink))
@@ -92,7 +92,7 @@ def sql_orders_push(spark: SparkSession, base: str) -> DataFrame:
     sink = batch_writer(out, None, lambda df: sql_orders.decode_orders(distinct_positions(df)))
     _runs(lambda: run_available(src, ck, sink))
     schema = "partition int, offset bigint, ts timestamp, order_id string, product_id string, quantity int"
-    return (read_batches(spark, out, schema).dropDuplicates(["partition", "offset"])
+    return (read_batches(spark, out, schema).distinct()
             .select(*sql_orders.ORDER_COLUMNS))
 
 
