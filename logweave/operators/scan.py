@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.session import shuffle_partitions
 
 _CHUNK = "_scan_chunk"
 
@@ -146,9 +145,11 @@ def segmented_scan(df: DataFrame, segment: list[str], order: list[str],
     """
     sums = list(sums)
     carries = list(carries)
-    n = chunks or shuffle_partitions(df.sparkSession)
     keys = [F.col(c) for c in segment + order]
-    ranged = (df.repartitionByRange(n, *keys)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges stay contiguous and in order.
+    ranged = (df.repartitionByRange(chunks, *keys) if chunks else df.repartitionByRange(*keys))
+    ranged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn(_CHUNK, F.spark_partition_id()))
     in_schema = ranged.schema
