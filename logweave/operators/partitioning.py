@@ -15,7 +15,17 @@ def odd_even_partition(key: Column) -> Column:
 
 
 def place_by_hash(df: DataFrame, key: str, partitions: int, out: str = "partition") -> DataFrame:
-    return df.withColumn(out, default_partition(F.col(key), partitions))
+    """Add the default-partitioner placement of ``key``, hashing each distinct key once.
+
+    The placement depends only on the key, so the keys are de-duplicated
+    (a partial hash aggregate), hashed, and joined back.  Adaptive execution
+    broadcasts the placement when its measured size is small and keeps a
+    shuffle join (with skew splitting) otherwise.  Rows with a null key get
+    a null placement.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    placed = keys.withColumn(out, default_partition(F.col(key), partitions))
+    return df.join(placed, on=key, how="left")
 
 
 def partition_positions(df: DataFrame, partition: str, order: list[str],

@@ -13,7 +13,7 @@ from logweave.functions.primitives import (bytes_to_double, bytes_to_string, dou
                                            int_to_bytes, string_to_bytes)
 from logweave.functions.time import from_epoch_millis, plus_seconds, to_epoch_millis
 from logweave.operators import upkeep
-from logweave.operators.partitioning import (key_counts, odd_even_partition,
+from logweave.operators.partitioning import (key_counts, odd_even_partition, place_by_hash,
                                              partition_growth as growth, partition_positions)
 from logweave.session import fresh_path
 from logweave.sources import log_writer
@@ -127,11 +127,12 @@ def partition_growth(spark: SparkSession, base: str) -> DataFrame:
 def rekey_orders_by_product(spark: SparkSession, base: str, partitions: int = 8) -> DataFrame:
     """Re-key orders by product and write them partitioned by the default key hash."""
     e = read_table(spark, base, "electronic_orders")
-    rekeyed = e.select(F.col("partition").alias("source_partition"),
-                       F.col("offset").alias("source_offset"),
-                       F.col("electronic_id").alias("key"),
-                       default_partition(F.col("electronic_id"), partitions).alias("partition"),
-                       "order_id", "price", "ts", "electronic_id", "user_id", "time")
+    rekeyed = place_by_hash(
+        e.select(F.col("partition").alias("source_partition"),
+                 F.col("offset").alias("source_offset"),
+                 F.col("electronic_id").alias("key"),
+                 "order_id", "price", "ts", "electronic_id", "user_id", "time"),
+        "key", partitions)
     path = fresh_path(spark, "orders-by-product")
     return write_and_read(rekeyed, path, ["partition"]).select("source_partition", "source_offset", "key",
                                            "partition", "order_id", "price")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import avro
-from logweave.functions.murmur2 import default_partition
 from logweave.operators.aggregates import keyed_total, running_total
 from logweave.operators.joins import asof_join, interval_join
+from logweave.operators.partitioning import place_by_hash
 from logweave.operators.tables import latest_by_key, point_lookup
 from logweave.plans.users import user_state_table
 from logweave.session import fresh_path
@@ -115,9 +115,9 @@ def combined_order_values(spark: SparkSession, base: str, rows: DataFrame) -> Da
     fields = avro.schema_of_id(schemas, sid)
     vals = {f: F.col(f) for f, _, _ in fields}
     vals["time"] = F.unix_millis(F.current_timestamp())
-    return rows.select("*", F.col("user_id").alias("key"),
-                       default_partition(F.col("user_id"), OUTPUT_PARTITIONS).alias("partition"),
-                       avro.framed_value(sid, fields, vals).alias("value"))
+    framed = rows.select("*", F.col("user_id").alias("key"),
+                         avro.framed_value(sid, fields, vals).alias("value"))
+    return place_by_hash(framed, "key", OUTPUT_PARTITIONS)
 
 
 def order_bundle_join(spark: SparkSession, base: str) -> DataFrame:
@@ -180,11 +180,10 @@ def product_price_running(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", "ts", "electronic_id", "price")
     run = running_total(e, "electronic_id", ["ts", "partition", "offset"], F.col("price"),
                         "running_total", 0.0)
-    changelog = run.select(
+    changelog = place_by_hash(run.select(
         F.col("electronic_id").alias("key"),
-        default_partition(F.col("electronic_id"), OUTPUT_PARTITIONS).alias("partition"),
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        "ts", "electronic_id", "price", "running_total")
+        "ts", "electronic_id", "price", "running_total"), "key", OUTPUT_PARTITIONS)
     log = fresh_path(spark, "product-totals-changelog")
     receipts = log_writer.append(spark, log, changelog, "0",
                                  ["ts", "source_partition", "source_offset"], "product_totals")
@@ -206,11 +205,10 @@ def product_order_labels(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", F.col("_k").alias("electronic_id"), F.col("_t").alias("ts"),
         F.concat(F.lit("Order="), F.col("order_id"), F.lit(", Product="), F.col("p_value"))
         .alias("label"))
-    out = labelled.select(F.col("electronic_id").alias("key"),
-                          default_partition(F.col("electronic_id"), OUTPUT_PARTITIONS)
-                          .alias("partition"),
-                          F.col("partition").alias("source_partition"),
-                          F.col("offset").alias("source_offset"), "ts", "electronic_id", "label")
+    out = place_by_hash(labelled.select(F.col("electronic_id").alias("key"),
+                                        F.col("partition").alias("source_partition"),
+                                        F.col("offset").alias("source_offset"), "ts",
+                                        "electronic_id", "label"), "key", OUTPUT_PARTITIONS)
     log = fresh_path(spark, "order-labels")
     receipts = log_writer.append(spark, log, out, "0", ["ts", "source_partition", "source_offset"],
                                  "order_labels")

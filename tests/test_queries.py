@@ -351,3 +351,12 @@ def test_primitive_columns_bytes(spark, sf):
             assert r.key_bytes is None and r.key_back is None
         else:
             assert bytes(r.key_bytes) == src.key.encode() and r.key_back == src.key
+
+
+def test_rekey_orders_by_product_brute_force(spark, sf):
+    e = table(sf, "electronic_orders")
+    want = pd.DataFrame({
+        "source_partition": e["partition"], "source_offset": e["offset"], "key": e["electronic_id"],
+        "partition": [(py_murmur2(k.encode()) & 0x7FFFFFFF) % 8 for k in e["electronic_id"]],
+        "order_id": e["order_id"], "price": e["price"]})
+    same(logs.rekey_orders_by_product(spark, sf), want)
