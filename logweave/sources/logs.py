@@ -21,10 +21,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def position_columns(df: DataFrame) -> list[str]:
-    return (["topic"] if "topic" in df.columns else []) + ["partition", "offset"]
-
-
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per log position; replayed copies are identical, keep one.
 

@@ -24,13 +24,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def write_and_read(df, path: str, partition_by: list[str] | None = None):
     """Write ``df`` as Parquet (optionally partitioned) and read it back with its own schema.
 

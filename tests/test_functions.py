@@ -144,3 +144,21 @@ def test_lookups(spark):
     c = spark.createDataFrame([("3fa85f64-5717",)], "id string").select(
         contact_name(F.col("id")).alias("n"), contact_email(F.col("id")).alias("e")).first()
     assert (c.n, c.e) == ("Customer_3fa85", "customer_3fa85@example.com")
+
+
+def test_schema_guard_blocks_incompatible_candidate():
+    import pytest
+    from logweave.plans.users import CANDIDATES, can_read, guard_write
+    v1 = [("name", "string", avro.MISSING), ("address", "string", avro.MISSING),
+          ("user_id", "string", avro.MISSING), ("country", "string", "undefined"),
+          ("phone", "string", avro.MISSING)]
+    v2 = v1 + [("email", "string", "")]
+    versions = {1: {"version": 1, "fields": v1}, 2: {"version": 2, "fields": v2}}
+    with pytest.raises(ValueError):
+        guard_write("v3_user_id_int", versions)
+    guard_write("v3_add_loyalty", versions)
+    # a field added without a default: only FORWARD passes; removing one: only BACKWARD
+    added = v2 + [("tier", "string", avro.MISSING)]
+    assert (can_read(added, v2), can_read(v2, added)) == (False, True)
+    assert (can_read(v1, v2), can_read(v2, v1)) == (True, True)
+    assert set(CANDIDATES) == {"v3_user_id_int", "v3_add_loyalty"}
