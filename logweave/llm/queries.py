@@ -83,8 +83,7 @@ def document_site_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document from its text, its source and its source's part in one language."""
     documents, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    weights = learn_weights(documents.select("doc_id", "text").join(
-        labels.select("doc_id", good.alias("good")), "doc_id"))
+    weights = learn_weights(documents, labels.select("doc_id", good.alias("good")))
     scored = score_documents(documents, weights, F.col("source"), F.col("lang"))
     return scored.withColumn("kept", F.col("score") >= 0.5)
 

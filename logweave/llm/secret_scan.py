@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.format_automata import FormatAutomaton
+from logweave.llm.sampling import hashed_sample
 
 #: pattern, the group that holds the credential, and its least length
 PATTERNS = {
@@ -40,7 +41,7 @@ def pattern_matches(text: str) -> list[tuple[int, int, str, str]]:
 def labelled_strings(documents: DataFrame, max_documents: int = 4000) -> DataFrame:
     """``kind`` and ``value`` of credentials and ordinary candidate words, as the patterns label them.
 
-    Reads the ``max_documents`` documents whose ids have the smallest hashes.
+    Reads a sample of about ``max_documents`` documents.
     """
     @F.arrow_udf("array<struct<kind: string, value: string>>")
     def label(texts: pa.Array) -> pa.Array:
@@ -53,7 +54,7 @@ def labelled_strings(documents: DataFrame, max_documents: int = 4000) -> DataFra
                 if not any(start < m.end() and m.start() < end for start, end, _, _ in matches)])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
-    sample = documents.select("text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(max_documents)
+    sample = hashed_sample(documents.select("doc_id", "text"), max_documents, "doc_id", "text")
     return sample.select(F.explode(label("text")).alias("x")).select("x.kind", "x.value")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.contamination import words_of
+from logweave.llm.sampling import hashed_sample
 
 _SIGNS = b"#*$%&|<>!"
 #: letters that related words have in common at their start
@@ -41,13 +42,12 @@ def features_of(text: str | None) -> set[str]:
         f"\x00{name} {sum(share > s for s in _STEPS)}" for name, share in shares.items()}
 
 
-def learn_weights(labelled: DataFrame, max_documents: int = 20_000, max_features: int = 5_000,
+def learn_weights(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_features: int = 5_000,
                   min_documents: int = 10, min_deviation: float = 5.0) -> dict[str, float]:
     """Weights of a logistic regression for telling features, and its intercept under "".
 
-    ``labelled`` has ``doc_id``, ``text`` and ``good`` (boolean; null is
-    ignored).  The ``max_documents`` documents whose ids have the smallest hashes
-    are read.  A feature is telling if its share differs between good and bad
+    ``labels`` has ``doc_id`` and ``good`` (boolean); nulls are ignored.  About
+    ``max_documents`` of the labelled ``documents`` are read.  A feature is telling if its share differs between good and bad
     documents by ``min_deviation`` standard errors; the ``max_features`` that
     differ most are used.  Without labels of both kinds there are no weights.
     """
@@ -55,9 +55,11 @@ def learn_weights(labelled: DataFrame, max_documents: int = 20_000, max_features
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(features_of(t.as_py())) for t in texts], pa.list_(pa.string()))
 
-    sample = labelled.where("good is not null").select("text", "good", F.xxhash64("doc_id").alias("order")) \
-        .orderBy("order").limit(max_documents).repartition("order").select(
-            F.col("good").cast("double").alias("good"), features("text").alias("features")).checkpoint()
+    chosen = hashed_sample(labels.where("good is not null and doc_id is not null").select("doc_id", "good"),
+                           max_documents, "doc_id")
+    # the limit bounds the broadcast even if labels repeat
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen.limit(2 * max_documents)), "doc_id").select(
+        F.col("good").cast("double").alias("good"), features("text").alias("features")).checkpoint()
     size = sample.agg(F.coalesce(F.sum("good"), F.lit(0.0)), F.count("*")).first()
     good, bad = size[0], size[1] - size[0]
     if not good or not bad:
