@@ -86,16 +86,20 @@ class PieceModel:
         return best
 
     def search(self, text: str) -> Iterator[tuple[float, list[int]]]:
-        """All segmentations, best first: A* from the end with the forward scores as estimates."""
+        """All segmentations, best first: A* from the end with the forward scores as estimates.
+
+        Of equally good partial paths the longest goes first, as a text such as
+        one repeated letter has very many of them.
+        """
         best, ties = self.forward(text), count()
-        heap = [(-best[-1], next(ties), len(text), 0.0, None)]
+        heap = [(-best[-1], len(text), next(ties), 0.0, None)]
         while heap:
-            cost, _, end, behind, path = heapq.heappop(heap)
+            cost, end, _, behind, path = heapq.heappop(heap)
             if not end:
                 yield -cost, self._ids(text, path)
                 continue
             for start, piece, score in self.edges(text, end):
-                heapq.heappush(heap, (-(best[start] + score + behind), next(ties), start,
+                heapq.heappush(heap, (round(-(best[start] + score + behind), 6), start, next(ties),
                                       score + behind, (piece, start, path)))
 
     def _ids(self, text: str, path: tuple | None) -> list[int]:
