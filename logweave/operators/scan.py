@@ -100,9 +100,16 @@ def _local_scan_fn(segment: list[str], sums: list[RunningSum], carries: list[Car
             for s in sums:
                 col = rb.column(s.value)
                 v = np.asarray(col.to_numpy(zero_copy_only=False))
-                cs = np.cumsum(v)
-                base = np.where(seg_start > 0, cs[np.maximum(seg_start - 1, 0)], 0)
-                local = cs - base
+                if np.issubdtype(v.dtype, np.floating):
+                    # each segment on its own: a difference of sums over several
+                    # loses small values next to large ones, and spreads NaN
+                    local = np.empty_like(v)
+                    starts = np.flatnonzero(seg_start == idx)
+                    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), n]):
+                        np.cumsum(v[a:b], out=local[a:b])
+                else:
+                    cs = np.cumsum(v)
+                    local = cs - np.where(seg_start > 0, cs[np.maximum(seg_start - 1, 0)], 0)
                 if cont:
                     local = local + np.where(head, prev_sum[s.out], 0)
                 arrays.append(pa.array(local, type=col.type))

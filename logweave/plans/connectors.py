@@ -108,20 +108,28 @@ def db_users_to_log(spark: SparkSession, base: str, mark: int = 50) -> DataFrame
 
 
 def unwrap_envelopes(spark: SparkSession, values: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Rows of schema-and-payload JSON values, typed by the schema's field list.
+    """Rows of JSON values, with or without a schema part, in the columns that any of them has.
 
-    The schema part is the same for every record of a log, so it is read
-    from one record and applied to all payloads with ``from_json``.
+    A value with exactly the fields ``schema`` and ``payload`` is an envelope;
+    any other object is itself the payload.  Fields take the type that the
+    schema parts give them, or string where those disagree or lack them.  Schema
+    parts are few, as each comes from one version of the source table.
     """
-    first = values.where(F.col("value").isNotNull()).select(
-        F.get_json_object("value", "$.schema").alias("s")).first()
-    if first is None:
-        raise ValueError("no enveloped records")
-    schema = json.loads(first.s)
-    st = T.StructType([T.StructField(f["field"], T._parse_datatype_string(SPARK_TYPES[f["type"]]))
-                       for f in schema["fields"]])
-    payload = F.from_json(F.get_json_object("value", "$.payload"), st)
-    return values.select(payload.alias("p"), *keep).select("p.*", *keep)
+    enveloped = F.array_sort(F.json_object_keys("value")) == F.array(F.lit("payload"), F.lit("schema"))
+    split = values.withColumn("_payload", F.when(enveloped, F.get_json_object("value", "$.payload")).otherwise(
+        F.col("value"))).withColumn("_schema", F.when(enveloped, F.get_json_object("value", "$.schema")))
+    types: dict[str, str] = {}
+    for row in split.where("_schema is not null").select("_schema").distinct().orderBy("_schema").collect():
+        for field in json.loads(row["_schema"])["fields"]:
+            kind = SPARK_TYPES[field["type"]]
+            types[field["field"]] = kind if types.get(field["field"], kind) == kind else "string"
+    bare = split.where("_schema is null").select(F.explode(F.json_object_keys("_payload")).alias("name")).distinct()
+    for row in bare.orderBy("name").collect():
+        types.setdefault(row["name"], "string")
+    if not types:
+        raise ValueError("no records with fields")
+    schema = T.StructType([T.StructField(name, T._parse_datatype_string(kind)) for name, kind in types.items()])
+    return split.select(F.from_json("_payload", schema).alias("p"), *keep).select("p.*", *keep)
 
 
 def json_envelope_unwrap(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from logweave.functions.time import from_epoch_millis, plus_seconds, to_epoch_mi
 from logweave.operators import upkeep
 from logweave.operators.partitioning import (key_counts, odd_even_partition, place_by_hash,
                                              partition_growth as growth, partition_positions)
+from logweave.operators.positions import offset_ranges, outside_ranges
 from logweave.session import fresh_path
 from logweave.sources import log_writer
 from logweave.sources.logs import read_log, read_table
@@ -330,25 +331,19 @@ def consume(spark: SparkSession, log: DataFrame, group_dir: str, run_id: str,
             max_records_per_partition: int | None = None) -> DataFrame:
     """Read a log as a consumer group: from the committed position, then commit.
 
-    The committed position of each (topic, partition) is the next offset
-    to read, stored per run under ``group_dir/commits``.  A group without
-    a commit starts from the earliest record; a new group folder replays
-    everything.  ``max_records_per_partition`` stops a run early (like a
+    Each run commits the ranges of offsets that it read, under
+    ``group_dir/commits``; a later run reads all other records, also those
+    that landed late at lower offsets.  A group without a commit starts from
+    the earliest record; a new group folder replays everything.  ``max_records_per_partition`` stops a run early (like a
     poll limit); the next run continues from where it stopped.  Returns the
     records read by this run.
     """
     commits = f"{group_dir}/commits"
     out = f"{group_dir}/records/run={run_id}"
     if not exists(spark, f"{commits}/run={run_id}/_SUCCESS"):
+        todo = log
         if exists(spark, commits):
-            pos = (spark.read.parquet(commits).groupBy("topic", "partition")
-                   .agg(F.max("next_offset").alias("next_offset")))
-        else:
-            pos = spark.createDataFrame([], "topic string, partition int, next_offset bigint")
-        # one row per topic partition: bounded by the partition count
-        todo = (log.join(F.broadcast(pos), ["topic", "partition"], "left")
-                .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
-                .drop("next_offset"))
+            todo = outside_ranges(log, spark.read.parquet(commits))
         if max_records_per_partition is not None:
             first = (todo.groupBy("topic", "partition")
                      .agg(F.min("offset").alias("_first")))
@@ -356,9 +351,7 @@ def consume(spark: SparkSession, log: DataFrame, group_dir: str, run_id: str,
                     .where(F.col("offset") < F.col("_first") + max_records_per_partition)
                     .drop("_first"))
         todo.write.mode("overwrite").parquet(out)
-        read = spark.read.parquet(out)
-        (read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-         .write.mode("overwrite").parquet(f"{commits}/run={run_id}"))
+        offset_ranges(spark.read.parquet(out)).write.mode("overwrite").parquet(f"{commits}/run={run_id}")
     return spark.read.parquet(out)
 
 
@@ -369,3 +362,29 @@ def group_resume(spark: SparkSession, base: str) -> DataFrame:
     first = consume(spark, log, group, "1", max_records_per_partition=100)
     second = consume(spark, log, group, "2")
     return first.unionByName(second).select(*LOG_COLUMNS)
+
+
+ORDER_IDENTITY = ["order_id", "user_id", "electronic_id", "price"]
+
+
+def orders_without_retries(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """The electronic orders log with each order once, written as a log of its own.
+
+    Records that agree in order, user, product and price are one order and
+    its retries; the earliest position stays, with the number of the others.
+    """
+    orders = read_table(spark, base, "electronic_orders")
+    first = F.min_by(F.struct(*orders.columns), F.struct("partition", "offset")).alias("first")
+    once = orders.groupBy(*ORDER_IDENTITY).agg(first, (F.count("*") - 1).alias("retries"))
+    path = log or fresh_path(spark, "orders-without-retries")
+    once.select("first.*", "retries").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+ORDERS_WITHOUT_RETRIES_SQL = """
+SELECT * EXCLUDE (place, records), records - 1 AS retries FROM (
+    SELECT *, row_number() OVER (same ORDER BY partition, "offset") AS place,
+           count(*) OVER (PARTITION BY order_id, user_id, electronic_id, price) AS records
+    FROM electronic_orders WINDOW same AS (PARTITION BY order_id, user_id, electronic_id, price))
+WHERE place = 1
+"""

@@ -80,16 +80,30 @@ def read_as(decoded: DataFrame, reader_fields: list[tuple[str, str, object]]) ->
     return ok.select("partition", "offset", "key", *cols)
 
 
-def user_read_v1(spark: SparkSession, base: str) -> DataFrame:
+def set_aside(spark: SparkSession, base: str, decoded: DataFrame, folder: str | None = None) -> str:
+    """Write the records whose value doesn't decode, raw value included; return the folder."""
+    folder = folder or fresh_path(spark, "user-changes-undecodable")
+    bad = decoded.where(~F.col("status").isin("ok", "deleted")).select("partition", "offset", "status")
+    read_table(spark, base, "user_changes").join(bad, ["partition", "offset"]).write.parquet(folder)
+    return folder
+
+
+def user_read_v1(spark: SparkSession, base: str, undecodable: str | None = None) -> DataFrame:
+    """The user log as version 1; undecodable records are written to a folder of their own."""
     vs = user_versions(spark, base)
     reader = next(v["fields"] for v in vs.values() if v["version"] == 1)
-    return read_as(decoded_changes(spark, base), reader)
+    decoded = decoded_changes(spark, base)
+    set_aside(spark, base, decoded, undecodable)
+    return read_as(decoded, reader)
 
 
-def user_read_v2(spark: SparkSession, base: str) -> DataFrame:
+def user_read_v2(spark: SparkSession, base: str, undecodable: str | None = None) -> DataFrame:
+    """The user log as version 2; undecodable records are written to a folder of their own."""
     vs = user_versions(spark, base)
     reader = next(v["fields"] for v in vs.values() if v["version"] == 2)
-    out = read_as(decoded_changes(spark, base), reader)
+    decoded = decoded_changes(spark, base)
+    set_aside(spark, base, decoded, undecodable)
+    out = read_as(decoded, reader)
     return out.select("partition", "offset", "key", "email", *V1_FIELDS)
 
 
@@ -123,6 +137,7 @@ def user_avro_publish(spark: SparkSession, base: str) -> DataFrame:
     vs = user_versions(spark, base)
     v2_id = next(sid for sid, v in vs.items() if v["version"] == 2)
     fields = vs[v2_id]["fields"]
+    guard_write(fields, vs)
     records = read_as(decoded_changes(spark, base), fields)
     rejected = records.where(F.greatest(*[F.col(f).isNull() for f, _, _ in fields]))
     rejected.write.mode("overwrite").parquet(fresh_path(spark, "users-v2-rejected"))
@@ -181,11 +196,13 @@ def user_schema_audit(spark: SparkSession, base: str) -> DataFrame:
                     "backward", "forward"))
 
 
-def guard_write(candidate: str, versions: dict[int, dict]) -> None:
-    """Refuse a write under a candidate that fails BACKWARD against the latest version."""
+def guard_write(candidate: str | list, versions: dict[int, dict]) -> None:
+    """Refuse a write under a schema (or named candidate) that fails BACKWARD against the latest version."""
     latest = max(versions.values(), key=lambda v: v["version"])
-    if not can_read(CANDIDATES[candidate], latest["fields"]):
-        raise ValueError(f"schema {candidate} is not backward compatible with version "
+    fields = CANDIDATES[candidate] if isinstance(candidate, str) else candidate
+    if not can_read(fields, latest["fields"]):
+        name = candidate if isinstance(candidate, str) else [f for f, _, _ in fields]
+        raise ValueError(f"schema {name} is not backward compatible with version "
                          f"{latest['version']}")
 
 

@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.operators.scan import row_position
-from logweave.sources.storage import exists
+from logweave.sources.storage import exists, list_dirs
 
 
 def end_offsets(spark: SparkSession, log: str) -> DataFrame:
@@ -36,8 +37,12 @@ def committed(spark: SparkSession, log: str, batch_id: str) -> bool:
 
 
 def read_log_folder(spark: SparkSession, log: str) -> DataFrame:
-    """All committed records of a log written by :func:`append`."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{log}/data")
+    """All committed records of a log written by :func:`append`; those of a broken-off batch are left out."""
+    batches = [b for b in list_dirs(spark, f"{log}/data") if exists(spark, f"{log}/end_offsets/{b}/_SUCCESS")]
+    if not batches:
+        raise FileNotFoundError(f"{log} has no committed batch")
+    return spark.read.option("mergeSchema", "true").option("basePath", f"{log}/data").parquet(
+        *(f"{log}/data/{b}" for b in batches))
 
 
 def append(spark: SparkSession, log: str, records: DataFrame, batch_id: str,
@@ -47,9 +52,13 @@ def append(spark: SparkSession, log: str, records: DataFrame, batch_id: str,
     Within the batch, each partition's records get offsets in ``order``,
     continuing from the partition's end offset.  Receipts are the written
     rows read back with ``topic``, ``partition`` and ``offset``; a failed
-    write raises.
+    write raises.  A committed batch is returned as it was written.
     """
     data = f"{log}/data/batch={batch_id}"
+    schema = T.StructType([*(f for f in records.schema if f.name != "offset"), T.StructField("offset", T.LongType()),
+                           T.StructField("topic", T.StringType())])
+    if committed(spark, log, batch_id):
+        return spark.read.schema(schema).parquet(data)
     starts = end_offsets(spark, log)
     positioned = row_position(records, ["partition"], order, "_pos")
     # one row per log partition: bounded by the partition count
@@ -57,9 +66,8 @@ def append(spark: SparkSession, log: str, records: DataFrame, batch_id: str,
                 .withColumn("offset", F.coalesce(F.col("end_offset"), F.lit(0)) + F.col("_pos"))
                 .drop("_pos", "end_offset")
                 .withColumn("topic", F.lit(topic)))
-    if not committed(spark, log, batch_id):
-        numbered.write.mode("overwrite").partitionBy("partition").parquet(data)
-        written = spark.read.schema(numbered.schema).parquet(data)
-        ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-        ends.write.mode("overwrite").parquet(f"{log}/end_offsets/batch={batch_id}")
-    return spark.read.schema(numbered.schema).parquet(data)
+    numbered.write.mode("overwrite").partitionBy("partition").parquet(data)
+    written = spark.read.schema(schema).parquet(data)
+    ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
+    ends.write.mode("overwrite").parquet(f"{log}/end_offsets/batch={batch_id}")
+    return written

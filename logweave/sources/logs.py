@@ -56,7 +56,7 @@ def stream_table(spark: SparkSession, base: str, name: str,
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if exists(spark, folder) and name + ".parquet" not in list_dirs(spark, base):
-        schema = spark.read.parquet(folder).schema
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(folder).schema
         return r.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
     schema = read_table(spark, base, name).schema
     return r.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))

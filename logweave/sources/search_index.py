@@ -16,13 +16,16 @@ from logweave.sources.snapshots import read_changes, write_changes
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:
-    """Bulk-format text: one action line plus one source line per document."""
+    """Bulk-format text: one action line plus one source line per document.
+
+    In JSON a raw line break can only stand between values, so a space does as well.
+    """
     meta = F.to_json(F.struct(F.col("_index"), F.col("_id")))
     index_action = F.concat(F.lit('{"index":'), meta, F.lit("}"))
     delete_action = F.concat(F.lit('{"delete":'), meta, F.lit("}"))
     deleted = F.col("_source").isNull()
     return docs.select(F.when(deleted, delete_action)
-                       .otherwise(F.concat_ws("\n", index_action, F.col("_source"))).alias("value"))
+                       .otherwise(F.concat_ws("\n", index_action, F.regexp_replace("_source", r"[\r\n]+", " "))).alias("value"))
 
 
 def write_bulk(docs: DataFrame, path: str) -> None:
@@ -35,7 +38,8 @@ def index_documents(spark: SparkSession, index_dir: str, docs: DataFrame, versio
 
     The batch's bulk file goes to ``<index>/bulk/batch=<version>`` and its
     documents to the index's change table; the index is the latest document
-    per ``_id`` (later batch, then greatest ``order``), deletions removed.
+    per ``_id`` (greatest ``order``, then later batch), deletions removed, so
+    sending an old record again doesn't bring its document back.
     Writing a version again overwrites it, so a replayed batch changes nothing.
     """
     write_bulk(docs, f"{index_dir}/bulk/batch={version}")
@@ -45,7 +49,7 @@ def index_documents(spark: SparkSession, index_dir: str, docs: DataFrame, versio
 
 
 def read_index(spark: SparkSession, index_dir: str, order: list[str]) -> DataFrame:
-    return read_changes(spark, f"{index_dir}/docs", ["_id"], order, deleted="_deleted")
+    return read_changes(spark, f"{index_dir}/docs", ["_id"], order, deleted="_deleted", batch_first=False)
 
 
 def event_docs(records: DataFrame, index: str, source: Column, topic: Column,

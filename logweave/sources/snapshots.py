@@ -73,14 +73,17 @@ def write_changes(changes: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_changes(spark: SparkSession, table: str, key: list[str], order: list[str] = (),
-                 deleted: str | None = None, schema=None) -> DataFrame:
-    """The table as of its last change: per key the change of the latest batch wins."""
+                 deleted: str | None = None, schema=None, batch_first: bool = True) -> DataFrame:
+    """The table as of its last change: per key the change of the latest batch wins.
+
+    Without ``batch_first`` the change with the greatest ``order`` wins, whichever batch brought it.
+    """
     path = f"{table}/changes"
     from logweave.sources.storage import exists as _exists
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
-    latest = latest_by_key(df, key, ["_batch", *order]).drop("_batch")
+    latest = latest_by_key(df, key, ["_batch", *order] if batch_first else [*order, "_batch"]).drop("_batch")
     if deleted:
         latest = latest.where(~F.col(deleted)).drop(deleted)
     return latest

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from logweave.plans import index_export, orders, sql_orders, users, widgets
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents, read_index
-from logweave.sources.snapshots import (before, current, merge_latest, read_changes, versions,
-                                        write_changes)
+from logweave.sources.snapshots import read_changes, write_changes
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
 
@@ -32,10 +31,6 @@ def _runs(fn, runs: int = RUNS) -> None:
         fn()
 
 
-def _dedupe_read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return distinct_positions(read_batches(spark, path, schema))
-
-
 def log_stream(spark: SparkSession, base: str) -> DataFrame:
     """Read the electronic orders log as a stream and deliver every record once."""
     src = stream_table(spark, base, "electronic_orders")
@@ -62,8 +57,9 @@ def red_widget_alerts_stream(spark: SparkSession, base: str, work: str | None =
 
     _runs(runs=runs, fn=lambda: run_available(src, ck, sink))
     schema = "topic string, partition int, offset bigint, key string, id string, colour string, size int"
-    return _dedupe_read(spark, out, schema).select("partition", "offset", "key", "id", "colour",
-                                                   "size")
+    # without the folder column, by which copies from different batches differ
+    return read_batches(spark, out, schema).select("partition", "offset", "key", "id", "colour",
+                                                   "size").distinct()
 
 
 def genre_split_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -92,8 +88,7 @@ def sql_orders_push(spark: SparkSession, base: str) -> DataFrame:
     sink = batch_writer(out, None, lambda df: sql_orders.decode_orders(distinct_positions(df)))
     _runs(lambda: run_available(src, ck, sink))
     schema = "partition int, offset bigint, ts timestamp, order_id string, product_id string, quantity int"
-    return (read_batches(spark, out, schema).distinct()
-            .select(*sql_orders.ORDER_COLUMNS))
+    return read_batches(spark, out, schema).select(*sql_orders.ORDER_COLUMNS).distinct()
 
 
 def product_totals_stream(spark: SparkSession, base: str, work: str | None = None,
@@ -152,45 +147,23 @@ def sql_product_totals_stream(spark: SparkSession, base: str, work: str | None =
                               runs: int = RUNS) -> DataFrame:
     """The SQL totals table maintained continuously, emitting changed rows per micro-batch.
 
-    Each micro-batch drops replayed copies (a position at or below the
-    partition's high-water offset, or repeated within the batch), decodes
-    the orders, adds its per-product sums to the saved totals and appends
-    the changed totals to the table's changelog.  Saved state is the
-    totals table plus one high-water offset per log partition; both are
-    versioned by batch id, so a replayed batch changes nothing.
+    The state store keeps the positions seen and the totals, so a replayed
+    copy counts once and files may land in any order.  Each micro-batch
+    writes only the totals that it changed.
     """
     src = stream_table(spark, base, "json_log", max_files_per_trigger) \
-        .where(F.col("topic") == "orders")
+        .where(F.col("topic") == "orders").dropDuplicates(["partition", "offset"])
+    totals = sql_orders.decode_orders(src).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
     table = _path(spark, work, "product-quantity-stream")
     ck = _path(spark, work, "product-quantity-stream-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        if batch_id in versions(spark, f"{table}/totals"):
-            return
-        marks = before(spark, f"{table}/marks", batch_id)
-        fresh = distinct_positions(df)
-        if marks is not None:
-            # one row per log partition: bounded by the partition count
-            fresh = (fresh.join(F.broadcast(marks), ["topic", "partition"], "left")
-                     .where(F.col("offset") > F.coalesce(F.col("mark"), F.lit(-1)))
-                     .drop("mark"))
-        decoded = sql_orders.decode_orders(fresh).where(F.col("product_id").isNotNull())
-        sums = decoded.groupBy("product_id").agg(
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
-        prev = before(spark, f"{table}/totals", batch_id)
-        merged = sums if prev is None else prev.unionByName(sums)
-        totals = merged.groupBy("product_id").agg(F.sum("total_quantity").alias("total_quantity"))
-        changed = totals.join(sums.select("product_id"), "product_id")
-        changed.write.mode("overwrite").parquet(f"{table}/changelog/batch={batch_id}")
-        new_marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
-        if marks is not None:
-            new_marks = marks.unionByName(new_marks).groupBy("topic", "partition") \
-                .agg(F.max("mark").alias("mark"))
-        new_marks.write.mode("overwrite").parquet(f"{table}/marks/v={batch_id}")
-        totals.write.mode("overwrite").parquet(f"{table}/totals/v={batch_id}")
+        write_changes(df, table, batch_id)
 
-    _runs(runs=runs, fn=lambda: run_available(src, ck, sink))
-    return current(spark, f"{table}/totals").select("product_id", "total_quantity")
+    _runs(runs=runs, fn=lambda: run_available(totals, ck, sink, output_mode="update"))
+    return read_changes(spark, table, ["product_id"], schema="product_id string, total_quantity bigint") \
+        .select("product_id", "total_quantity")
 
 
 LATE_ALLOWANCE = "24 hours"
@@ -227,22 +200,22 @@ def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_column
                          order: list[str], finish):
     """``foreachBatch`` sink naming each batch's events (side 1) from profiles (side 0).
 
-    Events are joined as of their time against the saved latest profile row
-    per user plus the batch's own profile rows; the new latest rows
-    (tombstones included, so older values cannot come back) are saved as
-    the next version of the state table.  Versions follow batch ids, so a
-    replayed batch recomputes from the same state and writes the same output.
+    Each batch adds its own profile rows to the history in ``state`` and names
+    its events as of their time from all rows that have arrived, however old the
+    event is.  Of the history only the batch's users are looked at.  Folders
+    follow batch ids, so a replayed batch sees the same history and writes the
+    same output.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         # the batch is read by several passes of the join; keep it for the batch only
         df = df.persist()
-        prof = df.where(F.col("side") == 0).select(*PROFILE_COLUMNS)
-        prev = before(spark, state, batch_id)
-        table = prof if prev is None else prev.select(*PROFILE_COLUMNS).unionByName(prof)
-        ev = df.where(F.col("side") == 1).select(*event_columns)
-        named = orders.with_user_name(ev, table, "key", "ts", order)
+        df.where(F.col("side") == 0).select(*PROFILE_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        events = df.where(F.col("side") == 1).select(*event_columns)
+        history = spark.read.parquet(state).where(F.col("batch") <= batch_id).select(*PROFILE_COLUMNS)
+        known = history.join(events.select("key").distinct(), "key", "left_semi").distinct()
+        named = orders.with_user_name(events, known, "key", "ts", order)
         finish(named).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        merge_latest(spark, state, table, ["key"], ["ts", "offset", "partition"], batch_id)
         df.unpersist()
     return sink
 
@@ -254,7 +227,7 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
 
     The two order logs are joined as a stream-stream interval join with a
     24-hour allowance for late records; the pairs are unioned with the user
-    changelog stream and named as of the pair's time from saved profile state.
+    changelog stream and named as of the pair's time from the profiles that have arrived.
     """
     a = stream_table(spark, base, "appliance_orders", max_files_per_trigger) \
         .withWatermark("ts", LATE_ALLOWANCE)
@@ -292,7 +265,7 @@ def table_join_stream(spark: SparkSession, base: str, work: str | None = None,
     """Orders enriched with the user's name as of arrival, both logs read as streams.
 
     Both logs are unioned into one stream; see :func:`_named_as_of_arrival`
-    for how each micro-batch is named from the saved per-user profile state.
+    for how each micro-batch is named from the profiles that have arrived.
     """
     e = stream_table(spark, base, "electronic_orders", max_files_per_trigger) \
         .where(F.col("key").isNotNull())

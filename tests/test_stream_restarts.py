@@ -86,3 +86,30 @@ def test_late_records_join_within_allowance(spark, scratch):
     assert ("u9", 1) in got
     assert ("u3", 3) in got      # an hour behind the newest record: still joins
     assert ("u1", 2) not in got  # 72 hours behind: its partner's state has expired
+
+
+@pytest.mark.parametrize("job,batch", [
+    (jobs.red_widget_alerts_stream, widgets.red_widget_alerts),
+    (jobs.sql_product_totals_stream, sql_orders.sql_product_totals),
+])
+def test_files_out_of_order_and_copies_in_a_later_file(spark, sf, scratch, job, batch):
+    """The last offsets land first, and a whole file lands again at the end."""
+    base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    land(spark, sf, base, "json_log", [3, 2], 2)
+    job(spark, base, work=work, max_files_per_trigger=1, runs=1)
+    land(spark, sf, base, "json_log", [1, 0], 2)
+    again = spark.read.parquet(os.path.join(base, "json_log", "piece=3"))
+    again.coalesce(1).write.parquet(os.path.join(base, "json_log", "again=3"))
+    same(job(spark, base, work=work, max_files_per_trigger=1, runs=1), batch(spark, sf))
+
+
+def test_orders_that_land_after_profile_changes_keep_their_names(spark, sf, scratch):
+    base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    read_table(spark, sf, "schema_versions").write.parquet(os.path.join(base, "schema_versions.parquet"))
+    land(spark, sf, base, "user_changes", list(range(PIECES)), PIECES)
+    land(spark, sf, base, "electronic_orders", [0], 1)
+    jobs.table_join_stream(spark, base, work=work, runs=1)
+    land(spark, sf, base, "electronic_orders", [1, 2, 3], 3)
+    named = jobs.table_join_stream(spark, base, work=work, max_files_per_trigger=2, runs=1)
+    same(named.where("user_name <> ''").select("partition", "offset", "user_name"),
+         orders.table_join(spark, sf).where("user_name <> ''"))
