@@ -33,7 +33,7 @@ _UNKNOWN_PENALTY = 10.0
 _CHUNK = re.compile(r"[ \n][^ \n]*")
 #: longer chunks, such as text without spaces, are segmented one by one
 _SHORT = 32
-_BLOCK_CHARS = 4_000_000
+_BLOCK_CHARS = 2_000_000
 _KEY_BITS = 20
 _CODE = ("struct<pieces: array<int>, score: double, alternatives: array<struct<score: double, "
          "changes: array<struct<start: int, end: int, pieces: array<int>>>>>>")
