@@ -7,19 +7,23 @@ logs use): strings are a zigzag varint byte length plus UTF-8 bytes,
 longs and ints are zigzag varints, doubles are 8 little-endian bytes.
 
 Encoding is a pure column expression.  Decoding needs a byte cursor that
-moves by variable amounts, so it runs as a small vectorised pandas UDF
-over Arrow batches; everything around it stays in the JVM.
+moves by variable amounts, so it runs over Arrow batches: an array holds the
+cursors of all records, and each step reads one field of the whole batch.
 """
 
 from __future__ import annotations
 
 import json
-import struct as _struct
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from logweave.functions.buffers import byte_spans, cut
 
 MAGIC = 0
 
@@ -131,50 +135,60 @@ def framed_value(schema_id: int, fields: list[tuple[str, str, object]],
 
 # ---------------------------------------------------------------- decoding
 
-def _read_varint(buf: bytes, pos: int):
-    result = 0
-    shift = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            return None, pos
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def decode_body(buf: bytes, fields) -> list | None:
-    """Decode one Avro body exactly (no leftover bytes) or return None."""
-    pos = 0
-    out = []
-    for _, t, _ in fields:
-        if t == "double":
-            if pos + 8 > len(buf):
-                return None
-            out.append(_struct.unpack_from("<d", buf, pos)[0])
+def _read_varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.ndarray) -> np.ndarray:
+    """The zigzag varint at each cursor; moves ``pos`` past it, clears ``ok`` where none is whole."""
+    value = np.zeros(len(pos), np.uint64)
+    live = np.flatnonzero(ok)
+    for i in range(10):
+        inside = pos[live] < end[live]
+        ok[live[~inside]] = False
+        live = live[inside]
+        byte = data[pos[live]]
+        value[live] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * i)
+        pos[live] += 1
+        if i == 9:  # only one of its 64 bits is left
+            ok[live[byte > 1]] = False
+        live = live[byte > 0x7F]
+    return (value >> np.uint64(1)).view(np.int64) ^ -(value & np.uint64(1)).view(np.int64)
+
+
+def _not_utf8(values: pa.Array, first: int = 0) -> list[int]:
+    """Which values aren't UTF-8, found by halving the array as long as its check fails."""
+    try:
+        values.cast(pa.large_string())
+        return []
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return [first]
+        half = len(values) // 2
+        return _not_utf8(values[:half], first) + _not_utf8(values[half:], first + half)
+
+
+def decode_bodies(data: np.ndarray, pos: np.ndarray, end: np.ndarray, fields) -> tuple[np.ndarray, dict]:
+    """Decode the Avro bodies between ``pos`` and ``end``, one field of all of them at a time.
+
+    Returns which bodies are exactly one record, and an Arrow array per field.
+    """
+    pos, ok, out = pos.copy(), np.ones(len(pos), bool), {}
+    for name, kind, _ in fields:
+        if kind == "double":
+            ok &= end - pos >= 8
+            out[name] = pa.array(data[np.where(ok, pos, 0)[:, None] + np.arange(8)].view("<f8").ravel())
             pos += 8
             continue
-        v, pos = _read_varint(buf, pos)
-        if v is None:
-            return None
-        if t == "string":
-            if v < 0 or pos + v > len(buf):
-                return None
-            try:
-                out.append(buf[pos:pos + v].decode("utf-8"))
-            except UnicodeDecodeError:
-                return None
-            pos += v
-        elif t == "int":
-            if not -2 ** 31 <= v < 2 ** 31:
-                return None
-            out.append(v)
+        value = _read_varints(data, pos, end, ok)
+        if kind == "string":
+            ok &= (value >= 0) & (value <= end - pos)
+            size = np.where(ok, value, 0)
+            out[name] = cut(data, pos, size)
+            ok[_not_utf8(out[name])] = False
+            pos += size
+        elif kind == "int":
+            ok &= (value >= -2 ** 31) & (value < 2 ** 31)
+            out[name] = pa.array(value)
         else:
-            out.append(v)
-    return out if pos == len(buf) else None
+            out[name] = pa.array(value)
+    return ok & (pos == end), out
 
 
 def decoder_type(versions: dict[int, list]) -> T.StructType:
@@ -197,44 +211,32 @@ def decode_framed(value: Column, versions: dict[int, list]) -> Column:
     ``ok``.  Fields are set only when ``ok``; fields the writer lacks are null.
     """
     rtype = decoder_type(versions)
-    names = [f.name for f in rtype.fields[2:]]
-    plan = {sid: [(n, t) for n, t, _ in fs] for sid, fs in versions.items()}
-    layouts = {sid: fs for sid, fs in versions.items()}
-
-    @F.pandas_udf(rtype)
-    def _decode(values: pd.Series) -> pd.DataFrame:
-        status, sids = [], []
-        cols = {n: [] for n in names}
-        for v in values:
-            row = dict.fromkeys(names)
-            sid = None
-            if v is None:
-                st = "deleted"
-            else:
-                b = bytes(v)
-                if len(b) < 5 or b[0] != MAGIC:
-                    st = "bad_magic"
-                else:
-                    sid = int.from_bytes(b[1:5], "big", signed=True)
-                    if sid not in plan:
-                        st = "unknown_schema"
-                    else:
-                        vals = decode_body(b[5:], layouts[sid])
-                        if vals is None:
-                            st = "bad_body"
-                        else:
-                            st = "ok"
-                            for (n, _), x in zip(plan[sid], vals):
-                                row[n] = x
-            status.append(st)
-            sids.append(sid)
-            for n in names:
-                cols[n].append(row[n])
-        out = {"status": status, "schema_id": pd.array(sids, dtype="Int32")}
-        out.update(cols)
-        return pd.DataFrame(out)
-
-    return _decode(value)
+    types = {f.name: to_arrow_type(f.dataType) for f in rtype.fields}
+
+    def decode(values: pa.Array) -> pa.Array:
+        data, start, end = byte_spans(values)
+        framed = (end - start >= 5) & (data[start] == MAGIC)
+        ids = data[np.where(framed, start, 0)[:, None] + np.arange(1, 5)].view(">i4").ravel().astype(np.int32)
+        status = np.where(np.asarray(values.is_null()), "deleted", np.where(framed, "unknown_schema", "bad_magic"))
+        status = status.astype(object)
+        # per version the rows it wrote; taking from all parts in row order puts them together
+        rows, parts = [np.flatnonzero(~(framed & np.isin(ids, list(versions))))], {n: [] for n in types}
+        for name, kind in list(types.items())[2:]:
+            parts[name].append(pa.nulls(len(rows[0]), kind))
+        for schema_id, fields in versions.items():
+            mine = np.flatnonzero(framed & (ids == schema_id))
+            ok, decoded = decode_bodies(data, start[mine] + 5, end[mine], fields)
+            status[mine] = np.where(ok, "ok", "bad_body")
+            rows.append(mine)
+            for name, kind in list(types.items())[2:]:
+                known = pc.if_else(pa.array(ok), decoded[name], None) if name in decoded else pa.nulls(len(mine))
+                parts[name].append(known.cast(kind))
+        place = pa.array(np.argsort(np.concatenate(rows)))
+        columns = [pa.array(status, types["status"]), pa.array(ids, mask=~framed)]
+        columns += [pa.concat_arrays(parts[name]).take(place) for name in list(types)[2:]]
+        return pa.StructArray.from_arrays(columns, names=list(types))
+
+    return F.arrow_udf(decode, rtype)(value)
 
 
 def schema_versions_of(schema_df: DataFrame, subject: str) -> dict[int, dict]:

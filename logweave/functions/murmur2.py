@@ -1,86 +1,55 @@
 """Default key placement of keyed logs: 32-bit MurmurHash2 of the key bytes.
 
 The default producer partitioner places a keyed record at
-``(murmur2(utf8(key)) & 0x7fffffff) % n``.  Spark's ``hash`` is Murmur3,
-so the hash is written here as a column expression (JVM side, no Python):
-4-byte little-endian blocks folded with ``aggregate``, then the tail bytes
-and the final mix, all kept to 32 bits inside ``bigint`` arithmetic.
+``(murmur2(utf8(key)) & 0x7fffffff) % n``.  Spark's ``hash`` is Murmur3, so
+the hash is computed here, over a whole Arrow batch of keys at a time: each
+step folds the next four bytes of all keys that are long enough.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweave.functions.buffers import byte_spans
+
 # MurmurHash2 parameters used by the default partitioner: seed, multiplier, shift.
 SEED = 0x9747B28C
-M = 0x5BD1E995
-R = 24
-MASK32 = 0xFFFFFFFF
-
-
-def _mul(a: Column) -> Column:
-    # a < 2**32 and M < 2**31, so the product fits in a signed 64-bit long.
-    return (a * F.lit(M)).bitwiseAND(F.lit(MASK32))
-
-
-def _byte(hx: Column, i: Column) -> Column:
-    return F.conv(hx.substr(i * 2 + 1, F.lit(2)), 16, 10).cast("bigint")
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    The hash steps use their input several times; binding it keeps the
-    expression linear instead of doubling at every step.
-    """
-    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _x: acc, body)
+M = np.uint32(0x5BD1E995)
+R = np.uint32(24)
+
+
+def hash_keys(keys: pa.Array) -> pa.Array:
+    """Signed 32-bit MurmurHash2 of every key; nulls stay null."""
+    data, start, end = byte_spans(keys)
+    size = end - start
+    h = (size ^ SEED).astype(np.uint32)
+    blocks = size // 4
+    live = np.flatnonzero(blocks)
+    step = 0
+    while live.size:
+        at = start[live] + 4 * step
+        k = data[at[:, None] + np.arange(4)].view("<u4").ravel() * M
+        h[live] = (h[live] * M) ^ ((k ^ (k >> R)) * M)
+        step += 1
+        live = live[blocks[live] > step]
+    tail = start + 4 * blocks
+    for i in range(3):
+        more = np.flatnonzero(size % 4 > i)
+        h[more] ^= data[tail[more] + i].astype(np.uint32) << np.uint32(8 * i)
+    h = np.where(size % 4 > 0, h * M, h)
+    h = (h ^ (h >> np.uint32(13))) * M
+    h ^= h >> np.uint32(15)
+    return pa.array(h.view(np.int32), mask=np.asarray(keys.is_null()))
 
 
 def murmur2(key: Column) -> Column:
     """Signed 32-bit MurmurHash2 of the UTF-8 bytes of a string column (null stays null)."""
-    return F.when(key.isNotNull(), _let(F.hex(F.encode(key, "UTF-8")), _murmur2_hex))
-
-
-def _murmur2_hex(hx: Column) -> Column:
-    n = (F.length(hx) / 2).cast("bigint")
-    blocks = F.floor(n / 4).cast("int")
-    idx = F.slice(F.sequence(F.lit(0), blocks), 1, blocks)
-
-    def block(h, i):
-        base = i * 8
-        k = F.conv(F.concat(hx.substr(base + 7, F.lit(2)), hx.substr(base + 5, F.lit(2)),
-                            hx.substr(base + 3, F.lit(2)), hx.substr(base + 1, F.lit(2))),
-                   16, 10).cast("bigint")
-        return _let(_mul(k), lambda k1: _mul(h).bitwiseXOR(_mul(k1.bitwiseXOR(F.shiftright(k1, R)))))
-
-    def finish(h):
-        tail = (blocks * 4).cast("bigint")
-        rem = n % 4
-
-        def t3(x):
-            return F.when(rem >= 3, x.bitwiseXOR(F.shiftleft(_byte(hx, tail + 2), 16))).otherwise(x)
-
-        def t2(x):
-            return F.when(rem >= 2, x.bitwiseXOR(F.shiftleft(_byte(hx, tail + 1), 8))).otherwise(x)
-
-        def t1(x):
-            return F.when(rem >= 1, _mul(x.bitwiseXOR(_byte(hx, tail)))).otherwise(x)
-
-        def mix(x):
-            return _let(_mul(x.bitwiseXOR(F.shiftright(x, 13))),
-                        lambda y: y.bitwiseXOR(F.shiftright(y, 15)))
-
-        def signed(x):
-            return F.when(x >= F.lit(2 ** 31), x - F.lit(2 ** 32)).otherwise(x).cast("int")
-
-        return _let(_let(_let(_let(h, t3), t2), t1), lambda x: _let(mix(x), signed))
-
-    h0 = F.lit(SEED).cast("bigint").bitwiseXOR(n)
-    return F.aggregate(idx, h0, block, finish)
+    return F.arrow_udf(hash_keys, "int")(key)
 
 
 def default_partition(key: Column, partitions: int) -> Column:
-    """Partition chosen by the default partitioner for a non-null key."""
-    h = murmur2(key).cast("bigint")
-    return (h.bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)).cast("int")
+    """Partition chosen by the default partitioner (null for a null key)."""
+    return murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)

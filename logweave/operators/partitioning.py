@@ -15,17 +15,8 @@ def odd_even_partition(key: Column) -> Column:
 
 
 def place_by_hash(df: DataFrame, key: str, partitions: int, out: str = "partition") -> DataFrame:
-    """Add the default-partitioner placement of ``key``, hashing each distinct key once.
-
-    The placement depends only on the key, so the keys are de-duplicated
-    (a partial hash aggregate), hashed, and joined back.  Adaptive execution
-    broadcasts the placement when its measured size is small and keeps a
-    shuffle join (with skew splitting) otherwise.  Rows with a null key get
-    a null placement.
-    """
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    placed = keys.withColumn(out, default_partition(F.col(key), partitions))
-    return df.join(placed, on=key, how="left")
+    """Add the default-partitioner placement of ``key`` (null for a null key), without a shuffle."""
+    return df.withColumn(out, default_partition(F.col(key), partitions))
 
 
 def partition_positions(df: DataFrame, partition: str, order: list[str],
@@ -51,7 +42,7 @@ def partition_growth(df: DataFrame, key: str, old: int, new: int) -> DataFrame:
     once per distinct key, after the count.
     """
     counts = key_counts(df, key)
-    h = murmur2(F.col(key)).cast("bigint").bitwiseAND(F.lit(0x7FFFFFFF))
+    h = murmur2(F.col(key)).bitwiseAND(F.lit(0x7FFFFFFF))
     placed = (counts.withColumn("_h", h)
               .withColumn("old_partition", (F.col("_h") % old).cast("int"))
               .withColumn("new_partition", (F.col("_h") % new).cast("int")))

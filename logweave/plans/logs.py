@@ -18,7 +18,7 @@ from logweave.operators.partitioning import (key_counts, odd_even_partition, pla
 from logweave.operators.positions import offset_ranges, outside_ranges
 from logweave.session import fresh_path
 from logweave.sources import log_writer
-from logweave.sources.logs import read_log, read_table
+from logweave.sources.logs import distinct_positions, read_log, read_table
 from logweave.sources.storage import exists, write_and_read
 
 UTC = dt.timezone.utc
@@ -150,7 +150,10 @@ FROM (SELECT DISTINCT * FROM json_log) GROUP BY topic, partition
 
 
 def log_profile(spark: SparkSession, base: str) -> DataFrame:
-    return upkeep.profile(read_log(spark, base, "json_log"), ["topic", "partition"])
+    records = read_log(spark, base, "json_log", dedupe=False)
+    sized = records.select("topic", "partition", "offset", "ts",
+                           upkeep.record_size(F.col("key"), F.col("value")).alias("size"))
+    return upkeep.profile(distinct_positions(sized), ["topic", "partition"])
 
 
 # Record sizes of the JSON log against a 2048-byte limit.
@@ -164,11 +167,16 @@ SELECT topic, partition, "offset", size, size <= 2048 AS accepted FROM (
 
 
 def size_gate(spark: SparkSession, base: str, limit: int = 2048) -> DataFrame:
-    """Split records by size; accepted and rejected go to separate outputs."""
-    recs = read_log(spark, base, "json_log")
+    """Split records by size; accepted and rejected go to separate outputs.
+
+    The outputs are logs like the input, so a replayed copy of a record stays
+    beside it; the returned sizes have each position once.
+    """
+    recs = read_log(spark, base, "json_log", dedupe=False)
     gated = upkeep.size_gate(recs, limit, upkeep.record_size(F.col("key"), F.col("value")))
     path = fresh_path(spark, "size-gate")
-    return write_and_read(gated, path, ["accepted"]).select("topic", "partition", "offset", "size", "accepted")
+    return distinct_positions(write_and_read(gated, path, ["accepted"]).select(
+        "topic", "partition", "offset", "size", "accepted"))
 
 
 SEEK_INSTANT = dt.datetime(2026, 3, 20, tzinfo=UTC)

@@ -10,12 +10,12 @@ from logweave.functions import avro
 from logweave.operators.aggregates import keyed_total, running_total
 from logweave.operators.joins import asof_join, interval_join
 from logweave.operators.partitioning import place_by_hash
-from logweave.operators.tables import point_lookup
+from logweave.operators.tables import latest_by_key, point_lookup
 from logweave.plans.users import user_state_table
 from logweave.session import fresh_path
 from logweave.sources import log_writer
 from logweave.sources.logs import read_table
-from logweave.sources.snapshots import current, merge_latest
+from logweave.sources.snapshots import current, merge_latest, read_changes
 
 BAND_SECONDS = 30 * 60
 OUTPUT_PARTITIONS = 8
@@ -92,15 +92,19 @@ def table_left_join(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce(F.col("user_name"), F.lit("")).alias("user_name"))
 
 
+BUNDLE_SCHEMA = ("user_id string, appliance_partition int, appliance_offset bigint, electronic_partition int, "
+                 "electronic_offset bigint, ts timestamp, electronic_order_id string, "
+                 "appliance_order_id string, appliance_id string, user_name string")
 BUNDLE_COLUMNS = ["user_id", *PAIR_KEY, "ts", "electronic_order_id", "appliance_order_id",
                   "appliance_id", "user_name"]
 
 
-def bundles(spark: SparkSession, base: str) -> DataFrame:
-    """Combined orders: pairs within 30 minutes plus the user's name as of the pair."""
-    pairs = order_pairs(read_table(spark, base, "appliance_orders"),
-                        read_table(spark, base, "electronic_orders"))
-    named = with_user_name(pairs, user_state_table(spark, base), "user_id", "ts", PAIR_KEY)
+def bundles(spark: SparkSession, base: str, user_id: str | None = None) -> DataFrame:
+    """Combined orders, of all users or of one: pairs within 30 minutes plus the user's name as of the pair."""
+    sides = [read_table(spark, base, name) for name in ("appliance_orders", "electronic_orders")]
+    if user_id is not None:
+        sides = [point_lookup(side, "key", user_id) for side in sides]
+    named = with_user_name(order_pairs(*sides), user_state_table(spark, base, user_id), "user_id", "ts", PAIR_KEY)
     return named.withColumn("user_name", F.coalesce(F.col("user_name"), F.lit(""))) \
         .select(*BUNDLE_COLUMNS)
 
@@ -135,20 +139,23 @@ STORE_ORDER = ["ts", "appliance_offset", "electronic_offset", "appliance_partiti
                "electronic_partition"]
 
 
-def order_bundle_store_table(spark: SparkSession, base: str) -> str:
-    """Materialise the latest combined order per user as a durable table; return its path."""
-    table = fresh_path(spark, "order-bundle-store")
-    rows = bundles(spark, base).withColumn("_deleted", F.lit(False))
-    merge_latest(spark, table, rows, ["user_id"], STORE_ORDER, 0, deleted="_deleted")
-    return table
+def latest_bundles(rows: DataFrame) -> DataFrame:
+    """The latest combined order per user, whatever order they come in."""
+    return latest_by_key(rows, ["user_id"], STORE_ORDER).select(*BUNDLE_COLUMNS)
 
 
-def order_bundle_store(spark: SparkSession, base: str) -> DataFrame:
-    return current(spark, order_bundle_store_table(spark, base)).select(*BUNDLE_COLUMNS)
+def read_bundle_store(spark: SparkSession, store: str) -> DataFrame:
+    """The store of combined orders that a stream keeps at ``store``: one row per user."""
+    return read_changes(spark, store, ["user_id"], STORE_ORDER, schema=BUNDLE_SCHEMA,
+                        batch_first=False).select(*BUNDLE_COLUMNS)
 
 
-def order_bundle_lookup(spark: SparkSession, base: str, user_id: str = "999999001") -> DataFrame:
-    return point_lookup(order_bundle_store(spark, base), "user_id", user_id)
+def order_bundle_lookup(spark: SparkSession, base: str, user_id: str = "999999001",
+                        store: str | None = None) -> DataFrame:
+    """One user's latest combined order: from ``store`` if given, else from that user's own log records."""
+    if store:
+        return point_lookup(read_bundle_store(spark, store), "user_id", user_id)
+    return latest_bundles(bundles(spark, base, user_id))
 
 
 # Final price total and record count per product.

@@ -7,7 +7,7 @@ records written with version 1 or 2 of the ``users-value`` subject (version
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import avro
@@ -43,9 +43,18 @@ def decoded_changes(spark: SparkSession, base: str) -> DataFrame:
     return decode_users(read_table(spark, base, "user_changes"), user_versions(spark, base))
 
 
-def quarantine(decoded: DataFrame) -> DataFrame:
-    """Rows whose value could not be decoded, with their status."""
-    return decoded.where(~F.col("status").isin("ok", "deleted"))
+def usable() -> Column:
+    """Whether a decoded record is a profile or a deletion."""
+    return F.col("status").isin("ok", "deleted")
+
+
+def stored_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The decoded changelog, written once for jobs that read it several times.
+
+    The raw value stays only where it could not be decoded.
+    """
+    decoded = decoded_changes(spark, base).withColumn("value", F.when(~usable(), F.col("value")))
+    return write_and_read(decoded, fresh_path(spark, "user-changes-decoded"))
 
 
 # Classification of every user changelog record by its writer schema.
@@ -54,9 +63,8 @@ AVRO_DECODE_COLUMNS = ["partition", "offset", "key", "status", "schema_id", "ema
 
 
 def avro_decode(spark: SparkSession, base: str) -> DataFrame:
-    d = decoded_changes(spark, base)
-    quarantine(d).select("partition", "offset", "status", "value").write.mode("overwrite") \
-        .parquet(fresh_path(spark, "users-quarantine"))
+    d = stored_changes(spark, base)
+    set_aside(spark, d)
     return d.select(
         "partition", "offset", "key", "status",
         F.when(F.col("status").isin("ok", "unknown_schema", "bad_body"),
@@ -80,20 +88,18 @@ def read_as(decoded: DataFrame, reader_fields: list[tuple[str, str, object]]) ->
     return ok.select("partition", "offset", "key", *cols)
 
 
-def set_aside(spark: SparkSession, base: str, decoded: DataFrame, folder: str | None = None) -> str:
-    """Write the records whose value doesn't decode, raw value included; return the folder."""
-    folder = folder or fresh_path(spark, "user-changes-undecodable")
-    bad = decoded.where(~F.col("status").isin("ok", "deleted")).select("partition", "offset", "status")
-    read_table(spark, base, "user_changes").join(bad, ["partition", "offset"]).write.parquet(folder)
-    return folder
+def set_aside(spark: SparkSession, decoded: DataFrame, folder: str | None = None) -> None:
+    """Write the records whose value doesn't decode, raw value included."""
+    decoded.where(~usable()).select("partition", "offset", "ts", "key", "value", "status").write.parquet(
+        folder or fresh_path(spark, "user-changes-undecodable"))
 
 
 def user_read_v1(spark: SparkSession, base: str, undecodable: str | None = None) -> DataFrame:
     """The user log as version 1; undecodable records are written to a folder of their own."""
     vs = user_versions(spark, base)
     reader = next(v["fields"] for v in vs.values() if v["version"] == 1)
-    decoded = decoded_changes(spark, base)
-    set_aside(spark, base, decoded, undecodable)
+    decoded = stored_changes(spark, base)
+    set_aside(spark, decoded, undecodable)
     return read_as(decoded, reader)
 
 
@@ -101,16 +107,15 @@ def user_read_v2(spark: SparkSession, base: str, undecodable: str | None = None)
     """The user log as version 2; undecodable records are written to a folder of their own."""
     vs = user_versions(spark, base)
     reader = next(v["fields"] for v in vs.values() if v["version"] == 2)
-    decoded = decoded_changes(spark, base)
-    set_aside(spark, base, decoded, undecodable)
+    decoded = stored_changes(spark, base)
+    set_aside(spark, decoded, undecodable)
     out = read_as(decoded, reader)
     return out.select("partition", "offset", "key", "email", *V1_FIELDS)
 
 
 def current_users_from(decoded: DataFrame) -> DataFrame:
     """Latest profile per user key, deletions applied, undecodable values ignored."""
-    usable = decoded.where(F.col("status").isin("ok", "deleted"))
-    latest = latest_log_record(usable.select("key", "partition", "offset", "ts", "status",
+    latest = latest_log_record(decoded.where(usable()).select("key", "partition", "offset", "ts", "status",
                                              *V2_FIELDS), "key")
     return (latest.where(F.col("status") == "ok")
             .select("key", "partition", "offset",
@@ -120,16 +125,21 @@ def current_users_from(decoded: DataFrame) -> DataFrame:
 CURRENT_USERS_COLUMNS = ["key", "partition", "offset", "email"] + V1_FIELDS
 
 
-def current_users(spark: SparkSession, base: str) -> DataFrame:
-    table = fresh_path(spark, "current_users")
+def current_users(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Latest profile per user, kept as the table at ``table``."""
+    table = table or fresh_path(spark, "current_users")
     merge_latest(spark, table, current_users_from(decoded_changes(spark, base))
                  .withColumn("_deleted", F.lit(False)), ["key"], ["partition", "offset"],
                  0, deleted="_deleted")
     return current(spark, table)
 
 
-def user_lookup(spark: SparkSession, base: str, key: str = "999999002") -> DataFrame:
-    return point_lookup(current_users(spark, base), "key", key)
+def user_lookup(spark: SparkSession, base: str, key: str = "999999002", table: str | None = None) -> DataFrame:
+    """One user's profile: from the stored ``table`` if given, else from that user's own log records."""
+    if table:
+        return point_lookup(current(spark, table), "key", key)
+    own = point_lookup(read_table(spark, base, "user_changes"), "key", key)
+    return current_users_from(decode_users(own, user_versions(spark, base)))
 
 
 def user_avro_publish(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +148,7 @@ def user_avro_publish(spark: SparkSession, base: str) -> DataFrame:
     v2_id = next(sid for sid, v in vs.items() if v["version"] == 2)
     fields = vs[v2_id]["fields"]
     guard_write(fields, vs)
-    records = read_as(decoded_changes(spark, base), fields)
+    records = read_as(stored_changes(spark, base), fields)
     rejected = records.where(F.greatest(*[F.col(f).isNull() for f, _, _ in fields]))
     rejected.write.mode("overwrite").parquet(fresh_path(spark, "users-v2-rejected"))
     good = records.where(~F.greatest(*[F.col(f).isNull() for f, _, _ in fields]))
@@ -240,12 +250,18 @@ def conform_records(spark: SparkSession, base: str) -> DataFrame:
                               ["name", "address", "user_id", "country", "phone", "email"]])
 
 
-def user_state_table(spark: SparkSession, base: str) -> DataFrame:
+def profile_rows(decoded: DataFrame) -> DataFrame:
     """Usable user changelog rows (decodable or deletions) for as-of joins."""
-    d = decoded_changes(spark, base).where(F.col("status").isin("ok", "deleted"))
-    return d.select("key", "ts", "partition", "offset",
-                    (F.col("status") == "deleted").alias("deleted"), "name")
+    return decoded.where(usable()).select("key", "ts", "partition", "offset",
+                                        (F.col("status") == "deleted").alias("deleted"), "name")
+
 
+def user_state_table(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
+    """The profile rows of all users, or of the one with ``key``."""
+    changes = read_table(spark, base, "user_changes")
+    if key is not None:
+        changes = point_lookup(changes, "key", key)
+    return profile_rows(decode_users(changes, user_versions(spark, base)))
 
 
 def avro_encode(spark: SparkSession, base: str) -> DataFrame:

@@ -189,22 +189,19 @@ PROFILE_COLUMNS = ["key", "ts", "partition", "offset", "deleted", "name"]
 def _profile_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
     """The user changelog as a stream of profile rows (decodable values and deletions)."""
     vs = users.user_versions(spark, base)
-    u = users.decode_users(stream_table(spark, base, "user_changes", max_files_per_trigger), vs) \
-        .where(F.col("status").isin("ok", "deleted") & F.col("key").isNotNull())
-    return u.select("key", "ts", "partition", "offset",
-                    (F.col("status") == "deleted").alias("deleted"), "name",
-                    F.lit(0).alias("side"))
+    u = users.decode_users(stream_table(spark, base, "user_changes", max_files_per_trigger), vs)
+    return users.profile_rows(u.where(F.col("key").isNotNull())).withColumn("side", F.lit(0))
 
 
 def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_columns: list[str],
-                         order: list[str], finish):
+                         order: list[str], finish, after=None):
     """``foreachBatch`` sink naming each batch's events (side 1) from profiles (side 0).
 
     Each batch adds its own profile rows to the history in ``state`` and names
     its events as of their time from all rows that have arrived, however old the
     event is.  Of the history only the batch's users are looked at.  Folders
     follow batch ids, so a replayed batch sees the same history and writes the
-    same output.
+    same output.  ``after`` gets what a batch wrote, and the batch id.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         # the batch is read by several passes of the join; keep it for the batch only
@@ -217,17 +214,21 @@ def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_column
         named = orders.with_user_name(events, known, "key", "ts", order)
         finish(named).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         df.unpersist()
+        if after:
+            after(spark.read.parquet(f"{out}/batch={batch_id}"), batch_id)
     return sink
 
 
-def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None,
-                        runs: int = RUNS) -> DataFrame:
+def combine_orders(spark: SparkSession, base: str, work: str | None, max_files_per_trigger: int | None,
+                   runs: int) -> tuple[str, str]:
     """Continuous combined orders over the three logs read as streams.
 
     The two order logs are joined as a stream-stream interval join with a
     24-hour allowance for late records; the pairs are unioned with the user
     changelog stream and named as of the pair's time from the profiles that have arrived.
+    Each batch also brings the latest combined orders of its users into the table
+    ``bundle-store``, which :func:`logweave.plans.orders.order_bundle_lookup` reads by user.
+    Returns the folders of all combined orders and of that table.
     """
     a = stream_table(spark, base, "appliance_orders", max_files_per_trigger) \
         .withWatermark("ts", LATE_ALLOWANCE)
@@ -239,6 +240,7 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
         pairs, allowMissingColumns=True)
     state = _path(spark, work, "bundle-profile-state")
     out, ck = _path(spark, work, "bundle-stream"), _path(spark, work, "bundle-stream-ck")
+    store = _path(spark, work, "bundle-store")
     pair_cols = ["key", "ts", *orders.PAIR_KEY, "electronic_order_id", "appliance_order_id",
                  "appliance_id"]
 
@@ -247,13 +249,26 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
                 .withColumn("user_name", F.coalesce(F.col("user_name"), F.lit("")))
                 .select(*orders.BUNDLE_COLUMNS))
 
-    sink = _named_as_of_arrival(spark, state, out, pair_cols, orders.PAIR_KEY, finish)
+    def keep_latest(rows: DataFrame, batch_id: int) -> None:
+        write_changes(orders.latest_bundles(rows), store, batch_id)
+
+    sink = _named_as_of_arrival(spark, state, out, pair_cols, orders.PAIR_KEY, finish, keep_latest)
     _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
-    schema = ("user_id string, appliance_partition int, appliance_offset bigint, "
-              "electronic_partition int, electronic_offset bigint, ts timestamp, "
-              "electronic_order_id string, appliance_order_id string, appliance_id string, "
-              "user_name string")
-    return read_batches(spark, out, schema).select(*orders.BUNDLE_COLUMNS)
+    return out, store
+
+
+def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """Every combined order, from the logs read as streams."""
+    out, _ = combine_orders(spark, base, work, max_files_per_trigger, runs)
+    return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
+
+
+def order_bundle_store(spark: SparkSession, base: str, work: str | None = None,
+                       max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """The latest combined order per user, a table that the stream keeps."""
+    _, store = combine_orders(spark, base, work, max_files_per_trigger, runs)
+    return orders.read_bundle_store(spark, store)
 
 
 ENRICH_COLUMNS = ["partition", "offset", "user_id", "order_id", "price", "user_name"]

@@ -80,3 +80,15 @@ def test_scans_are_pruned_and_filtered(spark, sf):
     assert "EqualTo(topic" not in plan
     plan = plan_of(widgets.json_decode(spark, sf))
     assert "EqualTo(topic,widgets)" in plan
+
+
+def exchanges(df) -> list[str]:
+    df.count()  # the final plan is known once it has run
+    return [line for line in plan_of(df).split("\n") if "Exchange" in line]
+
+
+def test_placement_and_sizes_shuffle_no_records(spark, sf):
+    e = read_table(spark, sf, "electronic_orders")
+    assert exchanges(place_by_hash(e.drop("partition"), "electronic_id", 8)) == []
+    for df in [logs.log_profile(spark, sf), logs.size_gate(spark, sf)]:
+        assert all("value" not in line for line in exchanges(df))

@@ -221,13 +221,10 @@ def test_running_totals_end_at_totals(spark, sf):
 def test_bundle_store_and_lookup(spark, sf):
     join = orders.order_bundle_join(spark, sf).toPandas()
     assert len(join) == orders.interval_join_orders(spark, sf).count()
-    store = orders.order_bundle_store(spark, sf).toPandas()
     best = join.sort_values(orders.STORE_ORDER).groupby("user_id").tail(1)
-    assert sorted(store["user_id"]) == sorted(best["user_id"])
-    m = best.merge(store, on="user_id", suffixes=("", "_s"))
-    assert (m["electronic_offset"] == m["electronic_offset_s"]).all()
-    look = orders.order_bundle_lookup(spark, sf).toPandas()
-    assert len(look) <= 1
+    same(jobs.order_bundle_store(spark, sf), best)
+    for user in ["999999001", best["user_id"].iloc[0], "nobody"]:
+        same(orders.order_bundle_lookup(spark, sf, user), best[best["user_id"] == user])
     streamed = jobs.order_bundle_stream(spark, sf)
     same(streamed, join)
 

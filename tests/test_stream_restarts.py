@@ -113,3 +113,20 @@ def test_orders_that_land_after_profile_changes_keep_their_names(spark, sf, scra
     named = jobs.table_join_stream(spark, base, work=work, max_files_per_trigger=2, runs=1)
     same(named.where("user_name <> ''").select("partition", "offset", "user_name"),
          orders.table_join(spark, sf).where("user_name <> ''"))
+
+
+def test_one_user_is_looked_up_in_the_store_of_a_restarted_stream(spark, sf, scratch):
+    base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    read_table(spark, sf, "schema_versions").write.parquet(os.path.join(base, "schema_versions.parquet"))
+    land(spark, sf, base, "user_changes", list(range(PIECES)), PIECES)
+    for name in ("appliance_orders", "electronic_orders"):
+        land(spark, sf, base, name, [0, 1], 2)
+    early = jobs.order_bundle_store(spark, base, work=work, runs=1).count()
+    for name in ("appliance_orders", "electronic_orders"):
+        land(spark, sf, base, name, [2, 3], 2)
+    store = jobs.order_bundle_store(spark, base, work=work, runs=1)
+    assert store.count() == store.select("user_id").distinct().count() >= early > 0
+    # the lookup has only the store to read
+    found = orders.order_bundle_lookup(spark, "no-such-folder", "999999001", os.path.join(work, "bundle-store"))
+    same(found, store.where("user_id = '999999001'"))
+    assert found.count() == 1
