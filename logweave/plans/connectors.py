@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.operators.tables import latest_by_key
 from logweave.session import fresh_path
 from logweave.sources import log_writer
 from logweave.sources.logs import read_table
-from logweave.sources.snapshots import current, merge_latest, versions
+from logweave.sources.snapshots import next_batch, read_changes, write_changes
 from logweave.sources.storage import exists
 
 # Connector JSON schema types of Spark column types.
@@ -143,44 +144,24 @@ def json_envelope_unwrap(spark: SparkSession, base: str) -> DataFrame:
 def upsert(spark: SparkSession, table: str, records: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Insert or update ``records`` into ``table`` on ``key``; the last record per key wins.
 
-    The table is created if missing.  Applying the same records again
+    The table is created if missing.  Only the keys in ``records`` are written;
+    readers take the last write of each key.  Applying the same records again
     changes nothing.
     """
-    version = (max(versions(spark, table)) + 1) if versions(spark, table) else 0
-    merge_latest(spark, table, records, [key], order, version)
-    return current(spark, table)
-
-
-def widen(current_df: DataFrame | None, batch: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame]:
-    """Align a table and a batch: new batch fields are added to the table as nullable
-    columns; table columns absent from the batch are null in it.  Columns are never
-    dropped or narrowed."""
-    if current_df is None:
-        return None, batch
-    have = {f.name: f.dataType for f in current_df.schema.fields}
-    for f in batch.schema.fields:
-        if f.name in have and have[f.name] != f.dataType:
-            raise ValueError(f"column {f.name} would change type {have[f.name]} -> {f.dataType}")
-    table = current_df
-    for f in batch.schema.fields:
-        if f.name not in have:
-            table = table.withColumn(f.name, F.lit(None).cast(f.dataType))
-    for name, dt_ in have.items():
-        if name not in batch.columns:
-            batch = batch.withColumn(name, F.lit(None).cast(dt_))
-    return table, batch.select(*table.columns)
+    write_changes(latest_by_key(records, [key], order), table, next_batch(spark, table))
+    return read_changes(spark, table, [key], gains_columns=True)
 
 
 def evolving_load(spark: SparkSession, table: str, batch: DataFrame, key: str,
                   order: list[str]) -> DataFrame:
-    """Load a batch into a table created from its fields and widened as fields appear."""
-    vs = versions(spark, table)
-    cur = current(spark, table) if vs else None
-    widened, aligned = widen(cur, batch, key)
-    version = (max(vs) + 1) if vs else 0
-    if widened is not None:
-        # the widened table becomes the base the batch is merged into
-        widened.write.mode("overwrite").parquet(f"{table}/v={version}")
-        version += 1
-    merge_latest(spark, table, aligned, [key], order, version)
-    return current(spark, table)
+    """Load a batch into a table created from its fields and widened as fields appear.
+
+    Rows written before a column existed are null in it, as are rows of a
+    batch that lacks it; nothing is rewritten.  Columns keep their types.
+    """
+    if next_batch(spark, table):
+        have = read_changes(spark, table, [key], gains_columns=True).schema
+        for f in batch.schema:
+            if f.name in have.names and have[f.name].dataType != f.dataType:
+                raise ValueError(f"column {f.name} would change type {have[f.name].dataType} -> {f.dataType}")
+    return upsert(spark, table, batch, key, order)

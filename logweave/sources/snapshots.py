@@ -72,17 +72,24 @@ def write_changes(changes: DataFrame, table: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}"))
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number for a caller that has none of its own; a batch that broke off is written again."""
+    changes = f"{table}/changes"
+    return sum(exists(spark, f"{changes}/{name}/_SUCCESS") for name in list_dirs(spark, changes))
+
+
 def read_changes(spark: SparkSession, table: str, key: list[str], order: list[str] = (),
-                 deleted: str | None = None, schema=None, batch_first: bool = True) -> DataFrame:
+                 deleted: str | None = None, schema=None, batch_first: bool = True,
+                 gains_columns: bool = False) -> DataFrame:
     """The table as of its last change: per key the change of the latest batch wins.
 
     Without ``batch_first`` the change with the greatest ``order`` wins, whichever batch brought it.
+    With ``gains_columns`` the columns of all batches are read, not those of any one.
     """
     path = f"{table}/changes"
-    from logweave.sources.storage import exists as _exists
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    df = spark.read.option("mergeSchema", gains_columns).parquet(path).drop("batch")
     latest = latest_by_key(df, key, ["_batch", *order] if batch_first else [*order, "_batch"]).drop("_batch")
     if deleted:
         latest = latest.where(~F.col(deleted)).drop(deleted)
