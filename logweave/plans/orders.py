@@ -3,7 +3,7 @@ orders with user and product state as of their time, and product totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import avro
@@ -195,6 +195,10 @@ def product_price_running(spark: SparkSession, base: str) -> DataFrame:
                            "running_total")
 
 
+def order_label(order_id: Column, product: Column) -> Column:
+    return F.concat(F.lit("Order="), order_id, F.lit(", Product="), product)
+
+
 def product_order_labels(spark: SparkSession, base: str) -> DataFrame:
     """Orders labelled with their product's display name at order time."""
     e = read_table(spark, base, "electronic_orders").select(
@@ -206,8 +210,7 @@ def product_order_labels(spark: SparkSession, base: str) -> DataFrame:
                   prefix="p_")
     labelled = j.where(F.col("p_found") & F.col("p_value").isNotNull()).select(
         "partition", "offset", F.col("_k").alias("electronic_id"), F.col("_t").alias("ts"),
-        F.concat(F.lit("Order="), F.col("order_id"), F.lit(", Product="), F.col("p_value"))
-        .alias("label"))
+        order_label(F.col("order_id"), F.col("p_value")).alias("label"))
     out = place_by_hash(labelled.select(F.col("electronic_id").alias("key"),
                                         F.col("partition").alias("source_partition"),
                                         F.col("offset").alias("source_offset"), "ts",

@@ -80,16 +80,20 @@ def next_batch(spark: SparkSession, table: str) -> int:
 
 def read_changes(spark: SparkSession, table: str, key: list[str], order: list[str] = (),
                  deleted: str | None = None, schema=None, batch_first: bool = True,
-                 gains_columns: bool = False) -> DataFrame:
+                 gains_columns: bool = False, until: int | None = None) -> DataFrame:
     """The table as of its last change: per key the change of the latest batch wins.
 
     Without ``batch_first`` the change with the greatest ``order`` wins, whichever batch brought it.
-    With ``gains_columns`` the columns of all batches are read, not those of any one.
+    With ``gains_columns`` the columns of all batches are read, not those of any one;
+    with ``until`` only the batches before that one.
     """
     path = f"{table}/changes"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("mergeSchema", gains_columns).parquet(path).drop("batch")
+    df = spark.read.option("mergeSchema", gains_columns).parquet(path)
+    if until is not None:
+        df = df.where(F.col("batch") < until)
+    df = df.drop("batch")
     latest = latest_by_key(df, key, ["_batch", *order] if batch_first else [*order, "_batch"]).drop("_batch")
     if deleted:
         latest = latest.where(~F.col(deleted)).drop(deleted)

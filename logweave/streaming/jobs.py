@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.aggregates import running_total
+from logweave.operators.tables import latest_by_key
 from logweave.plans import index_export, orders, sql_orders, users, widgets
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents, read_index
@@ -302,3 +304,60 @@ def table_join_stream(spark: SparkSession, base: str, work: str | None = None,
     schema = ("partition int, offset bigint, user_id string, order_id string, price double, "
               "user_name string")
     return read_batches(spark, out, schema).select(*ENRICH_COLUMNS)
+
+
+def product_order_labels_stream(spark: SparkSession, base: str, work: str | None = None,
+                                max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """Orders labelled with their product's name, from the order log and the catalogue read as streams.
+
+    An order is labelled with the name as of its time, from the catalogue changes
+    that have arrived; orders of products unlisted until then get no label.
+    """
+    catalogue = stream_table(spark, base, "product_changes", max_files_per_trigger)
+    names = catalogue.where(F.col("key").isNotNull()).select(
+        "key", "ts", "partition", "offset", F.col("value").isNull().alias("deleted"),
+        F.col("value").alias("name"), F.lit(0).alias("side"))
+    placed = stream_table(spark, base, "electronic_orders", max_files_per_trigger).select(
+        F.col("electronic_id").alias("key"), "ts", "partition", "offset", "order_id", F.lit(1).alias("side"))
+    state, out = _path(spark, work, "product-names"), _path(spark, work, "order-labels-stream")
+    ck = _path(spark, work, "order-labels-stream-ck")
+
+    def finish(named: DataFrame) -> DataFrame:
+        return named.where("has_user").select(
+            "partition", "offset", F.col("key").alias("electronic_id"),
+            orders.order_label(F.col("order_id"), F.col("user_name")).alias("label"))
+
+    sink = _named_as_of_arrival(spark, state, out, ["key", "ts", "partition", "offset", "order_id"],
+                                ["partition", "offset"], finish)
+    both = names.unionByName(placed, allowMissingColumns=True)
+    _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
+    schema = "partition int, offset bigint, electronic_id string, label string"
+    return read_batches(spark, out, schema).select("partition", "offset", "electronic_id", "label")
+
+
+def product_price_running_stream(spark: SparkSession, base: str, work: str | None = None,
+                                 max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """Every successive price total per product, in the order in which the orders arrive.
+
+    A batch continues from the totals that the batches before it left for its
+    products, and leaves its own; a replayed batch starts from the same totals.
+    """
+    src = stream_table(spark, base, "electronic_orders", max_files_per_trigger).select(
+        "partition", "offset", "ts", "electronic_id", "price")
+    table, out = _path(spark, work, "running-totals"), _path(spark, work, "running-updates")
+    ck = _path(spark, work, "running-updates-ck")
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        before = read_changes(spark, table, ["electronic_id"], schema="electronic_id string, total double",
+                              until=batch_id).select("electronic_id", "total")
+        run = running_total(df, "electronic_id", ["ts", "partition", "offset"], F.col("price"))
+        updates = run.join(before, "electronic_id", "left").withColumn(
+            "running_total", F.coalesce("total", F.lit(0.0)) + F.col("running_total")).drop("total")
+        updates.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        last = latest_by_key(spark.read.parquet(f"{out}/batch={batch_id}"), ["electronic_id"],
+                             ["ts", "partition", "offset"])
+        write_changes(last.select("electronic_id", F.col("running_total").alias("total")), table, batch_id)
+
+    _runs(runs=runs, fn=lambda: run_available(src, ck, sink))
+    schema = "partition int, offset bigint, electronic_id string, price double, running_total double"
+    return read_batches(spark, out, schema).select("partition", "offset", "electronic_id", "price", "running_total")

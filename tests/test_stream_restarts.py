@@ -130,3 +130,24 @@ def test_one_user_is_looked_up_in_the_store_of_a_restarted_stream(spark, sf, scr
     found = orders.order_bundle_lookup(spark, "no-such-folder", "999999001", os.path.join(work, "bundle-store"))
     same(found, store.where("user_id = '999999001'"))
     assert found.count() == 1
+
+
+def test_labels_and_running_totals_go_on_after_a_restart(spark, sf, scratch):
+    """The catalogue lands first and the orders in two parts, one file a batch."""
+    base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    land(spark, sf, base, "product_changes", list(range(PIECES)), PIECES)
+    whole = read_table(spark, sf, "electronic_orders")
+    cuts = whole.approxQuantile("time", [0.3, 0.6], 0.05)
+    # pieces that follow each other in record time, so that arrival order is the order of the batch job
+    since = [F.unix_millis("ts") < cuts[0], F.unix_millis("ts").between(cuts[0], cuts[1] - 1),
+             F.unix_millis("ts") >= cuts[1]]
+    results = []
+    for piece, part in enumerate(since):
+        whole.where(part).coalesce(1).write.parquet(os.path.join(base, "electronic_orders", f"piece={piece}"))
+        results = [job(spark, base, work=os.path.join(work, job.__name__), runs=1)
+                   for job in (jobs.product_order_labels_stream, jobs.product_price_running_stream)]
+    same(results[0], orders.product_order_labels(spark, sf))
+    want = orders.product_price_running(spark, sf).withColumnRenamed("running_total", "want")
+    both = results[1].join(want, ["partition", "offset", "electronic_id", "price"])
+    assert results[1].count() == both.count() == whole.count()
+    assert both.where("abs(running_total - want) > 1e-6").count() == 0
