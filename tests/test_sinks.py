@@ -105,3 +105,11 @@ def test_consumer_group_resumes_and_new_group_replays(spark, scratch):
     assert consume(spark, log, group, "3").count() == 0  # nothing new
     other = consume(spark, log, os.path.join(scratch, "g2"), "1")
     assert other.count() == 10  # a new group starts from the earliest record
+
+
+def test_pulling_a_total_from_the_stored_table(spark, sf):
+    from logweave.plans.sql_orders import product_totals_table, sql_product_total_pull
+    table = product_totals_table(spark, sf)
+    stored = sql_product_total_pull(spark, sf, table=table).collect()
+    assert stored == sql_product_total_pull(spark, sf).collect() and len(stored) == 1
+    assert sql_product_total_pull(spark, sf, "nothing", table).count() == 0
