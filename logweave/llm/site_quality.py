@@ -26,6 +26,17 @@ _STEM = 5
 _STEPS = (0.02, 0.1, 0.3, 0.6)
 
 
+def repetition(words: list[bytes], block: int = 400) -> float:
+    """The share of words that repeat an earlier one of their block, on average over all blocks.
+
+    Longer texts repeat more words by nature, so all blocks have one length; the
+    last one reaches back into the one before.  A shorter text is one block.
+    """
+    starts = [*range(0, len(words) - block, block), max(0, len(words) - block)]
+    different = sum(len(set(words[at:at + block])) for at in starts)
+    return 1 - different / (len(starts) * max(1, min(block, len(words))))
+
+
 def features_of(text: str | None) -> set[str]:
     """The different words and beginnings of words, and how much is signs, capitals and repetition."""
     raw = (text or "").encode()
@@ -35,8 +46,7 @@ def features_of(text: str | None) -> set[str]:
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     shares = {"signs": (len(raw) - len(raw.translate(None, _SIGNS))) / size,
               "capitals": capitals / max(1, len(raw)),
-              "repetition": 1 - len(known) / max(1, len(words)) if len(words) < 400 else
-              1 - len(set(words[:400])) / 400}
+              "repetition": repetition(words)}
     text_words = b"\n".join(known).decode(errors="replace").split("\n") if known else []
     return {*text_words, *(w[:_STEM] + "-" for w in text_words if len(w) > _STEM)} | {
         f"\x00{name} {sum(share > s for s in _STEPS)}" for name, share in shares.items()}

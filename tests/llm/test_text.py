@@ -10,7 +10,7 @@ from corpus_pipeline import STAGES, run
 from logweave.llm.chat_windows import escape, format_conversations, read_back, unescape
 from logweave.llm.piece_segmentation import PieceModel, decode_pieces, encode_pieces
 from logweave.llm.quality_ledger import POLICIES, ablations, add_ledger, passes, rule_mask
-from logweave.llm.site_quality import learn_weights, score_documents, site_shares
+from logweave.llm.site_quality import features_of, learn_weights, repetition, score_documents, site_shares
 
 
 def _all_scores(model, text):
@@ -98,6 +98,14 @@ def test_conversations_read_back_exactly(spark):
     assert raw.where(F.col("e").rlike(r"<\||</?s>|\[/?INST\]|<</?SYS>>")).count() == 0
 
 
+def test_repetition_counts_wherever_it_stands():
+    different, same = [f"w{i}x" for i in range(400)], ["again"] * 400
+    for words in (different + same, same + different):
+        assert "\x00repetition 3" in features_of(" ".join(words))
+    assert repetition([b"a", b"b", b"a", b"a"]) == 0.5 and repetition([b"a"] * 3 + [b"b"] * 2, 4) == 0.5
+    assert repetition([]) == 1 and repetition([b"%d" % i for i in range(1000)]) == 0
+
+
 def test_sites_shrink_towards_their_hosts_and_bad_documents_are_found(spark, documents, odd_documents, no_documents):
     rng = random.Random(7)
     common = [f"word{i}" for i in range(80)]
