@@ -115,6 +115,19 @@ class FormatAutomaton:
         return {c: cost(n) for c, n in self.taken[state].items()} | {
             "end": cost(self.ended[state]), "other": cost(0)}
 
+    def step(self, state: int, symbol: str) -> tuple[int, float]:
+        """The next state and the log probability of a symbol; -1 is the state where no continuation is known."""
+        if state < 0:
+            return -1, -math.log(CHOICES)
+        costs = self._costs[state]
+        if symbol in costs:
+            return self.next[state][symbol], costs[symbol]
+        return -1, costs["other"] - math.log(CHOICES)
+
+    def end(self, state: int) -> float:
+        """The log probability that a string ends in a state."""
+        return self._costs[state]["end"] if state >= 0 else 0.0
+
     def log_likelihood(self, text: str) -> float:
         """Natural logarithm of the probability of a string.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -19,8 +21,9 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: whole words that could be a credential
+#: whole words that could be a credential or hold one between signs
 CANDIDATE = re.compile(r"(?<![\w+/.=-])[A-Za-z0-9+/_.=-]{12,}(?![\w+/=-])")
+_LEAST = 12
 ORDINARY = "ordinary"
 _SPANS = "array<struct<kind: string, start: long, end: long, log_odds: double>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
@@ -75,31 +78,82 @@ def learn_formats(labelled: DataFrame, max_examples: int = 5000) -> dict[str, Fo
             for kind, values in by_kind.items()}
 
 
+def _gaps(start: int, end: int, matches: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int]]:
+    """What the matches, sorted by start, leave of a range."""
+    for first, last, _, _ in matches:
+        if first < end and start < last:
+            if start < first:
+                yield start, first
+            start = last
+    if start < end:
+        yield start, end
+
+
 class SecretScanner:
-    """Finds pattern matches, and candidates whose format is that of a credential."""
+    """Finds pattern matches, and words or parts of words whose format is that of a credential."""
 
     def __init__(self, formats: dict[str, FormatAutomaton], min_log_odds: float):
         self.formats = {k: a for k, a in sorted(formats.items()) if k != ORDINARY}
         self.ordinary = formats.get(ORDINARY)
         self.min_log_odds = min_log_odds
 
-    def scorer(self):
-        """A function from a candidate to its likeliest kind and the log odds against ordinary words."""
+    def scorer(self) -> Callable[[str], list[tuple[int, int, str, float]]]:
+        """A function from a word to its credentials: start, end, likeliest kind and log odds against ordinary words.
+
+        That is the whole word if it is likely enough, else its likeliest parts that don't overlap.
+        """
         @lru_cache(200_000)
-        def score(candidate: str) -> tuple[float, str]:
-            ordinary = self.ordinary.log_likelihood(candidate)
-            return max((a.log_likelihood(candidate) - ordinary, kind) for kind, a in self.formats.items())
+        def score(word: str) -> list[tuple[int, int, str, float]]:
+            ordinary = self.ordinary.log_likelihood(word)
+            odds, kind = max((a.log_likelihood(word) - ordinary, kind) for kind, a in self.formats.items())
+            if odds >= self.min_log_odds:
+                return [(0, len(word), kind, odds)]
+            if word.isalnum():
+                return []
+            taken, chosen = bytearray(len(word)), []
+            for odds, start, end, kind in sorted(self._parts(word), key=lambda p: (-p[0], p[1:])):
+                if taken.find(1, start, end) < 0:
+                    taken[start:end] = b"\1" * (end - start)
+                    chosen.append((start, end, kind, odds))
+            return chosen
 
         return score
 
-    def scan(self, text: str, score) -> list[dict]:
+    def _parts(self, word: str) -> Iterator[tuple[float, int, int, str]]:
+        """The likeliest credential that ends before each sign or with the word, and starts after a sign or with it.
+
+        All starts are followed at once.  Those that reach the same states have
+        the same future, so only the likeliest goes on and long words take linear time.
+        """
+        live: dict[tuple[str, int, int, int], tuple[float, int]] = {}
+        for at, symbol in enumerate(word):
+            if not at or not word[at - 1].isalnum():
+                live |= {(kind, 0, 0, 0): (0.0, -at) for kind in self.formats}
+            moved: dict[tuple[str, int, int, int], tuple[float, int]] = {}
+            for (kind, state, plain, length), (odds, start) in live.items():
+                state, gain = self.formats[kind].step(state, symbol)
+                if gain == -math.inf:
+                    continue
+                plain, loss = self.ordinary.step(plain, symbol)
+                key, value = (kind, state, plain, min(length + 1, _LEAST)), (odds + gain - loss, start)
+                moved[key] = max(moved.get(key, value), value)
+            live = moved
+            if at + 1 == len(word) or not word[at + 1].isalnum():
+                ended = [(odds + self.formats[kind].end(state) - self.ordinary.end(plain), -start, at + 1, kind)
+                         for (kind, state, plain, length), (odds, start) in live.items() if length == _LEAST]
+                best = max(ended, default=None)
+                if best and best[0] >= self.min_log_odds:
+                    yield best
+
+    def scan(self, text: str, score: Callable[[str], list[tuple[int, int, str, float]]]) -> list[dict]:
         matches = pattern_matches(text)
         found = [(start, end, kind, None) for start, end, kind, _ in matches]
         if self.ordinary and self.formats:
             for m in CANDIDATE.finditer(text):
-                odds, kind = score(m[0])
-                if odds >= self.min_log_odds and not any(a < m.end() and m.start() < b for a, b, _, _ in matches):
-                    found.append((m.start(), m.end(), f"{kind}-like", odds))
+                for first, last in _gaps(m.start(), m.end(), matches):
+                    if last - first >= _LEAST:
+                        found += [(first + start, first + end, f"{kind}-like", odds)
+                                  for start, end, kind, odds in score(text[first:last])]
             found.sort(key=lambda x: x[0])
         return [dict(zip(("start", "end", "kind", "log_odds"), x, strict=True)) for x in found]
 
@@ -111,7 +165,9 @@ def find_secrets(documents: DataFrame, formats: dict[str, FormatAutomaton],
     Spans count code points, ends exclusive.  Kinds ``assign``, ``access`` and
     ``hex`` are matches of the fixed patterns.  Any other candidate word is
     scored by every automaton; one that is ``exp(min_log_odds)`` times likelier
-    as a credential than as an ordinary word is added as ``<kind>-like``.
+    as a credential than as an ordinary word is added as ``<kind>-like``.  If
+    the whole word is not, its parts between signs (``name=value``, paths, a
+    full stop at the end) are scored alike.
     Without ordinary examples only the patterns count.  A null text is empty.
     Other columns stay as they are; an existing column ``secrets`` is replaced.
     """

@@ -9,7 +9,8 @@ from logweave.llm.format_automata import FormatAutomaton
 from logweave.llm.licence_scan import LicenceScanner, SuffixAutomaton, scan_licences
 from logweave.llm.licence_templates import PHRASES, TEMPLATES
 from logweave.llm.pseudonyms import KeyedPermutation, Pseudonymiser, luhn_digit, pseudonymise
-from logweave.llm.secret_scan import find_secrets, labelled_strings, learn_formats, pattern_matches, redacted
+from logweave.llm.secret_scan import (SecretScanner, find_secrets, labelled_strings, learn_formats, pattern_matches,
+                                      redacted)
 
 
 def test_seeds_find_passages_with_substituted_words():
@@ -94,6 +95,19 @@ def test_formats_are_learnt_and_held_out_strings_recognised(spark, documents, od
     assert find_secrets(no_documents, {}).count() == 0
 
 
+def test_credentials_are_found_inside_words():
+    # made-up credentials of one format: "tk" and two groups of digits
+    tokens = [f"tk{n * 7919 % 90000 + 10000}x{n * 104729 % 90000 + 10000}" for n in range(300)]
+    ordinary = [f"{a}/{b}.{c}" for a in ("under", "inter", "counter") for b in ("standing", "national", "working")
+                for c in ("html", "example", "page=one")]
+    scanner = SecretScanner({"token": FormatAutomaton(tokens), "ordinary": FormatAutomaton(ordinary, 1.0)}, 5.0)
+    one, two = tokens[0], tokens[1]
+    for text, expected in ((f"It is {one}.", [one]), (f"MY_NAME={one}", [one]), (f"https://a.example/b?sig={one}&c", [one]),
+                           (f"files/{one}/of/{two}...", [one, two]), (f"_{one}_", [one]), (one, [one]),
+                           ("under/standing.html", []), ("=" * 50_000 + one, [one])):
+        assert [text[s["start"]:s["end"]] for s in scanner.scan(text, scanner.scorer())] == expected
+
+
 def test_automaton_probabilities_sum_to_one():
     automaton = FormatAutomaton(["ab", "aab", "b", "aaab"] * 5)
     mass = [1.0]
