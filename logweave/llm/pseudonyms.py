@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUNDS = 8
-_DIGITS, _AREA = "0123456789", "23456789"
+_DIGITS, _AREA, _NONZERO = "0123456789", "23456789", "123456789"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _RESULT = "struct<text: string, replaced: array<struct<kind: string, start: long, end: long>>>"
@@ -100,6 +100,38 @@ def _card(value: str, permute: Permute) -> str | None:
     return "".join(next(new) if c.isdigit() else c for c in value)
 
 
+def iban_digits(country: str, account: str) -> str:
+    """The check digits of an account number (BBAN) in a country."""
+    number = int("".join(str(int(c, 36)) for c in f"{account}{country}00"))
+    return f"{98 - number % 97:02}"
+
+
+def _is_iban(value: str) -> bool:
+    plain = value.replace(" ", "")
+    return len(plain) >= 15 and iban_digits(plain[:2], plain[4:]) == plain[2:4]
+
+
+def _iban(value: str, permute: Permute) -> str | None:
+    plain = value.replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    account = _letters(account, [_DIGITS if c in _DIGITS else _UPPER for c in account], f"iban {country}", permute)
+    new = iter(country + iban_digits(country, account) + account)
+    return "".join(c if c == " " else next(new) for c in value)
+
+
+def _national_phone(value: str, permute: Permute) -> str | None:
+    digits = re.sub(r"\D", "", value)
+    if digits[0] == "0":
+        if not 9 <= len(digits) <= 12:
+            return None
+        alphabets = ["", _NONZERO, *[_DIGITS] * (len(digits) - 2)]
+    else:
+        area = [_AREA, _DIGITS, _DIGITS]
+        alphabets = [""] * (len(digits) - 10) + area + area + [_DIGITS] * 4
+    new = iter(_letters(digits, alphabets, "national phone", permute))
+    return "".join(next(new) if c.isdigit() else c for c in value)
+
+
 def _phone(value: str, permute: Permute) -> str | None:
     places = [i for i, c in enumerate(value) if c.isdigit()]
     if not 8 <= len(places) <= 15:
@@ -159,15 +191,39 @@ def _date(value: str, permute: Permute) -> str | None:
 #: what is looked for, in order of precedence, and how it is validated and replaced
 FORMATS: dict[str, tuple[re.Pattern, Callable[[str, Permute], str | None]]] = {
     "email": (re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _email),
+    "iban": (re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"), _iban),
     "phone": (re.compile(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
                          r"|\+[2-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}(?!\d)"), _phone),
     "date": (re.compile(r"(?<![\d.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\d-])"), _date),
     "address": (re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"), _address),
-    "card": (re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"), _card),
+    "card": (re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}"
+                        r"|\d{4}([ -])\d{6}\2\d{4,5})(?!\d)"), _card),
+    # ten digits in groups as in North America, or an area code that starts with one zero; numbers in a
+    # row with only spaces between them are a table's if there are more of them
+    "national phone": (re.compile(
+        r"(?<![\w+.,/-])(?:(?:1[ .-])?(?:\([2-9]\d\d\)[ .-]?[2-9]\d\d[ .-]?|[2-9]\d\d[./-][2-9]\d\d[.-])\d{4}"
+        r"|(?<!\d )(?:1 )?[2-9]\d\d [2-9]\d\d[ -]\d{4}(?! \d)"
+        r"|(?:\(0[1-9]\d{0,4}\) ?|(?<!\d )0[1-9]\d{0,4}[ /.-])(?=(?:[ .-]?\d){5})\d{2,8}(?:[ .-]\d{2,8}){0,4})"
+        r"(?![\w/]|[.,-]\d)"), _national_phone),
 }
 _SIGNS = {"email": "@", "phone": "+", "address": "."}
 
 
+def _candidates(kind: str, pattern: re.Pattern, text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of what a pattern finds; a word in capitals after an IBAN looks like its next group."""
+    if kind != "iban":
+        yield from ((m.start(), m[0]) for m in pattern.finditer(text))
+        return
+    at = 0
+    while m := pattern.search(text, at):
+        value = m[0]
+        while value and not _is_iban(value):
+            value = value.rpartition(" ")[0]
+        if value:
+            yield m.start(), value
+        at = m.start() + max(1, len(value))
+
+
 class Pseudonymiser:
     """Finds personal values and replaces them under one key."""
 
@@ -183,12 +239,13 @@ class Pseudonymiser:
         for kind, (pattern, replace) in FORMATS.items():
             if _SIGNS.get(kind, "") not in text:
                 continue
-            for m in pattern.finditer(text):
-                if any(a < m.end() and m.start() < b for a, b, _, _ in taken):
+            for start, value in _candidates(kind, pattern, text):
+                end = start + len(value)
+                if any(a < end and start < b for a, b, _, _ in taken):
                     continue
-                new = replace(m[0], self.permute)
+                new = replace(value, self.permute)
                 if new is not None:
-                    taken.append((m.start(), m.end(), kind, new))
+                    taken.append((start, end, kind, new))
         return iter(sorted(taken))
 
     def apply(self, text: str) -> dict:
@@ -203,9 +260,10 @@ class Pseudonymiser:
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """Add ``pseudonymised``: each whole text with pseudonyms, and what was ``replaced`` where.
 
-    Replaces e-mail addresses, international phone numbers, dates of 1900 to
-    2099, IPv4 addresses, and numbers of 13 to 19 digits with a valid check
-    digit.  Values that don't validate stay.  ``replaced`` has kinds and ranges
+    Replaces e-mail addresses, IBANs, international phone numbers, national ones
+    written in groups (North American, or with an area code from 0), dates of
+    1900 to 2099, IPv4 addresses, and numbers of 13 to 19 digits with a valid
+    check digit, also in a card's groups.  Values that don't validate stay.  ``replaced`` has kinds and ranges
     of characters in the original text, ends exclusive.  The same ``key`` gives
     the same pseudonyms in later runs.  A null text stays null.  An existing
     column ``pseudonymised`` is replaced.

@@ -8,7 +8,7 @@ from logweave.llm.contamination import SEEDS, SeedIndex, mark_contamination, wor
 from logweave.llm.format_automata import FormatAutomaton
 from logweave.llm.licence_scan import LicenceScanner, SuffixAutomaton, scan_licences
 from logweave.llm.licence_templates import PHRASES, TEMPLATES
-from logweave.llm.pseudonyms import KeyedPermutation, Pseudonymiser, luhn_digit, pseudonymise
+from logweave.llm.pseudonyms import KeyedPermutation, Pseudonymiser, iban_digits, luhn_digit, pseudonymise
 from logweave.llm.secret_scan import (SecretScanner, find_secrets, labelled_strings, learn_formats, pattern_matches,
                                       redacted)
 
@@ -140,3 +140,26 @@ def test_pseudonyms_keep_format_and_link_equal_values(documents, odd_documents,
     assert twice[1].pseudonymised.text == f"x {new[0]}"
     kept = pseudonymise(odd_documents, "key").where(~F.col("pseudonymised.text").eqNullSafe(F.col("text")))
     assert kept.count() == 0 and pseudonymise(no_documents, "key").count() == 0
+
+
+def test_national_phones_grouped_cards_and_ibans_are_replaced():
+    # made-up personal data
+    names = Pseudonymiser(b"key")
+    for kind, value in (
+            ("national phone", "(415) 555-0134"), ("national phone", "415-555-0134"), ("national phone", "415.555.0134"),
+            ("national phone", "1-415-555-0134"), ("national phone", "415 555 0134"), ("national phone", "030 1234567"),
+            ("national phone", "(020) 7946 0958"), ("national phone", "06 12 34 56 78"), ("card", "3782 822463 10005"),
+            ("card", "3782-822463-10005"), ("iban", "DE89 3704 0044 0532 0130 00"), ("iban", "GB82WEST12345698765432"),
+            ("iban", "AT61 1904 3002 3457 3201")):
+        found = names.apply(f"Use {value} NOW, or {value}.")
+        assert [(r["kind"], r["start"], r["end"]) for r in found["replaced"]] == [
+            (kind, 4, 4 + len(value)), (kind, 13 + len(value), 13 + 2 * len(value))]
+        new = found["text"][4:4 + len(value)]
+        assert new != value and re.sub(r"\d", "0", re.sub("[A-Z]", "A", new)) == re.sub(
+            r"\d", "0", re.sub("[A-Z]", "A", value)) and found["text"] == f"Use {new} NOW, or {new}."
+        plain = re.sub(r"\W", "", new)
+        assert kind != "card" or luhn_digit(plain[:-1]) == plain[-1]
+        assert kind != "iban" or iban_digits(plain[:2], plain[4:]) == plain[2:4]
+    for text in ("DE88 3704 0044 0532 0130 00", "3782 822463 10006", "200 300 4000 500", "02139-1234", "115-555-0134",
+                 "ISBN 978-0-306-40615-7", "3.415.555.0134"):
+        assert names.apply(text) == {"text": text, "replaced": []}
