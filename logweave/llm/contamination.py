@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logweave.llm.word_hashes import BASE
 
 #: 1: the word must agree, 0: it is ignored
-SEEDS = ("11111", "1101011", "111001001", "1010100101")
+SEEDS = ("11111", "110111", "1101011", "111001001", "1010100101")
 _SEPARATORS = bytes(range(48)) + b":;<=>?@[\\]^_`{|}~\x7f"
 _NORMAL = bytes.maketrans(_SEPARATORS + bytes(range(65, 91)), b" " * len(_SEPARATORS) + bytes(range(97, 123)))
 _OVERLAPS = "array<struct<item_id: long, start: long, end: long, equal: long>>"

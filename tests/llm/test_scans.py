@@ -26,6 +26,15 @@ def test_seeds_find_passages_with_substituted_words():
     assert not list(index.overlaps(item[::-1]))
 
 
+def test_seeds_find_the_shortest_passages_with_any_two_words_substituted():
+    item = [b"w%d" % i for i in range(10)]
+    index = SeedIndex([(7, item)], SEEDS, 10, 0.8)
+    for place in range(10):
+        for other in range(place):
+            text = [b"changed" if i in (place, other) else w for i, w in enumerate(item)]
+            assert [o["equal"] for o in index.overlaps(text)] == [8]
+
+
 def test_contamination_is_the_same_in_blocks_and_ignores_odd_rows(spark, documents, odd_documents, no_documents):
     items = [(i, " ".join(f"item{i}word{k}" for k in range(15))) for i in range(6)]
     benchmark = spark.createDataFrame([*items, (9, None), (None, "")], "item_id long, text string")
