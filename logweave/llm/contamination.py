@@ -43,14 +43,17 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, min_words: in
     they are; an existing column ``overlaps`` is replaced.  Null and empty
     texts on either side overlap with nothing.
 
-    Documents are read once for each block of ``block_words`` benchmark words,
-    which bounds what tasks hold of the benchmark; no block is left out.
+    Documents are read once for each block of ``block_words`` benchmark words
+    and written to a checkpoint before the next, so tasks hold one block at a
+    time; no block is left out.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // (5 * block_words)
     marked = documents.withColumn("overlaps", F.array().cast(_OVERLAPS))
     for block in range(blocks):
+        if block:
+            marked = marked.checkpoint()
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = SeedIndex([(r.item_id, words_of(r.text)) for r in part], seeds, min_words, min_equal)
         marked = marked.withColumn("overlaps", _search(index)("text", "overlaps"))

@@ -45,6 +45,8 @@ def test_contamination_is_the_same_in_blocks_and_ignores_odd_rows(spark, documen
         assert {r.doc_id: sorted((o.item_id, o.start, o.end) for o in r.overlaps) for r in marked.collect()} == {
             1: [(2, 1, 16)], 2: [(0, 15, 30), (5, 0, 15)], 3: []}
         assert sorted(marked.columns) == sorted(docs.columns)
+        # one block's index at a time
+        assert marked._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert mark_contamination(odd_documents, benchmark).where("size(overlaps) > 0").count() == 0
     assert mark_contamination(no_documents, benchmark.limit(0)).count() == 0
     assert words_of("A-b c,D") == [b"a", b"b", b"c", b"d"]
