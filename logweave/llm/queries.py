@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.contamination import mark_contamination
 from logweave.llm.licence_scan import scan_licences
+from logweave.llm.periodic_runs import find_periodic_runs
 from logweave.llm.piece_segmentation import decode_pieces, encode_pieces
 from logweave.llm.pseudonyms import pseudonymise
 from logweave.llm.quality_ledger import POLICIES, add_ledger, passes
@@ -16,6 +17,7 @@ from logweave.llm.repeated_passages import remove_repeated_passages
 from logweave.llm.secret_scan import PATTERNS, find_secrets, labelled_strings, learn_formats
 from logweave.llm.simhash_groups import near_duplicate_groups
 from logweave.llm.site_quality import learn_weights, score_documents
+from logweave.llm.token_counts import byte_level_tokenizer, count_tokens
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,3 +118,31 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     groups = near_duplicate_groups(spark, _documents(spark, sf_dir))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    tokenizer = byte_level_tokenizer(os.environ["TOKENIZER_DIR"])
+    counted = count_tokens(_documents(spark, sf_dir).select("doc_id", "text"), tokenizer)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's most often repeated run, and digests of all its runs and of its text without them."""
+    def order(left: Column, right: Column) -> Column:
+        more = right["length"] * left["period"] - left["length"] * right["period"]
+        return F.when(more != 0, F.signum(more).cast("int")).when(
+            left["start"] != right["start"], F.signum(left["start"] - right["start"]).cast("int")).otherwise(
+            F.signum(left["period"] - right["period"]).cast("int"))
+
+    runs, best = F.col("periodic.runs"), F.col("best")
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = find_periodic_runs(documents.select("doc_id", "text")).withColumn(
+        "best", F.get(F.array_sort(runs, order), F.lit(0)))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), best["start"].alias("start"),
+        best["length"].alias("length"), best["period"].alias("period"),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
