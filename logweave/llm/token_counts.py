@@ -13,6 +13,7 @@ import os
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 #: how a byte-level tokenizer cuts a text before it merges anything
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_REMEMBERED_CHARS = 40
+_BLOCK_CHARS = 1_000_000
 
 
 def byte_level_tokenizer(path: str) -> str:
@@ -44,8 +45,14 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        counter = _counter(tokenizer, whole)
-        return pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
+        counter, counts, block, chars = _counter(tokenizer, whole), [], [], 0
+        for text in texts:
+            block.append(text.as_py() or "")
+            chars += len(block[-1])
+            if chars >= _BLOCK_CHARS:
+                counts += counter.count(block)
+                block, chars = [], 0
+        return pa.array(counts + counter.count(block), pa.int64())
 
     return documents.withColumn("n_tokens", count("text"))
 
@@ -76,46 +83,44 @@ def _tokenizer(content: str) -> Tokenizer:
     return model
 
 
-class TokenCounter(dict):
+class TokenCounter:
     """Token counts of pieces: 1 for whole tokens, the rest merged when first met."""
 
     def __init__(self, model: Tokenizer, whole: tuple[str, ...], limit: int = 500_000):
-        super().__init__(dict.fromkeys(whole, 1))
         self.model, self.whole, self.limit = model, whole, limit
+        self.counts = dict.fromkeys(whole, 1)
         special = [t.content for t in model.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.unknown = _newer_characters()
-
-    def __missing__(self, piece: str) -> int:
-        n = self._merged(piece)
-        if len(piece) <= _REMEMBERED_CHARS:
-            if len(self) >= self.limit:
-                self.clear()
-                self.update(dict.fromkeys(self.whole, 1))
-            self[piece] = n
-        return n
-
-    def _merged(self, text: str) -> int:
-        return len(self.model.encode(text, add_special_tokens=False).ids)
-
-    def count(self, text: str) -> int:
-        if not text.isascii() and self.unknown.search(text):
-            return self._merged(text)
+        self.known: set[str] = set()
+
+    def count(self, texts: list[str]) -> list[int]:
+        """How many tokens each text has; pieces that aren't whole tokens are merged together, each once."""
+        cut = [self._pieces(text) for text in texts]
+        new = list(set().union(*(pieces for _, pieces in cut)).difference(self.counts))
+        if len(self.counts) + len(new) > self.limit:
+            self.counts = dict.fromkeys(self.whole, 1)
+            new = list(set().union(*(pieces for _, pieces in cut)).difference(self.counts))
+        if new:
+            merged = self.model.encode(new, is_pretokenized=True, add_special_tokens=False)
+            self.counts.update(zip(new, np.bincount(merged.word_ids, minlength=len(new)).tolist(), strict=True))
+        return [n + sum(map(self.counts.__getitem__, pieces)) for n, pieces in cut]
+
+    def _pieces(self, text: str) -> tuple[int, list[str]]:
+        """How many special tokens a text has, and the pieces between them."""
+        if not self._splits_alike(text):
+            return len(self.model.encode(text, add_special_tokens=False).ids), []
         parts = self.special.split(text) if self.special else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, SPLIT.findall(part))) for part in parts)
-
-
-def _newer_characters() -> regex.Pattern:
-    """Characters that Python's tables don't know yet: the tokenizer may class them otherwise than ``SPLIT`` does."""
-    ranges, start = [], None
-    for code in range(0x110001):
-        unknown = code < 0x110000 and unicodedata.category(chr(code)) == "Cn"
-        if unknown and start is None:
-            start = code
-        elif not unknown and start is not None:
-            ranges.append(f"\\U{start:08x}-\\U{code - 1:08x}")
-            start = None
-    return regex.compile(f"[{''.join(ranges)}]")
+        return len(parts) - 1, [piece for part in parts for piece in SPLIT.findall(part)]
+
+    def _splits_alike(self, text: str) -> bool:
+        """Whether Python's tables know all characters; the tokenizer may class newer ones otherwise than ``SPLIT``."""
+        if text.isascii():
+            return True
+        new = set(text) - self.known
+        if any(unicodedata.category(c) == "Cn" for c in new):
+            return False
+        self.known |= new
+        return True
 
 
 @lru_cache(2)

@@ -104,8 +104,8 @@ def test_only_strings_that_encode_alone_are_whole_tokens(tokenizer):
     model, whole = _tokenizer(tokenizer), whole_tokens(tokenizer)
     assert len(whole) > 49_000 and " the" in whole and "<|endoftext|>" not in whole
     counter = TokenCounter(model, whole, limit=len(whole) + 2)
-    assert all(counter.count(t) == n for t, n in ((" the", 1), ("thethethe", 3), ("zzqj", 3), ("qqzzj", 4)) if n == len(
-        model.encode(t).ids))
+    for texts in ([" the", "thethethe"], ["zzqj qqzzj", "vvkq"], [""], []):
+        assert counter.count(texts) == [len(model.encode(t).ids) for t in texts]
     with pytest.raises(ValueError):
         count_tokens(None, tokenizer.replace('"add_prefix_space": false', '"add_prefix_space": true')
                      .replace('"add_prefix_space":false', '"add_prefix_space":true'))
