@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweave.llm.contamination import mark_contamination
 from logweave.llm.licence_scan import scan_licences
 from logweave.llm.periodic_runs import find_periodic_runs
+from logweave.llm.phrases import best_phrases, mine_phrases
 from logweave.llm.piece_segmentation import decode_pieces, encode_pieces
 from logweave.llm.pseudonyms import pseudonymise
 from logweave.llm.quality_ledger import POLICIES, add_ledger, passes
@@ -128,6 +129,12 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    phrases = best_phrases(mine_phrases(_documents(spark, sf_dir)), 2_000)
+    return phrases.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
 def periodic_run_report(documents: DataFrame) -> DataFrame:
     """Each document's most often repeated run, and digests of all its runs and of its text without them."""
     def order(left: Column, right: Column) -> Column:
