@@ -15,7 +15,7 @@ from logweave.plans.users import user_state_table
 from logweave.session import fresh_path
 from logweave.sources import log_writer
 from logweave.sources.logs import read_table
-from logweave.sources.snapshots import current, merge_latest, read_changes
+from logweave.sources.snapshots import current, merge_latest
 
 BAND_SECONDS = 30 * 60
 OUTPUT_PARTITIONS = 8
@@ -144,17 +144,11 @@ def latest_bundles(rows: DataFrame) -> DataFrame:
     return latest_by_key(rows, ["user_id"], STORE_ORDER).select(*BUNDLE_COLUMNS)
 
 
-def read_bundle_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store of combined orders that a stream keeps at ``store``: one row per user."""
-    return read_changes(spark, store, ["user_id"], STORE_ORDER, schema=BUNDLE_SCHEMA,
-                        batch_first=False).select(*BUNDLE_COLUMNS)
+def order_bundle_lookup(spark: SparkSession, base: str, user_id: str = "999999001") -> DataFrame:
+    """One user's latest combined order, from that user's own log records.
 
-
-def order_bundle_lookup(spark: SparkSession, base: str, user_id: str = "999999001",
-                        store: str | None = None) -> DataFrame:
-    """One user's latest combined order: from ``store`` if given, else from that user's own log records."""
-    if store:
-        return point_lookup(read_bundle_store(spark, store), "user_id", user_id)
+    Where a job keeps the store of combined orders, its ``read(user_id)`` answers this without the logs.
+    """
     return latest_bundles(bundles(spark, base, user_id))
 
 

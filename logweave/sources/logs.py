@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.sources.storage import exists, list_dirs
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -44,22 +46,22 @@ def read_log(spark: SparkSession, base: str, name: str, topic: str | None = None
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed log as a stream.
+    """Read a landed log as a stream, whichever way it lands.
 
-    A log landing as many files lives in the folder ``<base>/<name>/`` and
-    each new file is picked up as it arrives; a log landed as the single
-    file ``<base>/<name>.parquet`` is read as that file.
+    ``<base>/<name>.parquet`` may be a single file, or a folder of files as Spark
+    writes it; a log may also land in the folder ``<base>/<name>/``.  In a folder,
+    at any depth, each new file is picked up as it arrives.
     """
-    from logweave.sources.storage import exists, list_dirs
-    folder = f"{base.rstrip('/')}/{name}"
-    r = spark.readStream
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if exists(spark, folder) and name + ".parquet" not in list_dirs(spark, base):
+    file = f"{name}.parquet"
+    folders = [f for f in list_dirs(spark, base.rstrip("/")) if f in (file, name)]
+    if file in folders or (folders and not exists(spark, table_path(base, name))):
+        folder = f"{base.rstrip('/')}/{file if file in folders else name}"
         schema = spark.read.option("recursiveFileLookup", "true").parquet(folder).schema
-        return r.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
-    schema = read_table(spark, base, name).schema
-    return r.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+        return stream_folder(spark, folder, schema, max_files_per_trigger)
+    reader = spark.readStream.schema(read_table(spark, base, name).schema).option("pathGlobFilter", file)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(base.rstrip("/"))
 
 
 def stream_folder(spark: SparkSession, path: str, schema,

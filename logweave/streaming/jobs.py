@@ -17,6 +17,7 @@ from logweave.plans import index_export, orders, sql_orders, users, widgets
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents, read_index
 from logweave.sources.snapshots import read_changes, write_changes
+from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
 
@@ -196,14 +197,14 @@ def _profile_stream(spark: SparkSession, base: str, max_files_per_trigger: int |
 
 
 def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_columns: list[str],
-                         order: list[str], finish, after=None):
+                         order: list[str], finish):
     """``foreachBatch`` sink naming each batch's events (side 1) from profiles (side 0).
 
     Each batch adds its own profile rows to the history in ``state`` and names
     its events as of their time from all rows that have arrived, however old the
     event is.  Of the history only the batch's users are looked at.  Folders
     follow batch ids, so a replayed batch sees the same history and writes the
-    same output.  ``after`` gets what a batch wrote, and the batch id.
+    same output.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         # the batch is read by several passes of the join; keep it for the batch only
@@ -216,21 +217,16 @@ def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_column
         named = orders.with_user_name(events, known, "key", "ts", order)
         finish(named).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         df.unpersist()
-        if after:
-            after(spark.read.parquet(f"{out}/batch={batch_id}"), batch_id)
     return sink
 
 
-def combine_orders(spark: SparkSession, base: str, work: str | None, max_files_per_trigger: int | None,
-                   runs: int) -> tuple[str, str]:
-    """Continuous combined orders over the three logs read as streams.
+def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """Every combined order, from the three logs read as streams.
 
     The two order logs are joined as a stream-stream interval join with a
     24-hour allowance for late records; the pairs are unioned with the user
     changelog stream and named as of the pair's time from the profiles that have arrived.
-    Each batch also brings the latest combined orders of its users into the table
-    ``bundle-store``, which :func:`logweave.plans.orders.order_bundle_lookup` reads by user.
-    Returns the folders of all combined orders and of that table.
     """
     a = stream_table(spark, base, "appliance_orders", max_files_per_trigger) \
         .withWatermark("ts", LATE_ALLOWANCE)
@@ -242,7 +238,6 @@ def combine_orders(spark: SparkSession, base: str, work: str | None, max_files_p
         pairs, allowMissingColumns=True)
     state = _path(spark, work, "bundle-profile-state")
     out, ck = _path(spark, work, "bundle-stream"), _path(spark, work, "bundle-stream-ck")
-    store = _path(spark, work, "bundle-store")
     pair_cols = ["key", "ts", *orders.PAIR_KEY, "electronic_order_id", "appliance_order_id",
                  "appliance_id"]
 
@@ -251,26 +246,31 @@ def combine_orders(spark: SparkSession, base: str, work: str | None, max_files_p
                 .withColumn("user_name", F.coalesce(F.col("user_name"), F.lit("")))
                 .select(*orders.BUNDLE_COLUMNS))
 
-    def keep_latest(rows: DataFrame, batch_id: int) -> None:
-        write_changes(orders.latest_bundles(rows), store, batch_id)
-
-    sink = _named_as_of_arrival(spark, state, out, pair_cols, orders.PAIR_KEY, finish, keep_latest)
+    sink = _named_as_of_arrival(spark, state, out, pair_cols, orders.PAIR_KEY, finish)
     _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
-    return out, store
+    return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
 
 
-def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
-    """Every combined order, from the logs read as streams."""
-    out, _ = combine_orders(spark, base, work, max_files_per_trigger, runs)
-    return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
+def keep_order_store(spark: SparkSession, base: str, work: str, max_files_per_trigger: int | None = None) -> OrderStore:
+    """Bring the store of combined orders under ``work`` up to date with what has arrived since the last time."""
+    logs = [_profile_stream(spark, base, max_files_per_trigger)]
+    for side, name in ((APPLIANCE, "appliance_orders"), (ELECTRONIC, "electronic_orders")):
+        log = stream_table(spark, base, name, max_files_per_trigger)
+        product = F.col("appliance_id") if side == APPLIANCE else F.lit(None).cast("string")
+        logs.append(log.select(F.lit(side).alias("side"), "key", "ts", "partition", "offset", "order_id",
+                               product.alias("appliance_id")))
+    arrived = logs[0].unionByName(logs[1], allowMissingColumns=True).unionByName(logs[2], allowMissingColumns=True)
+    store = OrderStore(spark, f"{work.rstrip('/')}/order-store")
+    run_available(arrived, f"{work.rstrip('/')}/order-store-ck", store.add)
+    return store
 
 
 def order_bundle_store(spark: SparkSession, base: str, work: str | None = None,
                        max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
-    """The latest combined order per user, a table that the stream keeps."""
-    _, store = combine_orders(spark, base, work, max_files_per_trigger, runs)
-    return orders.read_bundle_store(spark, store)
+    """The latest combined order per user, from a store that the streams keep."""
+    work = work or fresh_path(spark, "order-store-job")
+    _runs(runs=runs, fn=lambda: keep_order_store(spark, base, work, max_files_per_trigger))
+    return OrderStore(spark, f"{work.rstrip('/')}/order-store").read()
 
 
 ENRICH_COLUMNS = ["partition", "offset", "user_id", "order_id", "price", "user_name"]

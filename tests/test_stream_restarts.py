@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from compare import normalise, spark_rows
 from logweave.plans import orders, sql_orders, users, widgets
+from logweave.sources.batch_tables import BatchTable
 from logweave.sources.logs import read_table
 from logweave.streaming import jobs
+from logweave.streaming.order_store import OrderStore
 
 PIECES = 4
 
@@ -115,21 +117,55 @@ def test_orders_that_land_after_profile_changes_keep_their_names(spark, sf, scra
          orders.table_join(spark, sf).where("user_name <> ''"))
 
 
-def test_one_user_is_looked_up_in_the_store_of_a_restarted_stream(spark, sf, scratch):
+@pytest.mark.parametrize("split", ["partition", "time", "random"])
+def test_order_store_equals_the_batch_job_whatever_order_files_land_in(spark, sf, scratch, split):
     base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
     read_table(spark, sf, "schema_versions").write.parquet(os.path.join(base, "schema_versions.parquet"))
-    land(spark, sf, base, "user_changes", list(range(PIECES)), PIECES)
-    for name in ("appliance_orders", "electronic_orders"):
-        land(spark, sf, base, name, [0, 1], 2)
-    early = jobs.order_bundle_store(spark, base, work=work, runs=1).count()
-    for name in ("appliance_orders", "electronic_orders"):
-        land(spark, sf, base, name, [2, 3], 2)
+    early = {"partition": F.col("partition") % 2 == 1, "time": F.col("ts") >= "2026-03-16",
+             "random": F.xxhash64("partition", "offset") % 2 == 0}[split]
+    for load in (early, ~early):
+        for name in ("appliance_orders", "electronic_orders", "user_changes"):
+            read_table(spark, sf, name).where(load).coalesce(1).write.mode("append").parquet(
+                os.path.join(base, f"{name}.parquet"))
+        store = jobs.order_bundle_store(spark, base, work=work, runs=1)
+    again = read_table(spark, sf, "appliance_orders").where(early)
+    again.coalesce(1).write.mode("append").parquet(os.path.join(base, "appliance_orders.parquet"))
     store = jobs.order_bundle_store(spark, base, work=work, runs=1)
-    assert store.count() == store.select("user_id").distinct().count() >= early > 0
-    # the lookup has only the store to read
-    found = orders.order_bundle_lookup(spark, "no-such-folder", "999999001", os.path.join(work, "bundle-store"))
-    same(found, store.where("user_id = '999999001'"))
-    assert found.count() == 1
+    same(store, orders.latest_bundles(orders.bundles(spark, sf)))
+    one = OrderStore(spark, os.path.join(work, "order-store")).read("999999001")
+    same(one, store.where("user_id = '999999001'"))
+    assert one.count() == 1
+
+
+def test_batch_tables_merge_and_survive_broken_off_writes(spark, scratch):
+    table = BatchTable(spark, os.path.join(scratch, "table"), "k int, v int, b int", "b",
+                       lambda rows: rows.groupBy("k", "b").agg(F.max("v").alias("v")))
+
+    def latest():
+        return {r.k: r.v for r in table.read().groupBy("k").agg(F.max("v").alias("v")).collect()}
+
+    for batch in range(20):
+        rows = spark.createDataFrame([(0, batch, 0), (batch, batch, batch % 2)], "k int, v int, b int")
+        if batch in (8, 13):  # a merge and a batch that broke off: folders without their marker
+            span = "0-7" if batch == 8 else "13-13"
+            rows.withColumn("v", F.lit(999)).write.option(
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("b").parquet(
+                os.path.join(scratch, "table", f"batches={span}"))
+        table.add(rows, batch)
+        table.add(rows, batch)
+        assert latest() == {0: batch} | {k: k for k in range(1, batch + 1)}
+    assert len(table._spans()) == 6
+    assert table.read(until=5).count() == 10 and table.read(F.col("b") == 1).where("b = 0").count() == 0
+
+
+@pytest.mark.parametrize("shape", ["file", "folder.parquet", "folder"])
+def test_streams_read_every_shape_of_a_log(spark, sf, scratch, shape):
+    log = read_table(spark, sf, "electronic_orders")
+    base = sf
+    if shape != "file":
+        base = os.path.join(scratch, "landing")
+        log.repartition(3).write.parquet(os.path.join(base, "electronic_orders" + shape.removeprefix("folder")))
+    same(jobs.log_stream(spark, base), log)
 
 
 def test_labels_and_running_totals_go_on_after_a_restart(spark, sf, scratch):
