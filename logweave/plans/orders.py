@@ -10,6 +10,7 @@ from logweave.functions import avro
 from logweave.operators.aggregates import keyed_total, running_total
 from logweave.operators.joins import asof_join, interval_join
 from logweave.operators.partitioning import place_by_hash
+from logweave.operators.scan import RunningSum, segmented_scan
 from logweave.operators.tables import latest_by_key, point_lookup
 from logweave.plans.users import user_state_table
 from logweave.session import fresh_path
@@ -171,6 +172,36 @@ def product_price_totals(spark: SparkSession, base: str) -> DataFrame:
     return current(spark, table).select("electronic_id", "total_price", "records")
 
 
+def append_product_log(spark: SparkSession, log: str, rows: DataFrame, batch_id: str, topic: str) -> DataFrame:
+    """Append rows about orders to a log keyed by product; their order's position is kept as ``source_*``."""
+    placed = place_by_hash(rows.withColumn("key", F.col("electronic_id")).withColumnRenamed(
+        "partition", "source_partition").withColumnRenamed("offset", "source_offset"), "key", OUTPUT_PARTITIONS)
+    return log_writer.append(spark, log, placed, batch_id, ["ts", "source_partition", "source_offset"], topic)
+
+
+def read_product_log(spark: SparkSession, log: str, values: str) -> DataFrame:
+    """All rows of a log that :func:`append_product_log` wrote, at the position of their order."""
+    schema = f"source_partition int, source_offset bigint, {values}"
+    rows = log_writer.read_log_folder(spark, log, schema)
+    return rows.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                       *spark.createDataFrame([], values).columns)
+
+
+def running_updates(new: DataFrame, before: DataFrame) -> DataFrame:
+    """``running_total`` and ``update_no`` of new orders, going on from each product's last ones in ``before``.
+
+    A product's last total comes first in the scan of its orders, so a product with
+    most of the orders is spread like any other.
+    """
+    carried = before.join(new.select("electronic_id").distinct(), "electronic_id", "left_semi").select(
+        "electronic_id", "price", F.col("update_no").alias("step"), F.lit(0).alias("new"))
+    rows = new.select("*", F.lit(1).cast("bigint").alias("step"), F.lit(1).alias("new")).unionByName(
+        carried, allowMissingColumns=True).withColumn("amount", F.coalesce("price", F.lit(0.0)))
+    scanned = segmented_scan(rows, ["electronic_id"], ["new", "ts", "partition", "offset"], sums=[
+        RunningSum("amount", "running_total"), RunningSum("step", "update_no")])
+    return scanned.where(F.col("new") == 1).drop("new", "step", "amount")
+
+
 def product_price_running(spark: SparkSession, base: str) -> DataFrame:
     """Every successive price total per product, written as a changelog keyed by product."""
     e = read_table(spark, base, "electronic_orders").select(

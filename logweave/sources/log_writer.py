@@ -36,9 +36,14 @@ def committed(spark: SparkSession, log: str, batch_id: str) -> bool:
     return exists(spark, f"{log}/end_offsets/batch={batch_id}/_SUCCESS")
 
 
-def read_log_folder(spark: SparkSession, log: str) -> DataFrame:
-    """All committed records of a log written by :func:`append`; those of a broken-off batch are left out."""
+def read_log_folder(spark: SparkSession, log: str, schema: str | None = None) -> DataFrame:
+    """All committed records of a log written by :func:`append`; those of a broken-off batch are left out.
+
+    A log without any batch has no rows if ``schema`` says what they would look like.
+    """
     batches = [b for b in list_dirs(spark, f"{log}/data") if exists(spark, f"{log}/end_offsets/{b}/_SUCCESS")]
+    if not batches and schema:
+        return spark.createDataFrame([], schema)
     if not batches:
         raise FileNotFoundError(f"{log} has no committed batch")
     return spark.read.option("mergeSchema", "true").option("basePath", f"{log}/data").parquet(

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.aggregates import running_total
 from logweave.operators.tables import latest_by_key
 from logweave.plans import index_export, orders, sql_orders, users, widgets
+from logweave.sources.batch_tables import BatchTable
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents, read_index
 from logweave.sources.snapshots import read_changes, write_changes
+from logweave.streaming.arrivals import Versions, unseen
 from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
@@ -186,9 +187,6 @@ def late_join(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, out).select("user_id", *orders.PAIR_KEY, "ts")
 
 
-PROFILE_COLUMNS = ["key", "ts", "partition", "offset", "deleted", "name"]
-
-
 def _profile_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
     """The user changelog as a stream of profile rows (decodable values and deletions)."""
     vs = users.user_versions(spark, base)
@@ -196,26 +194,27 @@ def _profile_stream(spark: SparkSession, base: str, max_files_per_trigger: int |
     return users.profile_rows(u.where(F.col("key").isNotNull())).withColumn("side", F.lit(0))
 
 
-def _named_as_of_arrival(spark: SparkSession, state: str, out: str, event_columns: list[str],
-                         order: list[str], finish):
-    """``foreachBatch`` sink naming each batch's events (side 1) from profiles (side 0).
+def _named_as_of_arrival(spark: SparkSession, state: str, position: list[str], deliver):
+    """``foreachBatch`` sink naming each batch's events (side 1) from versions of their keys (side 0).
 
-    Each batch adds its own profile rows to the history in ``state`` and names
-    its events as of their time from all rows that have arrived, however old the
-    event is.  Of the history only the batch's users are looked at.  Folders
-    follow batch ids, so a replayed batch sees the same history and writes the
-    same output.
+    Each batch adds its own versions to those in ``state`` and names its events as
+    of their time from all that have arrived, however old the event is.  An event
+    delivered before, by its ``position``, is left out.  Of what earlier batches
+    left, only the events' days and keys are opened.  Tables follow batch ids, so a
+    replayed batch sees the same state and gives ``deliver`` the same rows.
     """
+    versions = Versions(spark, f"{state}/versions")
+    seen = BatchTable(spark, f"{state}/seen", ", ".join(
+        f"{c} {'bigint' if c.endswith('offset') else 'int'}" for c in [*position, "day"]), "day")
+
     def sink(df: DataFrame, batch_id: int) -> None:
         # the batch is read by several passes of the join; keep it for the batch only
         df = df.persist()
-        df.where(F.col("side") == 0).select(*PROFILE_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        events = df.where(F.col("side") == 1).select(*event_columns)
-        history = spark.read.parquet(state).where(F.col("batch") <= batch_id).select(*PROFILE_COLUMNS)
-        known = history.join(events.select("key").distinct(), "key", "left_semi").distinct()
-        named = orders.with_user_name(events, known, "key", "ts", order)
-        finish(named).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        versions.add(df.where(F.col("side") == 0), batch_id)
+        _, new = unseen(df.where(F.col("side") == 1), seen, position, batch_id)
+        seen.add(new, batch_id)
+        events = new.drop("side", "day", "deleted", "name")
+        deliver(orders.with_user_name(events, versions.of_keys(events, batch_id), "key", "ts", position), batch_id)
         df.unpersist()
     return sink
 
@@ -238,15 +237,13 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
         pairs, allowMissingColumns=True)
     state = _path(spark, work, "bundle-profile-state")
     out, ck = _path(spark, work, "bundle-stream"), _path(spark, work, "bundle-stream-ck")
-    pair_cols = ["key", "ts", *orders.PAIR_KEY, "electronic_order_id", "appliance_order_id",
-                 "appliance_id"]
 
-    def finish(named: DataFrame) -> DataFrame:
-        return (named.withColumnRenamed("key", "user_id")
-                .withColumn("user_name", F.coalesce(F.col("user_name"), F.lit("")))
-                .select(*orders.BUNDLE_COLUMNS))
+    def deliver(named: DataFrame, batch_id: int) -> None:
+        combined = named.withColumnRenamed("key", "user_id").withColumn(
+            "user_name", F.coalesce(F.col("user_name"), F.lit("")))
+        combined.select(*orders.BUNDLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    sink = _named_as_of_arrival(spark, state, out, pair_cols, orders.PAIR_KEY, finish)
+    sink = _named_as_of_arrival(spark, state, orders.PAIR_KEY, deliver)
     _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
     return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
 
@@ -293,13 +290,12 @@ def table_join_stream(spark: SparkSession, base: str, work: str | None = None,
     state = _path(spark, work, "user-profile-state")
     out, ck = _path(spark, work, "table-join-stream"), _path(spark, work, "table-join-stream-ck")
 
-    def finish(named: DataFrame) -> DataFrame:
-        return named.select("partition", "offset", F.col("key").alias("user_id"), "order_id",
-                            "price", F.coalesce(F.col("user_name"), F.lit("")).alias("user_name"))
+    def deliver(named: DataFrame, batch_id: int) -> None:
+        named.select("partition", "offset", F.col("key").alias("user_id"), "order_id", "price",
+                     F.coalesce(F.col("user_name"), F.lit("")).alias("user_name")) \
+            .write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    sink = _named_as_of_arrival(spark, state, out,
-                                ["key", "ts", "partition", "offset", "order_id", "price"],
-                                ["partition", "offset"], finish)
+    sink = _named_as_of_arrival(spark, state, ["partition", "offset"], deliver)
     _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
     schema = ("partition int, offset bigint, user_id string, order_id string, price double, "
               "user_name string")
@@ -310,8 +306,9 @@ def product_order_labels_stream(spark: SparkSession, base: str, work: str | None
                                 max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
     """Orders labelled with their product's name, from the order log and the catalogue read as streams.
 
-    An order is labelled with the name as of its time, from the catalogue changes
-    that have arrived; orders of products unlisted until then get no label.
+    An order is labelled once, with the name as of its time from the catalogue changes
+    that have arrived; orders of products unlisted until then get no label.  The labels
+    are a log keyed by product.
     """
     catalogue = stream_table(spark, base, "product_changes", max_files_per_trigger)
     names = catalogue.where(F.col("key").isNotNull()).select(
@@ -319,45 +316,47 @@ def product_order_labels_stream(spark: SparkSession, base: str, work: str | None
         F.col("value").alias("name"), F.lit(0).alias("side"))
     placed = stream_table(spark, base, "electronic_orders", max_files_per_trigger).select(
         F.col("electronic_id").alias("key"), "ts", "partition", "offset", "order_id", F.lit(1).alias("side"))
-    state, out = _path(spark, work, "product-names"), _path(spark, work, "order-labels-stream")
-    ck = _path(spark, work, "order-labels-stream-ck")
+    log, ck = _path(spark, work, "order-labels-log"), _path(spark, work, "order-labels-stream-ck")
 
-    def finish(named: DataFrame) -> DataFrame:
-        return named.where("has_user").select(
-            "partition", "offset", F.col("key").alias("electronic_id"),
-            orders.order_label(F.col("order_id"), F.col("user_name")).alias("label"))
+    def deliver(named: DataFrame, batch_id: int) -> None:
+        orders.append_product_log(spark, log, named.where("has_user").select(
+            "partition", "offset", "ts", F.col("key").alias("electronic_id"),
+            orders.order_label(F.col("order_id"), F.col("user_name")).alias("label")), str(batch_id), "order_labels")
 
-    sink = _named_as_of_arrival(spark, state, out, ["key", "ts", "partition", "offset", "order_id"],
-                                ["partition", "offset"], finish)
+    sink = _named_as_of_arrival(spark, _path(spark, work, "product-names"), ["partition", "offset"], deliver)
     both = names.unionByName(placed, allowMissingColumns=True)
     _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
-    schema = "partition int, offset bigint, electronic_id string, label string"
-    return read_batches(spark, out, schema).select("partition", "offset", "electronic_id", "label")
+    return orders.read_product_log(spark, log, "electronic_id string, label string")
 
 
 def product_price_running_stream(spark: SparkSession, base: str, work: str | None = None,
                                  max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
     """Every successive price total per product, in the order in which the orders arrive.
 
-    A batch continues from the totals that the batches before it left for its
-    products, and leaves its own; a replayed batch starts from the same totals.
+    The updates are a log keyed by product; ``update_no`` numbers those of each
+    product.  A batch goes on from the latest totals of its products.  An order
+    delivered again gives no update, and a replayed batch the same ones.
     """
     src = stream_table(spark, base, "electronic_orders", max_files_per_trigger).select(
         "partition", "offset", "ts", "electronic_id", "price")
-    table, out = _path(spark, work, "running-totals"), _path(spark, work, "running-updates")
+    state, log = _path(spark, work, "running-totals"), _path(spark, work, "running-updates-log")
     ck = _path(spark, work, "running-updates-ck")
 
+    def latest(totals: DataFrame) -> DataFrame:
+        return latest_by_key(totals, ["electronic_id"], ["update_no"])
+
+    totals = BatchTable(spark, f"{state}/totals", "electronic_id string, price double, update_no bigint", fold=latest)
+    seen = BatchTable(spark, f"{state}/seen", "partition int, offset bigint, day int", "day")
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        before = read_changes(spark, table, ["electronic_id"], schema="electronic_id string, total double",
-                              until=batch_id).select("electronic_id", "total")
-        run = running_total(df, "electronic_id", ["ts", "partition", "offset"], F.col("price"))
-        updates = run.join(before, "electronic_id", "left").withColumn(
-            "running_total", F.coalesce("total", F.lit(0.0)) + F.col("running_total")).drop("total")
-        updates.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        last = latest_by_key(spark.read.parquet(f"{out}/batch={batch_id}"), ["electronic_id"],
-                             ["ts", "partition", "offset"])
-        write_changes(last.select("electronic_id", F.col("running_total").alias("total")), table, batch_id)
+        df = df.persist()
+        _, new = unseen(df, seen, ["partition", "offset"], batch_id)
+        seen.add(new, batch_id)
+        updates = orders.running_updates(new.drop("day"), latest(totals.read(until=batch_id)))
+        written = orders.append_product_log(spark, log, updates, str(batch_id), "product_totals")
+        totals.add(latest(written.select("electronic_id", F.col("running_total").alias("price"), "update_no")), batch_id)
+        df.unpersist()
 
     _runs(runs=runs, fn=lambda: run_available(src, ck, sink))
-    schema = "partition int, offset bigint, electronic_id string, price double, running_total double"
-    return read_batches(spark, out, schema).select("partition", "offset", "electronic_id", "price", "running_total")
+    return orders.read_product_log(
+        spark, log, "electronic_id string, price double, update_no bigint, running_total double")

@@ -9,32 +9,23 @@ its cost follows what it brings, not how long the logs are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.tables import latest_by_key
 from logweave.plans import orders
 from logweave.sources.batch_tables import BatchTable
+from logweave.streaming.arrivals import Versions, unseen
 
-APPLIANCE, ELECTRONIC, PROFILE = 1, 2, 0
-PROFILE_BUCKETS = 64
+PROFILE, APPLIANCE, ELECTRONIC = 0, 1, 2
 
 _ORDERS = ("side int, key string, ts timestamp, partition int, offset bigint, order_id string, "
            "appliance_id string, day int")
-_PROFILES = "key string, ts timestamp, partition int, offset bigint, deleted boolean, name string, bucket int"
 _PAIRS = ("user_id string, appliance_partition int, appliance_offset bigint, electronic_partition int, "
           "electronic_offset bigint, ts timestamp, electronic_order_id string, appliance_order_id string, "
           "appliance_id string")
 
 
-def day_of(ts: Column | str) -> Column:
-    return F.unix_date(F.to_date(ts))
-
-
-def profile_bucket(key: Column | str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(PROFILE_BUCKETS)).cast("int")
-
-
 def _latest(pairs: DataFrame) -> DataFrame:
     return latest_by_key(pairs, ["user_id"], orders.STORE_ORDER)
 
@@ -48,21 +39,15 @@ class OrderStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.orders = BatchTable(spark, f"{path}/orders", _ORDERS, "day")
-        self.profiles = BatchTable(spark, f"{path}/profiles", _PROFILES, "bucket", DataFrame.distinct)
+        self.profiles = Versions(spark, f"{path}/profiles")
         self.pairs = BatchTable(spark, f"{path}/latest", _PAIRS, fold=_latest)
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in a batch of orders and profiles, told apart by ``side``; running a batch again changes nothing."""
-        profiles = arrived.where(F.col("side") == PROFILE)
-        self.profiles.add(profiles.withColumn("bucket", profile_bucket("key")), batch_id)
-        placed = arrived.where((F.col("side") != PROFILE) & F.col("key").isNotNull()).withColumn("day", day_of("ts"))
-        # at most one value per day that the logs span
-        days = {r.day + d for r in placed.select("day").distinct().collect() for d in (-1, 0, 1)}
-        before = self.orders.read(F.col("day").isin(days), until=batch_id) if days else self.orders.read(F.lit(False))
-        position = ["side", "partition", "offset"]
-        # a record delivered again has the same time, so its first copy lies in one of these days
-        new = self.orders.add(placed.dropDuplicates(position).join(before.select(position), position, "left_anti"),
-                              batch_id)
+        self.profiles.add(arrived.where(F.col("side") == PROFILE), batch_id)
+        placed = arrived.where((F.col("side") != PROFILE) & F.col("key").isNotNull())
+        before, new = unseen(placed, self.orders, ["side", "partition", "offset"], batch_id, days_around=1)
+        new = self.orders.add(new, batch_id)
         known = before.unionByName(new)
         pairs = orders.order_pairs(_side(new, APPLIANCE), _side(known, ELECTRONIC)).unionByName(
             orders.order_pairs(_side(before, APPLIANCE), _side(new, ELECTRONIC)))
@@ -70,12 +55,11 @@ class OrderStore:
 
     def read(self, user_id: str | None = None) -> DataFrame:
         """The latest combined order of every user that has one, or of one user."""
-        latest, profiles = self.pairs.read(), self.profiles.read()
+        latest = self.pairs.read()
         if user_id is not None:
             latest = latest.where(F.col("user_id") == user_id)
-            profiles = profiles.where((F.col("bucket") == profile_bucket(F.lit(user_id))) & (F.col("key") == user_id))
-        named = orders.with_user_name(_latest(latest), profiles.drop("bucket").distinct(), "user_id", "ts",
-                                      orders.PAIR_KEY)
+        profiles = self.profiles.all() if user_id is None else self.profiles.of_key(user_id)
+        named = orders.with_user_name(_latest(latest), profiles, "user_id", "ts", orders.PAIR_KEY)
         return named.withColumn("user_name", F.coalesce("user_name", F.lit(""))).select(*orders.BUNDLE_COLUMNS)
 
 

@@ -168,22 +168,34 @@ def test_streams_read_every_shape_of_a_log(spark, sf, scratch, shape):
     same(jobs.log_stream(spark, base), log)
 
 
-def test_labels_and_running_totals_go_on_after_a_restart(spark, sf, scratch):
-    """The catalogue lands first and the orders in two parts, one file a batch."""
+def test_labels_and_running_totals_come_once_and_go_on_after_a_restart(spark, sf, scratch):
+    """The catalogue lands first, the orders in two parts and out of order, and some of them land twice."""
     base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
     land(spark, sf, base, "product_changes", list(range(PIECES)), PIECES)
-    whole = read_table(spark, sf, "electronic_orders")
-    cuts = whole.approxQuantile("time", [0.3, 0.6], 0.05)
-    # pieces that follow each other in record time, so that arrival order is the order of the batch job
-    since = [F.unix_millis("ts") < cuts[0], F.unix_millis("ts").between(cuts[0], cuts[1] - 1),
-             F.unix_millis("ts") >= cuts[1]]
     results = []
-    for piece, part in enumerate(since):
-        whole.where(part).coalesce(1).write.parquet(os.path.join(base, "electronic_orders", f"piece={piece}"))
-        results = [job(spark, base, work=os.path.join(work, job.__name__), runs=1)
-                   for job in (jobs.product_order_labels_stream, jobs.product_price_running_stream)]
+    for pieces in ([3, 1], [0, 2]):
+        land(spark, sf, base, "electronic_orders", pieces, 2)
+        if pieces[0] == 0:
+            again = spark.read.parquet(os.path.join(base, "electronic_orders", "piece=3"))
+            again.coalesce(1).write.parquet(os.path.join(base, "electronic_orders", "again=3"))
+        # the catalogue is in the first batch of the labels, as it arrives before the orders do
+        results = [job(spark, base, work=os.path.join(work, job.__name__), max_files_per_trigger=files, runs=1)
+                   for job, files in ((jobs.product_order_labels_stream, None), (jobs.product_price_running_stream, 1))]
     same(results[0], orders.product_order_labels(spark, sf))
-    want = orders.product_price_running(spark, sf).withColumnRenamed("running_total", "want")
-    both = results[1].join(want, ["partition", "offset", "electronic_id", "price"])
-    assert results[1].count() == both.count() == whole.count()
-    assert both.where("abs(running_total - want) > 1e-6").count() == 0
+    updates = results[1].toPandas().sort_values(["electronic_id", "update_no"])
+    assert len(updates) == read_table(spark, sf, "electronic_orders").count()
+    by_product = updates.groupby("electronic_id")
+    assert (by_product.cumcount() + 1 == updates["update_no"]).all()
+    assert (by_product["price"].cumsum() - updates["running_total"]).abs().max() < 1e-6
+    assert not updates.duplicated(["partition", "offset"]).any()
+
+
+def test_orders_delivered_again_are_named_once(spark, sf, scratch):
+    base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    read_table(spark, sf, "schema_versions").write.parquet(os.path.join(base, "schema_versions.parquet"))
+    land(spark, sf, base, "user_changes", list(range(PIECES)), PIECES)
+    for name in ("piece=0", "again=0"):
+        read_table(spark, sf, "electronic_orders").where("offset < 100").coalesce(1).write.parquet(
+            os.path.join(base, "electronic_orders", name))
+        named = jobs.table_join_stream(spark, base, work=work, runs=1)
+    assert named.count() == named.select("partition", "offset").distinct().count() > 0
