@@ -10,16 +10,18 @@ from logweave.functions import avro
 from logweave.operators.aggregates import keyed_total, running_total
 from logweave.operators.joins import asof_join, interval_join
 from logweave.operators.partitioning import place_by_hash
-from logweave.operators.scan import RunningSum, segmented_scan
+from logweave.operators.scan import CarryForward, RunningSum, segmented_scan
 from logweave.operators.tables import latest_by_key, point_lookup
 from logweave.plans.users import user_state_table
 from logweave.session import fresh_path
 from logweave.sources import log_writer
+from logweave.sources.catalogue import NamedLog, register_log
 from logweave.sources.logs import read_table
 from logweave.sources.snapshots import current, merge_latest
 
 BAND_SECONDS = 30 * 60
 OUTPUT_PARTITIONS = 8
+COMBINED_LOG, COMBINED_SUBJECT = "combined_orders", "combined_orders-value"
 
 PAIR_KEY = ["appliance_partition", "appliance_offset", "electronic_partition", "electronic_offset"]
 
@@ -116,7 +118,7 @@ def combined_order_values(spark: SparkSession, base: str, rows: DataFrame) -> Da
     The record's ``time`` is the processing clock, as when the join runs.
     """
     schemas = read_table(spark, base, "schema_versions")
-    sid = avro.schema_id_of(schemas, "combined_orders-value")
+    sid = avro.schema_id_of(schemas, COMBINED_SUBJECT)
     fields = avro.schema_of_id(schemas, sid)
     vals = {f: F.col(f) for f, _, _ in fields}
     vals["time"] = F.unix_millis(F.current_timestamp())
@@ -126,13 +128,15 @@ def combined_order_values(spark: SparkSession, base: str, rows: DataFrame) -> Da
 
 
 def order_bundle_join(spark: SparkSession, base: str) -> DataFrame:
-    """Write the combined orders log and return its records."""
+    """Write the combined orders log, which later jobs find by its name, and return its records."""
     rows = bundles(spark, base)
     framed = combined_order_values(spark, base, rows)
     log = fresh_path(spark, "combined-orders")
     receipts = log_writer.append(spark, log, framed.withColumnRenamed("ts", "pair_ts")
                                  .withColumn("ts", F.col("pair_ts")),
-                                 "0", ["pair_ts", *PAIR_KEY], "combined_orders")
+                                 "0", ["pair_ts", *PAIR_KEY], COMBINED_LOG)
+    schema_id = avro.schema_id_of(read_table(spark, base, "schema_versions"), COMBINED_SUBJECT)
+    register_log(spark, COMBINED_LOG, NamedLog(log, schema_id))
     return receipts.select(*[F.col(c) for c in BUNDLE_COLUMNS])
 
 
@@ -220,6 +224,26 @@ def product_price_running(spark: SparkSession, base: str) -> DataFrame:
                            "running_total")
 
 
+# A price of 0.0 is unset and takes the product's last set price.
+UNSET_PRICES_FILLED_SQL = """
+SELECT partition, "offset", electronic_id, price, CASE WHEN price <> 0 THEN price ELSE coalesce(last_value(
+  CASE WHEN price <> 0 THEN price END IGNORE NULLS) OVER (PARTITION BY electronic_id ORDER BY ts, partition, "offset"
+  ROWS UNBOUNDED PRECEDING), 0.0) END AS filled_price
+FROM electronic_orders
+"""
+
+
+def unset_prices_filled(spark: SparkSession, base: str) -> DataFrame:
+    """Orders without a price take the one at which their product last sold; written as a log keyed by product."""
+    e = read_table(spark, base, "electronic_orders").select("partition", "offset", "ts", "electronic_id", "price")
+    scanned = segmented_scan(e.withColumns({"is_set": F.col("price") != 0, "sold_at": F.col("price")}), ["electronic_id"],
+                             ["ts", "partition", "offset"], carries=[CarryForward("is_set", ["sold_at"])])
+    filled = scanned.select(*e.columns, F.coalesce("last_sold_at", "price").alias("filled_price"))
+    log = fresh_path(spark, "orders-completed")
+    append_product_log(spark, log, filled, "0", "electronic_orders_completed")
+    return read_product_log(spark, log, "electronic_id string, price double, filled_price double")
+
+
 def order_label(order_id: Column, product: Column) -> Column:
     return F.concat(F.lit("Order="), order_id, F.lit(", Product="), product)
 

@@ -59,20 +59,27 @@ def append(spark: SparkSession, log: str, records: DataFrame, batch_id: str,
     rows read back with ``topic``, ``partition`` and ``offset``; a failed
     write raises.  A committed batch is returned as it was written.
     """
-    data = f"{log}/data/batch={batch_id}"
-    schema = T.StructType([*(f for f in records.schema if f.name != "offset"), T.StructField("offset", T.LongType()),
-                           T.StructField("topic", T.StringType())])
     if committed(spark, log, batch_id):
-        return spark.read.schema(schema).parquet(data)
-    starts = end_offsets(spark, log)
+        return _stored(spark, log, records, batch_id)
+    written = store(spark, log, records, batch_id, order, topic)
+    ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
+    ends.write.mode("overwrite").parquet(f"{log}/end_offsets/batch={batch_id}")
+    return written
+
+
+def store(spark: SparkSession, log: str, records: DataFrame, batch_id: str, order: list[str], topic: str) -> DataFrame:
+    """The first half of :func:`append`: write a batch's records, which readers don't see until it is committed."""
     positioned = row_position(records, ["partition"], order, "_pos")
     # one row per log partition: bounded by the partition count
-    numbered = (positioned.join(F.broadcast(starts), on="partition", how="left")
+    numbered = (positioned.join(F.broadcast(end_offsets(spark, log)), on="partition", how="left")
                 .withColumn("offset", F.coalesce(F.col("end_offset"), F.lit(0)) + F.col("_pos"))
                 .drop("_pos", "end_offset")
                 .withColumn("topic", F.lit(topic)))
-    numbered.write.mode("overwrite").partitionBy("partition").parquet(data)
-    written = spark.read.schema(schema).parquet(data)
-    ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    ends.write.mode("overwrite").parquet(f"{log}/end_offsets/batch={batch_id}")
-    return written
+    numbered.write.mode("overwrite").partitionBy("partition").parquet(f"{log}/data/batch={batch_id}")
+    return _stored(spark, log, records, batch_id)
+
+
+def _stored(spark: SparkSession, log: str, records: DataFrame, batch_id: str) -> DataFrame:
+    schema = T.StructType([*(f for f in records.schema if f.name != "offset"), T.StructField("offset", T.LongType()),
+                           T.StructField("topic", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{log}/data/batch={batch_id}")
