@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def mine_phrases(documents: DataFrame, threshold: int = 100, longest: int = 5,
     if longest > 2:
         survivors |= _surviving(texts, tuple(range(3, longest + 1)), survivors, threshold, parts, block_words)
     path = fresh_path(spark, "phrases")
-    _exact_counts(texts, survivors, longest, threshold, block_words).write.parquet(path)
+    _exact_counts(texts, survivors, longest, threshold, parts, block_words).write.parquet(path)
     return _scored(spark.read.parquet(path))
 
 
@@ -227,34 +228,64 @@ def _map_rows(hashes: np.ndarray) -> pa.RecordBatch:
         [pa.array([first], pa.int64()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["first", "bits"])
 
 
-def _exact_counts(texts: DataFrame, survivors: np.ndarray, longest: int, threshold: int, block_words: int) -> DataFrame:
-    """``lang, words, f`` of all phrases that reach the threshold, and of the empty phrase: the number of all words."""
+def _exact_counts(texts: DataFrame, survivors: np.ndarray, longest: int, threshold: int, parts: int,
+                  block_words: int) -> DataFrame:
+    """``lang, phrase, f`` of all phrases that reach the threshold, and of the empty phrase: the number of all words.
+
+    As before, each block sends one list per hash partition, and the partitions add them up.
+    """
     marked = texts.sparkSession.sparkContext.broadcast(survivors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, block_words):
-            langs, phrases, counts = [], [], []
+            text_hashes = WordHashes().of([lang.encode() for lang in block.langs])
+            starts_of, part_of, phrases, counts = [], [], [], []
             for length, starts, hashes in block.phrases(longest, marked.value):
                 if length == 1:
-                    texts_of = np.searchsorted(block.ends, starts, "right")
-                    for text, n in zip(*np.unique(texts_of, return_counts=True), strict=True):
-                        langs.append(block.langs[text])
-                        phrases.append(b"")
-                        counts.append(n)
+                    n_words = np.bincount(np.searchsorted(block.ends, starts, "right"), minlength=len(block.langs))
                 stay = _marked(marked.value, hashes)
-                _, first, n = np.unique(hashes[stay], return_index=True, return_counts=True)
+                found, first, n = np.unique(hashes[stay], return_index=True, return_counts=True)
                 at = starts[stay][first]
-                langs += [block.langs[text] for text in np.searchsorted(block.ends, at, "right")]
+                starts_of.append(np.searchsorted(block.ends, at, "right"))
+                part_of.append(_part_of(found, parts))
                 phrases += [b" ".join(block.words[i:i + length]) for i in at.tolist()]
-                counts += n.tolist()
-            found = pa.table({"lang": langs, "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                              "f": pa.array(counts, pa.int64())})
-            yield from found.group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(
-                ["lang", "phrase", "f"]).to_batches()
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(
-        F.sum("f").alias("f"))
-    return counted.where((F.col("f") >= threshold) | (F.col("phrase") == ""))
+                counts.append(n)
+            texts_of = np.concatenate([*starts_of, np.arange(len(block.langs))])
+            phrases += [b""] * len(block.langs)
+            yield from _by_part(pa.table({
+                "part": np.concatenate([*part_of, _part_of(text_hashes, parts)]),
+                "lang": pa.array(block.langs).take(pa.array(texts_of)),
+                "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                "f": np.concatenate([*counts, n_words])}))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, pending = _EMPTY, []
+        for batch in batches:
+            pending.append(pa.table({name: batch[name].flatten() for name in _EMPTY.column_names}))
+            if sum(map(len, pending)) > max(len(total), block_words):
+                total, pending = _added([total, *pending]), []
+        total = _added([total, *pending])
+        yield from total.filter((pc.field("f") >= threshold) | (pc.field("phrase") == "")).to_batches()
+
+    lists = texts.mapInArrow(count, "part int, lang array<string>, phrase array<string>, f array<long>")
+    return lists.repartition("part").mapInArrow(add, "lang string, phrase string, f long")
+
+
+_EMPTY = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "f": pa.array([], pa.int64())})
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    total = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("f", "sum")])
+    return total.rename_columns({"f_sum": "f"}).select(_EMPTY.column_names)
+
+
+def _by_part(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row per hash partition, with its rows as lists."""
+    rows = rows.sort_by("part").combine_chunks()
+    numbers, starts = np.unique(rows["part"].to_numpy(), return_index=True)
+    offsets = pa.array(np.r_[starts, len(rows)], pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, rows[name].chunk(0)) for name in _EMPTY.column_names]
+    yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *lists], ["part", *_EMPTY.column_names])
 
 
 def _scored(frequent: DataFrame) -> DataFrame:
