@@ -2,14 +2,15 @@
 
 A value is read as a number within its format (all valid card numbers of one
 length, all days of two centuries, ...), permuted by a keyed Feistel network
-and written back.  Equal values get equal pseudonyms in every document, no two
-values share one, and no value stays as it was.
+and written back in the form found.  Equal values get equal pseudonyms in every
+document and every spelling, no two values share one, and no value stays as it was.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import cache
@@ -119,30 +120,38 @@ def _iban(value: str, permute: Permute) -> str | None:
     return "".join(c if c == " " else next(new) for c in value)
 
 
+def _rewritten(value: str, digits: str) -> str:
+    """``value`` with its digits replaced in turn, its signs as they are."""
+    new = iter(digits)
+    return "".join(next(new) if c.isdigit() else c for c in value)
+
+
+def _north_american(digits: str, permute: Permute) -> str:
+    """The last ten digits permuted as one number, whether a country code stands before them or not."""
+    area = [_AREA, _DIGITS, _DIGITS]
+    number, alphabets = digits[-10:], area + area + [_DIGITS] * 4
+    if number[0] not in _AREA or number[3] not in _AREA:
+        alphabets = [_DIGITS] * 10
+    return digits[:-10] + _letters(number, alphabets, "North American phone", permute)
+
+
 def _national_phone(value: str, permute: Permute) -> str | None:
     digits = re.sub(r"\D", "", value)
-    if digits[0] == "0":
-        if not 9 <= len(digits) <= 12:
-            return None
-        alphabets = ["", _NONZERO, *[_DIGITS] * (len(digits) - 2)]
-    else:
-        area = [_AREA, _DIGITS, _DIGITS]
-        alphabets = [""] * (len(digits) - 10) + area + area + [_DIGITS] * 4
-    new = iter(_letters(digits, alphabets, "national phone", permute))
-    return "".join(next(new) if c.isdigit() else c for c in value)
+    if digits[0] != "0":
+        return _rewritten(value, _north_american(digits, permute))
+    if not 9 <= len(digits) <= 12:
+        return None
+    alphabets = ["", _NONZERO, *[_DIGITS] * (len(digits) - 2)]
+    return _rewritten(value, _letters(digits, alphabets, "national phone", permute))
 
 
 def _phone(value: str, permute: Permute) -> str | None:
-    places = [i for i, c in enumerate(value) if c.isdigit()]
-    if not 8 <= len(places) <= 15:
+    digits = re.sub(r"\D", "", value)
+    if not 8 <= len(digits) <= 15:
         return None
-    alphabets = [""] * len(value)
-    american = value.startswith("+1") and len(places) == 11
-    for n, i in enumerate(places[1 if american else 2:]):
-        alphabets[i] = _AREA if american and n in (0, 3) else _DIGITS
-    if any(a and c not in a for a, c in zip(alphabets, value, strict=True)):
-        alphabets = [_DIGITS if a else "" for a in alphabets]
-    return _letters(value, alphabets, "phone", permute)
+    if digits[0] == "1" and len(digits) == 11:
+        return _rewritten(value, _north_american(digits, permute))
+    return _rewritten(value, _letters(digits, ["", "", *[_DIGITS] * (len(digits) - 2)], "phone", permute))
 
 
 def _email(value: str, permute: Permute) -> str | None:
@@ -162,29 +171,27 @@ def _address(value: str, permute: Permute) -> str | None:
 
 
 @cache
-def _late_days() -> list[date]:
-    """Days after the twelfth, the only ones that are surely written month first."""
-    days = (_LAST_DAY - _FIRST_DAY).days + 1
-    return [d for d in (_FIRST_DAY + timedelta(i) for i in range(days)) if d.day > 12]
+def _days(late: bool) -> list[date]:
+    """All days after the twelfth of their month, or all others.
+
+    The two kinds are permuted apart: written month first, only a late day can be told from one written day first.
+    """
+    days = (_FIRST_DAY + timedelta(i) for i in range((_LAST_DAY - _FIRST_DAY).days + 1))
+    return [d for d in days if (d.day > 12) == late]
 
 
 def _date(value: str, permute: Permute) -> str | None:
     a, sign, b, _, c = re.split(r"([-/.])", value)
-    for year, month, day, late in ((a, b, c, False), (c, b, a, False), (c, a, b, True)):
+    for (year, month, day), written in (((a, b, c), "%Y{0}%m{0}%d"), ((c, b, a), "%d{0}%m{0}%Y"),
+                                        ((c, a, b), "%m{0}%d{0}%Y")):
         try:
             old = date(int(year), int(month), int(day))
         except ValueError:
             continue
-        if len(year) != 4 or not _FIRST_DAY <= old <= _LAST_DAY:
-            continue
-        if late:
-            days = _late_days()
-            new = days[permute("late date", len(days), days.index(old))]
-            return f"{new:%m}{sign}{new:%d}{sign}{new:%Y}"
-        size = (_LAST_DAY - _FIRST_DAY).days + 1
-        new = _FIRST_DAY + timedelta(permute("date", size, (old - _FIRST_DAY).days))
-        return sign.join((f"{new:%Y}", f"{new:%m}", f"{new:%d}") if len(a) == 4 else
-                         (f"{new:%d}", f"{new:%m}", f"{new:%Y}"))
+        if len(year) == 4 and _FIRST_DAY <= old <= _LAST_DAY:
+            days = _days(old.day > 12)
+            new = days[permute("date", len(days), bisect_left(days, old))]
+            return new.strftime(written.format(sign))
     return None
 
 
@@ -235,18 +242,20 @@ class Pseudonymiser:
         return self._permutation(purpose, size)(number)
 
     def replacements(self, text: str) -> Iterator[tuple[int, int, str, str]]:
-        taken: list[tuple[int, int, str, str]] = []
+        found: list[tuple[int, int, str, str]] = []
+        taken = bytearray(len(text))
         for kind, (pattern, replace) in FORMATS.items():
             if _SIGNS.get(kind, "") not in text:
                 continue
             for start, value in _candidates(kind, pattern, text):
                 end = start + len(value)
-                if any(a < end and start < b for a, b, _, _ in taken):
+                if taken.find(1, start, end) >= 0:
                     continue
                 new = replace(value, self.permute)
                 if new is not None:
-                    taken.append((start, end, kind, new))
-        return iter(sorted(taken))
+                    found.append((start, end, kind, new))
+                    taken[start:end] = b"\1" * (end - start)
+        return iter(sorted(found))
 
     def apply(self, text: str) -> dict:
         parts, replaced, at = [], [], 0
