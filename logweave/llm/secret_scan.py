@@ -21,10 +21,14 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
+#: what a text with any of them has, for Spark to look for before Python does
+_ANY_PATTERN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
+                r"|AKIA[A-Z0-9]{14}|[0-9a-f]{16}")
 #: whole words that could be a credential or hold one between signs
 CANDIDATE = re.compile(r"(?<![\w+/.=-])[A-Za-z0-9+/_.=-]{12,}(?![\w+/=-])")
 _LEAST = 12
 ORDINARY = "ordinary"
+_LABELLED = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
 _SPANS = "array<struct<kind: string, start: long, end: long, log_odds: double>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                  ("log_odds", pa.float64())]))
@@ -44,21 +48,28 @@ def pattern_matches(text: str) -> list[tuple[int, int, str, str]]:
 def labelled_strings(documents: DataFrame, max_documents: int = 4000) -> DataFrame:
     """``kind`` and ``value`` of credentials and ordinary candidate words, as the patterns label them.
 
-    Reads a sample of about ``max_documents`` documents.
+    Credentials come from all documents, so that no rare format is missing however
+    large the corpus is; ordinary words from a sample of about ``max_documents``.
     """
     @F.arrow_udf("array<struct<kind: string, value: string>>")
-    def label(texts: pa.Array) -> pa.Array:
+    def credentials(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"kind": kind, "value": value} for _, _, kind, value in pattern_matches(t.as_py() or "")]
+                         for t in texts], _LABELLED)
+
+    @F.arrow_udf("array<struct<kind: string, value: string>>")
+    def ordinary(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             text = text.as_py() or ""
             matches = pattern_matches(text)
-            out.append([{"kind": kind, "value": value} for _, _, kind, value in matches] + [
-                {"kind": ORDINARY, "value": m[0]} for m in CANDIDATE.finditer(text)
-                if not any(start < m.end() and m.start() < end for start, end, _, _ in matches)])
-        return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
-
-    sample = hashed_sample(documents.select("doc_id", "text"), max_documents, "doc_id", "text")
-    return sample.select(F.explode(label("text")).alias("x")).select("x.kind", "x.value")
+            out.append([{"kind": ORDINARY, "value": m[0]} for m in CANDIDATE.finditer(text)
+                        if not any(start < m.end() and m.start() < end for start, end, _, _ in matches)])
+        return pa.array(out, _LABELLED)
+
+    texts = documents.select("doc_id", "text")
+    sample = hashed_sample(texts, max_documents, "doc_id", "text")
+    found = texts.where(F.col("text").rlike(_ANY_PATTERN)).select(F.explode(credentials("text")).alias("x"))
+    return found.unionByName(sample.select(F.explode(ordinary("text")).alias("x"))).select("x.kind", "x.value")
 
 
 def learn_formats(labelled: DataFrame, max_examples: int = 5000) -> dict[str, FormatAutomaton]:

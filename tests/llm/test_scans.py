@@ -102,6 +102,9 @@ def test_formats_are_learnt_and_held_out_strings_recognised(spark, documents, od
     assert len(found) >= 90 and set(found) <= set(tokens)
     assert row.struck == re.sub("|".join(map(re.escape, found)), "[SECRET]", text)
     assert find_secrets(odd_documents, formats).where("size(secrets) > 0").count() == 0
+    # one credential in many documents: a sample of two wouldn't have it
+    rare = documents(*((i, f"plain words of document number{i}") for i in range(300)), (300, "token = abcdefghijkl-1"))
+    assert [r.value for r in labelled_strings(rare, 2).where("kind = 'assign'").collect()] == ["abcdefghijkl-1"]
     assert learn_formats(labelled_strings(no_documents)) == {}
     assert find_secrets(no_documents, {}).count() == 0
 
@@ -153,6 +156,31 @@ def test_pseudonyms_keep_format_and_link_equal_values(documents, odd_documents,
     assert kept.count() == 0 and pseudonymise(no_documents, "key").count() == 0
 
 
+def test_equal_values_share_a_pseudonym_in_every_spelling():
+    # made-up personal data
+    names = Pseudonymiser(b"key")
+
+    def digits(value):
+        new = names.apply(value)["text"]
+        assert new != value
+        return re.sub(r"\D", "", new)
+
+    numbers = {digits(v)[-10:] for v in ("+1 415-555-0134", "+14155550134", "(415) 555-0134", "1-415-555-0134")}
+    assert len(numbers) == 1
+    assert digits("+44 20 7946 0018") == digits("+442079460018") == digits("+44 (20) 7946-0018")
+    for day in ("28", "03"):
+        year_first, day_first = digits(f"2001-02-{day}"), digits(f"{day}.02.2001")
+        assert year_first == day_first[4:] + day_first[2:4] + day_first[:2]
+    month_first = digits("02/28/2001")
+    assert digits("2001-02-28") == month_first[4:] + month_first[:4]
+
+
+def test_many_values_in_one_text_take_linear_time():
+    # made-up addresses; comparing each with all others would take hours
+    text = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))
+    assert len(Pseudonymiser(b"key").apply(text)["replaced"]) == 100_000
+
+
 def test_national_phones_grouped_cards_and_ibans_are_replaced():
     # made-up personal data
     names = Pseudonymiser(b"key")

@@ -138,3 +138,10 @@ def test_pipeline_keeps_clean_documents_once(spark, sf, data_dir):
     ids = [r.doc_id for r in done.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) > 600
     assert run(spark, os.path.join(data_dir, "odd")).count() > 600
+
+
+def test_different_texts_that_share_an_id_stay(spark, documents):
+    """Made-up rows: one id with two texts and a repeated row."""
+    texts = [" ".join(f"{word}{i}" for i in range(80)) for word in ("first", "second")]
+    kept = dict(STAGES)["near duplicates"](spark, documents((1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0])), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (1, texts[1])]
