@@ -24,10 +24,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, once; rows without an id all stay."""
+    """Keep the document with the smallest id of each group, once; rows without an id all stay.
+
+    Rows that share an id but not their text are different documents, and stay if the id does.
+    """
     groups = near_duplicate_groups(spark, docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(
         docs.where("doc_id is null"))
 
 
