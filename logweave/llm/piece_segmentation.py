@@ -5,8 +5,9 @@ Viterbi pass gives every position the best score of any path to it.  These
 scores are exact estimates for an A* search from the end of the text
 backwards, which therefore meets complete paths in order of their score.
 
-No piece goes on after a space or a line break, so a text's lattice is a chain
-of small ones, its chunks.  The forward pass runs once for each different chunk
+No piece has a space after another character, or a line break, so a text's
+lattice is a chain of small ones, its chunks: each run of spaces with the word
+after it.  The forward pass runs once for each different chunk
 of a batch; the search only enters chunks whose second-best segmentation costs
 least, as no other can be part of the n best.
 """
@@ -26,11 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = "▁"
-#: models give this score, or less, to pieces that segmentation must not use
-UNUSABLE = -1e9
+#: pieces of merged spaces have this score in place of one by frequency
+UNSCORED = -1e9
 #: what a character without a piece scores below the worst piece
 _UNKNOWN_PENALTY = 10.0
-_CHUNK = re.compile(r"[ \n][^ \n]*")
+_CHUNK = re.compile(r"(?: +|\n)[^ \n]*")
 #: longer chunks, such as text without spaces, are segmented one by one
 _SHORT = 32
 _BLOCK_CHARS = 2_000_000
@@ -43,23 +44,30 @@ _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list
 
 
 class PieceModel:
-    """Pieces and scores of a model file; characters without a piece are written as bytes."""
+    """Pieces and scores of a model file; characters without a piece are written as bytes.
+
+    Pieces come by frequency, so one without a score of its own takes that of the next piece with one.
+    A ``ValueError`` tells of pieces that go on over a space or a line break.
+    """
 
     def __init__(self, data: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.written = [b""] * model.get_piece_size()
         self.bytes = [0] * 256
         self.pieces: dict[str, tuple[int, float]] = {}
-        for i in range(model.get_piece_size()):
+        following = UNSCORED
+        for i in reversed(range(model.get_piece_size())):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
                 self.written[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.written[i] = piece.replace(_SPACE, " ").encode()
                 text = piece.replace(_SPACE, " ")
-                if model.get_score(i) > UNUSABLE and " " not in text[1:] and "\n" not in text:
-                    self.pieces[text] = i, model.get_score(i)
+                if " " in text.lstrip(" ") or "\n" in text:
+                    raise ValueError(f"piece {piece!r} crosses words")
+                self.written[i] = text.encode()
+                following = model.get_score(i) if model.get_score(i) > UNSCORED else following
+                self.pieces[text] = i, following
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - _UNKNOWN_PENALTY
         keys = np.array([_hash_of(p) for p in self.pieces], np.uint64)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -23,7 +24,7 @@ def _all_scores(model, text):
 
 def test_segmentations_are_the_best_ones_and_decode_exactly(model):
     pieces, rng = PieceModel(model), random.Random(4)
-    texts = ["the cat", "é ß\tx", "a  b\n", "▁ literal", "漢字"] + [
+    texts = ["the cat", "é ß\tx", "a  b\n", "\n    if x:", "     ", "▁ literal", "漢字"] + [
         "".join(rng.choices("ab the\n", k=9)) for _ in range(30)]
     for text, code in zip(texts, pieces.encode(texts, 5).to_pylist(), strict=True):
         expected = _all_scores(pieces, f" {text}")[:5]
@@ -36,6 +37,14 @@ def test_segmentations_are_the_best_ones_and_decode_exactly(model):
             assert pieces.decode(ids) == text
 
 
+def test_every_piece_of_the_model_can_be_used(model):
+    known, pieces = sentencepiece.SentencePieceProcessor(model_proto=model), PieceModel(model)
+    assert set(pieces.pieces) == {known.id_to_piece(i).replace("▁", " ") for i in range(known.get_piece_size())
+                                  if not (known.is_byte(i) or known.is_control(i) or known.is_unknown(i))}
+    code = pieces.encode(["if x:\n" + " " * 16 + "y"], 1).to_pylist()[0]
+    assert [i for i in code["pieces"] if known.id_to_piece(i).startswith("▁▁")]
+
+
 def test_pieces_of_odd_rows(odd_documents, no_documents, model):
     coded = encode_pieces(odd_documents, model)
     wrong = coded.where(decode_pieces("code.pieces", model) != F.coalesce("text", F.lit("")))
