@@ -250,10 +250,10 @@ def conform_records(spark: SparkSession, base: str) -> DataFrame:
                               ["name", "address", "user_id", "country", "phone", "email"]])
 
 
-def profile_rows(decoded: DataFrame) -> DataFrame:
-    """Usable user changelog rows (decodable or deletions) for as-of joins."""
+def profile_rows(decoded: DataFrame, fields: list[str] = ["name"]) -> DataFrame:
+    """Usable user changelog rows (decodable or deletions) with some profile fields, for as-of joins."""
     return decoded.where(usable()).select("key", "ts", "partition", "offset",
-                                        (F.col("status") == "deleted").alias("deleted"), "name")
+                                        (F.col("status") == "deleted").alias("deleted"), *fields)
 
 
 def user_state_table(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.plans import users
+from compare import duck
+from logweave.plans import logs, profiles, users
 
 FIELDS = {1: ["name", "address", "user_id", "country", "phone"],
           2: ["name", "address", "user_id", "country", "phone", "email"]}
@@ -104,3 +105,35 @@ def test_conforming_fills_unset_fields_only(spark, base):
 def test_decoding_reads_the_log_without_a_shuffle(spark, base):
     plan = users.decoded_changes(spark, base).select(F.col("status"))._jdf.queryExecution().toString()
     assert "Exchange" not in plan
+
+
+def held_changes(changes):
+    """Each user's changes that count, by time: (ts, row, record), the record None for a deletion."""
+    of_user = {}
+    usable = [(r, rec) for r, rec in changes if r.key is not None and (rec or not isinstance(r.value, bytes))]
+    for row, record in sorted(usable, key=lambda c: (c[0].ts, c[0].offset, c[0].partition)):
+        of_user.setdefault(row.key, {})[row.ts] = (row, record)
+    return {key: [(ts, *found) for ts, found in by_time.items()] for key, by_time in of_user.items()}
+
+
+def test_versions_of_profiles_last_until_the_next_change(spark, base, changes):
+    want = []
+    for key, held in held_changes(changes).items():
+        for (ts, row, record), after in zip(held, [*(h[0] for h in held[1:]), None]):
+            if record:
+                want.append((key, ts.timestamp(), after and after.timestamp(), row.partition, row.offset,
+                             record.get("email", ""), *(record[f] for f in FIELDS[1])))
+    versions = profiles.user_profile_versions(spark, base)
+    seconds = versions.withColumns({c: F.unix_micros(c) / 1e6 for c in ("valid_from", "valid_to")})
+    assert sorted(map(tuple, seconds.collect()), key=str) == sorted(want, key=str)
+
+
+def test_sales_count_where_the_user_lived(spark, base, changes):
+    held, want = held_changes(changes), {}
+    for order in duck(base, logs.ORDERS_WITHOUT_RETRIES_SQL).itertuples():
+        before = [record for ts, _, record in held.get(order.user_id, []) if ts.timestamp() <= order.ts.timestamp()]
+        country = before[-1]["country"] if before and before[-1] else "undefined"
+        n, revenue = want.get((order.ts.date(), country), (0, 0.0))
+        want[order.ts.date(), country] = n + 1, revenue + (0.0 if pd.isna(order.price) else order.price)
+    got = {(r.day, r.country): (r.orders, r.revenue) for r in profiles.country_sales_daily(spark, base).collect()}
+    assert got == {day: (n, pytest.approx(revenue)) for day, (n, revenue) in want.items()}
