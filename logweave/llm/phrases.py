@@ -42,7 +42,8 @@ def mine_phrases(documents: DataFrame, threshold: int = 100, longest: int = 5,
     lowest (the first of equal ones).  A phrase inside a longer one that occurs
     as often is left out.
 
-    ``block_words`` is what a task holds at a time.  Two phrases of a block share
+    A task holds the words of ``block_words`` at a time, and up to twice as many
+    counts that it has not sent on yet.  Two phrases of a block share
     a 64-bit hash with probability 2**-64.  Writes the frequent phrases under the
     checkpoint folder, as they can be too many to keep.
     """
@@ -166,21 +167,31 @@ def _surviving(texts: DataFrame, lengths: tuple[int, ...], survivors: np.ndarray
     before = texts.sparkSession.sparkContext.broadcast(survivors)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for block in _blocks(batches, block_words):
-            found = [h for n, _, h in block.phrases(lengths[-1], before.value) if n in lengths]
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            bounds = np.searchsorted(_part_of(hashes, parts), np.arange(parts + 1))
-            used = np.flatnonzero(np.diff(bounds))
-            mass = np.add.reduceat(counts, bounds[used]) if len(used) else counts[:0]
-            offsets = pa.array(np.r_[bounds[used], len(hashes)], pa.int32())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(used, pa.int32()), pa.array(mass, pa.int64()),
-                pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], ["part", "mass", "hashes", "counts"])
+            found, n = np.unique(np.concatenate([h for size, _, h in block.phrases(lengths[-1], before.value)
+                                                 if size in lengths]), return_counts=True)
+            hashes, counts = summed(np.concatenate([hashes, found]), np.concatenate([counts, n]))
+            if len(hashes) > 2 * block_words or counts.sum() > 1 << 30:
+                yield _summaries(hashes, counts, parts)
+                hashes, counts = hashes[:0], counts[:0]
+        if len(hashes):
+            yield _summaries(hashes, counts, parts)
 
     return _merged_summaries(texts.mapInArrow(summarise, _SUMMARY), threshold)
 
 
+def _summaries(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each hash partition that some of these sorted hashes fall into."""
+    bounds = np.searchsorted(_part_of(hashes, parts), np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(bounds))
+    offsets = pa.array(np.r_[bounds[used], len(hashes)], pa.int32())
+    return pa.RecordBatch.from_arrays([
+        pa.array(used, pa.int32()), pa.array(np.add.reduceat(counts, bounds[used]), pa.int64()),
+        pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
+        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], ["part", "mass", "hashes", "counts"])
+
+
 def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
