@@ -24,7 +24,7 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _BAD_FOR_STRING = ("OBJECT", "ARRAY")
 
 
-def _vtype(v: Column) -> Column:
+def variant_type(v: Column) -> Column:
     # Type name of a variant value; the leading word is enough (OBJECT<...>, ARRAY<...>).
     return F.regexp_extract(F.call_function("schema_of_variant", v), r"^([A-Z]+)", 1)
 
@@ -53,19 +53,19 @@ def strict_record(value: Column, string_fields: list[str], int_fields: list[str]
     known = string_fields + int_fields
     v = parsed if parsed is not None else parse(value)
     keys = F.json_object_keys(value)
-    is_object = v.isNotNull() & (_vtype(v) == "OBJECT") & keys.isNotNull()
+    is_object = v.isNotNull() & (variant_type(v) == "OBJECT") & keys.isNotNull()
     only_known = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in known]))) == 0
     ok = is_object & only_known
     out = {}
     for name in string_fields:
         x = _field(v, name)
-        t = _vtype(x)
+        t = variant_type(x)
         ok = ok & (x.isNull() | ~t.isin(*_BAD_FOR_STRING))
         out[name] = F.when(t == "VOID", F.lit(None).cast("string")).otherwise(
             F.call_function("try_variant_get", x, F.lit("$"), F.lit("string")))
     for name in int_fields:
         x = _field(v, name)
-        t = _vtype(x)
+        t = variant_type(x)
         s = F.call_function("try_variant_get", x, F.lit("$"), F.lit("string"))
         from_int = F.when(t.isin(*_INT_TYPES),
                           F.call_function("try_variant_get", x, F.lit("$"), F.lit("int")))
@@ -96,10 +96,10 @@ def lenient_record(value: Column, string_fields: list[str], int_fields: list[str
     for name in string_fields + int_fields:
         picked = F.try_element_at(F.map_values(F.map_filter(m, _name_is(name))), F.lit(1))
         if name in string_fields:
-            c = F.when(_vtype(picked) != "VOID",
+            c = F.when(variant_type(picked) != "VOID",
                        F.call_function("try_variant_get", picked, F.lit("$"), F.lit("string")))
         else:
-            c = F.when(_vtype(picked).isin(*_INT_TYPES),
+            c = F.when(variant_type(picked).isin(*_INT_TYPES),
                        F.call_function("try_variant_get", picked, F.lit("$"), F.lit("int")))
         out.append(c.alias(name))
     return F.when(m.isNotNull(), F.struct(*out))
@@ -107,7 +107,7 @@ def lenient_record(value: Column, string_fields: list[str], int_fields: list[str
 
 def is_json_object(value: Column) -> Column:
     v = F.call_function("try_parse_json", value)
-    return F.coalesce(v.isNotNull() & (_vtype(v) == "OBJECT"), F.lit(False))
+    return F.coalesce(v.isNotNull() & (variant_type(v) == "OBJECT"), F.lit(False))
 
 
 def to_json_all_fields(record: Column) -> Column:

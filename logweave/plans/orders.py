@@ -128,8 +128,12 @@ def combined_order_values(spark: SparkSession, base: str, rows: DataFrame) -> Da
 
 
 def order_bundle_join(spark: SparkSession, base: str) -> DataFrame:
+    """Combine the orders of both logs, write the combined orders log and return its records."""
+    return write_combined_orders(spark, base, bundles(spark, base))
+
+
+def write_combined_orders(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
     """Write the combined orders log, which later jobs find by its name, and return its records."""
-    rows = bundles(spark, base)
     framed = combined_order_values(spark, base, rows)
     log = fresh_path(spark, "combined-orders")
     receipts = log_writer.append(spark, log, framed.withColumnRenamed("ts", "pair_ts")

@@ -50,6 +50,19 @@ def read_log_folder(spark: SparkSession, log: str, schema: str | None = None) ->
         *(f"{log}/data/{b}" for b in batches))
 
 
+def stream_log_folder(spark: SparkSession, log: str, columns: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Positions and ``columns`` of a log written by :func:`append`, as a stream.
+
+    A broken-off append and its retry may both be delivered; they give a record the
+    same position, by which readers must tell copies.
+    """
+    reader = spark.readStream.schema(f"offset bigint, {columns}, batch string, partition int")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{log}/data").drop("batch")
+
+
 def append(spark: SparkSession, log: str, records: DataFrame, batch_id: str,
            order: list[str], topic: str) -> DataFrame:
     """Append ``records`` (with a ``partition`` column) as one batch; return receipts.

@@ -78,6 +78,13 @@ def next_batch(spark: SparkSession, table: str) -> int:
     return sum(exists(spark, f"{changes}/{name}/_SUCCESS") for name in list_dirs(spark, changes))
 
 
+def changed_keys(spark: SparkSession, table: str, key: str, since: int) -> DataFrame | None:
+    """The keys that batches from ``since`` on have written; None for a table without changes."""
+    if not exists(spark, f"{table}/changes"):
+        return None
+    return spark.read.parquet(f"{table}/changes").where(F.col("batch") >= since).select(key).distinct()
+
+
 def read_changes(spark: SparkSession, table: str, key: list[str], order: list[str] = (),
                  deleted: str | None = None, schema=None, batch_first: bool = True,
                  gains_columns: bool = False, until: int | None = None) -> DataFrame:

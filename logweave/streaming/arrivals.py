@@ -35,15 +35,15 @@ class Versions:
         self.table = BatchTable(spark, path, _VERSIONS, "bucket", DataFrame.distinct)
 
     def add(self, versions: DataFrame, batch_id: int) -> None:
-        self.table.add(versions.withColumn("bucket", _bucket("key")), batch_id)
+        self.table.add(versions.withColumn("bucket", key_bucket("key")), batch_id)
 
     def of_key(self, key: str) -> DataFrame:
-        found = self.table.read((F.col("bucket") == _bucket(F.lit(key))) & (F.col("key") == key))
+        found = self.table.read((F.col("bucket") == key_bucket(F.lit(key))) & (F.col("key") == key))
         return found.select(*VERSION_COLUMNS).distinct()
 
     def of_keys(self, rows: DataFrame, upto: int) -> DataFrame:
         """The versions that batches up to ``upto`` brought for the keys of some rows; opens only their buckets."""
-        buckets = [r.bucket for r in rows.select(_bucket("key").alias("bucket")).distinct().collect()]
+        buckets = [r.bucket for r in rows.select(key_bucket("key").alias("bucket")).distinct().collect()]
         found = self.table.read(F.col("bucket").isin(buckets) if buckets else F.lit(False), until=upto + 1)
         return found.join(rows.select("key").distinct(), "key", "left_semi").select(*VERSION_COLUMNS).distinct()
 
@@ -51,5 +51,5 @@ class Versions:
         return self.table.read().select(*VERSION_COLUMNS).distinct()
 
 
-def _bucket(key: Column | str) -> Column:
+def key_bucket(key: Column | str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")

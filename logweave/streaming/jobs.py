@@ -16,8 +16,9 @@ from logweave.plans import index_export, orders, sql_orders, users, widgets
 from logweave.sources.batch_tables import BatchTable
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents, read_index
-from logweave.sources.snapshots import read_changes, write_changes
+from logweave.sources.snapshots import changed_keys, next_batch, read_changes, write_changes
 from logweave.streaming.arrivals import Versions, unseen
+from logweave.streaming.order_flow import OrderFlow
 from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
@@ -116,7 +117,14 @@ def product_totals_stream(spark: SparkSession, base: str, work: str | None = Non
 def current_users_stream(spark: SparkSession, base: str, work: str | None = None,
                          max_files_per_trigger: int | None = None,
                          runs: int = RUNS) -> DataFrame:
-    """The current-users table maintained from the changelog stream.
+    """The current-users table maintained from the changelog stream."""
+    work = work or fresh_path(spark, "current-users-job")
+    _runs(runs=runs, fn=lambda: keep_current_users(spark, base, work, max_files_per_trigger))
+    return read_current_users(spark, work)
+
+
+def keep_current_users(spark: SparkSession, base: str, work: str, max_files_per_trigger: int | None = None) -> None:
+    """Bring the table of current users under ``work`` up to date with the changes that have arrived.
 
     Per user the streaming state keeps the candidate latest records (by
     offset and by time) and the partitions seen; each micro-batch writes
@@ -132,7 +140,7 @@ def current_users_stream(spark: SparkSession, base: str, work: str | None = None
         F.min("partition").alias("_pmin"), F.max("partition").alias("_pmax"),
         F.max_by(row, F.col("offset")).alias("_by_offset"),
         F.max_by(row, F.struct("ts", "partition", "offset")).alias("_by_time"))
-    table, ck = _path(spark, work, "current-users-stream"), _path(spark, work, "current-users-ck")
+    table, ck = _path(spark, work, CURRENT_USERS), _path(spark, work, "current-users-ck")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         pick = F.when(F.col("_pmin") == F.col("_pmax"), F.col("_by_offset")) \
@@ -140,12 +148,51 @@ def current_users_stream(spark: SparkSession, base: str, work: str | None = None
         changed = df.select("key", *[pick[c].alias(c) for c in rest])
         write_changes(changed.withColumn("_deleted", F.col("status") != "ok"), table, batch_id)
 
-    _runs(runs=runs, fn=lambda: run_available(state, ck, sink, output_mode="update"))
-    latest = read_changes(spark, table, ["key"], deleted="_deleted")
+    run_available(state, ck, sink, output_mode="update")
+
+
+CURRENT_USERS = "current-users-stream"
+_USER_ROW = ("key string, partition int, offset bigint, ts timestamp, status string, "
+             + ", ".join(f"{c} string" for c in users.V2_FIELDS) + ", _deleted boolean")
+
+
+def read_current_users(spark: SparkSession, work: str, until: int | None = None) -> DataFrame:
+    """The table of current users, now or as it was before batch ``until``."""
+    latest = read_changes(spark, f"{work.rstrip('/')}/{CURRENT_USERS}", ["key"], deleted="_deleted",
+                          schema=_USER_ROW, until=until)
     return latest.select("key", "partition", "offset",
                          F.coalesce(F.col("email"), F.lit("")).alias("email"), *users.V1_FIELDS)
 
 
+def users_reading(spark: SparkSession, work: str) -> int:
+    """A reader's place in the table of current users: the batch that it will see next."""
+    return next_batch(spark, f"{work.rstrip('/')}/{CURRENT_USERS}")
+
+
+def current_users_changes(spark: SparkSession, work: str, since: int) -> DataFrame:
+    """Users added, changed and deleted since a reader was at ``since``, with their profile now.
+
+    Only users that a batch touched since then are compared.  One written again
+    unchanged, or deleted and restored as before, isn't a change.
+    """
+    touched = changed_keys(spark, f"{work.rstrip('/')}/{CURRENT_USERS}", "key", since)
+    if touched is None:
+        return spark.createDataFrame([], "key string, change string, " + ", ".join(
+            f"{c} string" for c in PROFILE_COLUMNS))
+
+    def profiles(until: int | None, name: str) -> DataFrame:
+        now = read_current_users(spark, work, until).join(touched, "key", "left_semi")
+        return now.select("key", F.struct(*PROFILE_COLUMNS).alias(name))
+
+    both = profiles(since, "before").join(profiles(None, "after"), "key", "full")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "deleted").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        "key", change.alias("change"), *[F.col("after")[c].alias(c) for c in PROFILE_COLUMNS])
+
+
+PROFILE_COLUMNS = ["email", *users.V1_FIELDS]
+
+
 def sql_product_totals_stream(spark: SparkSession, base: str, work: str | None = None,
                               max_files_per_trigger: int | None = None,
                               runs: int = RUNS) -> DataFrame:
@@ -155,17 +202,22 @@ def sql_product_totals_stream(spark: SparkSession, base: str, work: str | None =
     copy counts once and files may land in any order.  Each micro-batch
     writes only the totals that it changed.
     """
-    src = stream_table(spark, base, "json_log", max_files_per_trigger) \
-        .where(F.col("topic") == "orders").dropDuplicates(["partition", "offset"])
-    totals = sql_orders.decode_orders(src).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
+    records = stream_table(spark, base, "json_log", max_files_per_trigger).where(F.col("topic") == "orders")
     table = _path(spark, work, "product-quantity-stream")
     ck = _path(spark, work, "product-quantity-stream-ck")
+    _runs(runs=runs, fn=lambda: keep_quantities(records, table, ck))
+    return read_quantities(spark, table)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_changes(df, table, batch_id)
 
-    _runs(runs=runs, fn=lambda: run_available(totals, ck, sink, output_mode="update"))
+def keep_quantities(records: DataFrame, table: str, checkpoint: str) -> None:
+    """Add the order records that have arrived in a stream to the total quantities in ``table``."""
+    src = records.dropDuplicates(["partition", "offset"])
+    totals = sql_orders.decode_orders(src).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
+    run_available(totals, checkpoint, lambda df, batch_id: write_changes(df, table, batch_id), output_mode="update")
+
+
+def read_quantities(spark: SparkSession, table: str) -> DataFrame:
     return read_changes(spark, table, ["product_id"], schema="product_id string, total_quantity bigint") \
         .select("product_id", "total_quantity")
 
@@ -248,15 +300,20 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
     return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
 
 
-def keep_order_store(spark: SparkSession, base: str, work: str, max_files_per_trigger: int | None = None) -> OrderStore:
-    """Bring the store of combined orders under ``work`` up to date with what has arrived since the last time."""
+def _orders_and_profiles(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Both order logs and the user changelog as one stream, told apart by ``side``."""
     logs = [_profile_stream(spark, base, max_files_per_trigger)]
     for side, name in ((APPLIANCE, "appliance_orders"), (ELECTRONIC, "electronic_orders")):
         log = stream_table(spark, base, name, max_files_per_trigger)
         product = F.col("appliance_id") if side == APPLIANCE else F.lit(None).cast("string")
         logs.append(log.select(F.lit(side).alias("side"), "key", "ts", "partition", "offset", "order_id",
                                product.alias("appliance_id")))
-    arrived = logs[0].unionByName(logs[1], allowMissingColumns=True).unionByName(logs[2], allowMissingColumns=True)
+    return logs[0].unionByName(logs[1], allowMissingColumns=True).unionByName(logs[2], allowMissingColumns=True)
+
+
+def keep_order_store(spark: SparkSession, base: str, work: str, max_files_per_trigger: int | None = None) -> OrderStore:
+    """Bring the store of combined orders under ``work`` up to date with what has arrived since the last time."""
+    arrived = _orders_and_profiles(spark, base, max_files_per_trigger)
     store = OrderStore(spark, f"{work.rstrip('/')}/order-store")
     run_available(arrived, f"{work.rstrip('/')}/order-store-ck", store.add)
     return store
@@ -270,6 +327,21 @@ def order_bundle_store(spark: SparkSession, base: str, work: str | None = None,
     return OrderStore(spark, f"{work.rstrip('/')}/order-store").read()
 
 
+def order_flow_daily(spark: SparkSession, base: str, work: str | None = None,
+                     max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """How many records of each day passed each stage of combining orders, counted while the logs are read.
+
+    The counts are up to date after every micro-batch.  Once the logs are read to
+    their end, the combined orders log is written from what the stream has stored.
+    """
+    work = work or fresh_path(spark, "order-flow-job")
+    flow = OrderFlow(spark, f"{work.rstrip('/')}/order-flow")
+    arrived = _orders_and_profiles(spark, base, max_files_per_trigger)
+    _runs(runs=runs, fn=lambda: run_available(arrived, f"{work.rstrip('/')}/order-flow-ck", flow.add))
+    orders.write_combined_orders(spark, base, flow.combined_orders())
+    return flow.counts()
+
+
 ENRICH_COLUMNS = ["partition", "offset", "user_id", "order_id", "price", "user_name"]
 
 

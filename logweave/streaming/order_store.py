@@ -21,7 +21,7 @@ PROFILE, APPLIANCE, ELECTRONIC = 0, 1, 2
 
 _ORDERS = ("side int, key string, ts timestamp, partition int, offset bigint, order_id string, "
            "appliance_id string, day int")
-_PAIRS = ("user_id string, appliance_partition int, appliance_offset bigint, electronic_partition int, "
+PAIR_COLUMNS = ("user_id string, appliance_partition int, appliance_offset bigint, electronic_partition int, "
           "electronic_offset bigint, ts timestamp, electronic_order_id string, appliance_order_id string, "
           "appliance_id string")
 
@@ -40,18 +40,23 @@ class OrderStore:
     def __init__(self, spark: SparkSession, path: str):
         self.orders = BatchTable(spark, f"{path}/orders", _ORDERS, "day")
         self.profiles = Versions(spark, f"{path}/profiles")
-        self.pairs = BatchTable(spark, f"{path}/latest", _PAIRS, fold=_latest)
+        self.pairs = BatchTable(spark, f"{path}/latest", PAIR_COLUMNS, fold=_latest)
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in a batch of orders and profiles, told apart by ``side``; running a batch again changes nothing."""
+        _, pairs = self.combine(arrived, batch_id)
+        self.pairs.add(_latest(pairs), batch_id)
+
+    def combine(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch; returns its orders that hadn't arrived before, and the pairs that these complete."""
         self.profiles.add(arrived.where(F.col("side") == PROFILE), batch_id)
-        placed = arrived.where((F.col("side") != PROFILE) & F.col("key").isNotNull())
+        placed = arrived.where(F.col("side") != PROFILE)
         before, new = unseen(placed, self.orders, ["side", "partition", "offset"], batch_id, days_around=1)
         new = self.orders.add(new, batch_id)
         known = before.unionByName(new)
         pairs = orders.order_pairs(_side(new, APPLIANCE), _side(known, ELECTRONIC)).unionByName(
             orders.order_pairs(_side(before, APPLIANCE), _side(new, ELECTRONIC)))
-        self.pairs.add(_latest(pairs), batch_id)
+        return new, pairs
 
     def read(self, user_id: str | None = None) -> DataFrame:
         """The latest combined order of every user that has one, or of one user."""
@@ -64,4 +69,4 @@ class OrderStore:
 
 
 def _side(rows: DataFrame, side: int) -> DataFrame:
-    return rows.where(F.col("side") == side)
+    return rows.where((F.col("side") == side) & F.col("key").isNotNull())
