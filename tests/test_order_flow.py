@@ -35,7 +35,7 @@ def test_counts_equal_the_batch_job_whatever_arrives_first(spark, data_dir, scra
     land(F.lit(True), "electronic_orders")
     found = jobs.order_flow_daily(spark, base, work, runs=1)
 
-    pairs = orders.bundles(spark, odd)
+    pairs = orders.bundles(spark, odd).cache()
     expected = daily(pairs, "paired").unionByName(daily(pairs.where("user_name <> ''"), "named"))
     for name in LOGS[:2]:
         expected = expected.unionByName(daily(read_table(spark, odd, name), name))
