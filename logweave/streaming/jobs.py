@@ -19,7 +19,7 @@ from logweave.sources.search_index import index_documents, read_index
 from logweave.sources.snapshots import changed_keys, next_batch, read_changes, write_changes
 from logweave.streaming.arrivals import Versions, unseen
 from logweave.streaming.order_flow import OrderFlow
-from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore
+from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore, RecentOrders
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
 
@@ -222,21 +222,23 @@ def read_quantities(spark: SparkSession, table: str) -> DataFrame:
         .select("product_id", "total_quantity")
 
 
+LATE_ALLOWANCE_HOURS = 24
 LATE_ALLOWANCE = "24 hours"
 
 
-def order_pair_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stream-stream join of the two order logs; records up to 24 hours late still join."""
-    a = stream_table(spark, base, "appliance_orders").withWatermark("ts", LATE_ALLOWANCE)
-    e = stream_table(spark, base, "electronic_orders").withWatermark("ts", LATE_ALLOWANCE)
-    return orders.order_pairs(a, e)
+def late_join(spark: SparkSession, base: str, work: str | None = None,
+              max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
+    """Join of the two order logs, read as streams; records up to 24 hours late still join."""
+    logs = _order_streams(spark, base, max_files_per_trigger)
+    recent = RecentOrders(spark, _path(spark, work, "late-join-orders"), LATE_ALLOWANCE_HOURS)
+    out, ck = _path(spark, work, "late-join"), _path(spark, work, "late-join-ck")
 
+    def sink(df: DataFrame, batch_id: int) -> None:
+        recent.pairs(df, batch_id).select("user_id", *orders.PAIR_KEY, "ts") \
+            .write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def late_join(spark: SparkSession, base: str) -> DataFrame:
-    pairs = order_pair_stream(spark, base)
-    out, ck = fresh_path(spark, "late-join"), fresh_path(spark, "late-join-ck")
-    _runs(lambda: run_available(pairs, ck, batch_writer(out)))
-    return read_batches(spark, out).select("user_id", *orders.PAIR_KEY, "ts")
+    _runs(runs=runs, fn=lambda: run_available(logs[0].unionByName(logs[1]), ck, sink))
+    return read_batches(spark, out, orders.BUNDLE_SCHEMA).select("user_id", *orders.PAIR_KEY, "ts")
 
 
 def _profile_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -300,15 +302,23 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
     return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
 
 
-def _orders_and_profiles(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Both order logs and the user changelog as one stream, told apart by ``side``."""
-    logs = [_profile_stream(spark, base, max_files_per_trigger)]
+def _order_streams(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> list[DataFrame]:
+    """The appliance and the electronic order log as streams with the same columns, told apart by ``side``."""
+    logs = []
     for side, name in ((APPLIANCE, "appliance_orders"), (ELECTRONIC, "electronic_orders")):
         log = stream_table(spark, base, name, max_files_per_trigger)
         product = F.col("appliance_id") if side == APPLIANCE else F.lit(None).cast("string")
         logs.append(log.select(F.lit(side).alias("side"), "key", "ts", "partition", "offset", "order_id",
                                product.alias("appliance_id")))
-    return logs[0].unionByName(logs[1], allowMissingColumns=True).unionByName(logs[2], allowMissingColumns=True)
+    return logs
+
+
+def _orders_and_profiles(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Both order logs and the user changelog as one stream, told apart by ``side``."""
+    both = _profile_stream(spark, base, max_files_per_trigger)
+    for log in _order_streams(spark, base, max_files_per_trigger):
+        both = both.unionByName(log, allowMissingColumns=True)
+    return both
 
 
 def keep_order_store(spark: SparkSession, base: str, work: str, max_files_per_trigger: int | None = None) -> OrderStore:

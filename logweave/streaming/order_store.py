@@ -30,6 +30,36 @@ def _latest(pairs: DataFrame) -> DataFrame:
     return latest_by_key(pairs, ["user_id"], orders.STORE_ORDER)
 
 
+class RecentOrders:
+    """The pairs that each batch of orders completes, with orders up to ``allowance_hours`` late.
+
+    An order is late by its distance from the newest one of earlier batches, in the log that
+    is less far on.  One later than allowed is left out, and stored orders that only such
+    ones could meet aren't opened again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, allowance_hours: int):
+        self.orders = BatchTable(spark, f"{path}/orders", _ORDERS, "day")
+        self.newest = BatchTable(spark, f"{path}/newest", "side int, micros bigint")
+        self.spark, self.allowance = spark, allowance_hours * 3_600_000_000
+
+    def pairs(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of orders and join it with itself and those near it; running a batch again changes nothing."""
+        micros = F.unix_micros("ts")
+        placed = arrived.withColumn("day", F.unix_date(F.to_date("ts")))
+        newest = {r.side: r.micros for r in self.newest.read(until=batch_id).groupBy("side").agg(
+            F.max("micros").alias("micros")).collect()}
+        if len(newest) == 2:
+            placed = placed.where(micros > min(newest.values()) - self.allowance)
+        # at most one row per log and day that the batch spans
+        found = placed.groupBy("side", "day").agg(F.max(micros).alias("micros")).collect()
+        self.newest.add(self.spark.createDataFrame([(r.side, r.micros) for r in found], "side int, micros bigint"),
+                        batch_id)
+        days = {r.day + d for r in found for d in (-1, 0, 1)}
+        before = self.orders.read(F.col("day").isin(days) if days else F.lit(False), until=batch_id)
+        return _new_pairs(before, self.orders.add(placed, batch_id))
+
+
 class OrderStore:
     """Stored orders, user profiles and each user's latest pair, in tables under ``path``.
 
@@ -53,10 +83,7 @@ class OrderStore:
         placed = arrived.where(F.col("side") != PROFILE)
         before, new = unseen(placed, self.orders, ["side", "partition", "offset"], batch_id, days_around=1)
         new = self.orders.add(new, batch_id)
-        known = before.unionByName(new)
-        pairs = orders.order_pairs(_side(new, APPLIANCE), _side(known, ELECTRONIC)).unionByName(
-            orders.order_pairs(_side(before, APPLIANCE), _side(new, ELECTRONIC)))
-        return new, pairs
+        return new, _new_pairs(before, new)
 
     def read(self, user_id: str | None = None) -> DataFrame:
         """The latest combined order of every user that has one, or of one user."""
@@ -68,5 +95,12 @@ class OrderStore:
         return named.withColumn("user_name", F.coalesce("user_name", F.lit(""))).select(*orders.BUNDLE_COLUMNS)
 
 
+def _new_pairs(before: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs among stored and new orders that have a new one."""
+    known = before.unionByName(new)
+    return orders.order_pairs(_side(new, APPLIANCE), _side(known, ELECTRONIC)).unionByName(
+        orders.order_pairs(_side(before, APPLIANCE), _side(new, ELECTRONIC)))
+
+
 def _side(rows: DataFrame, side: int) -> DataFrame:
     return rows.where((F.col("side") == side) & F.col("key").isNotNull())

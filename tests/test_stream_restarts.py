@@ -90,6 +90,31 @@ def test_late_records_join_within_allowance(spark, scratch):
     assert ("u1", 2) not in got  # 72 hours behind: its partner's state has expired
 
 
+@pytest.mark.parametrize("job", [jobs.late_join])
+def test_jobs_join_late_orders_without_streaming_state(spark, sf, scratch, job):
+    """Made-up orders: after a restart an hour late joins, three days late doesn't, and nothing is joined twice."""
+    base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    for name in ("schema_versions", "user_changes"):
+        read_table(spark, sf, name).write.parquet(os.path.join(base, f"{name}.parquet"))
+
+    def put(name, *placed):
+        rows = spark.createDataFrame(placed, "offset long, key string, minute int").select(
+            F.lit(0).alias("partition"), "offset", "key", F.col("offset").cast("string").alias("order_id"),
+            F.lit("stove").alias("appliance_id"),
+            (F.lit("2026-03-10 23:50:00").cast("timestamp") + F.make_dt_interval(mins="minute")).alias("ts"))
+        rows.write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
+
+    day = 24 * 60
+    put("appliance_orders", (0, "u1", 0), (1, "u2", 0), (2, "u3", 3 * day - 60), (3, "u4", 3 * day))
+    put("electronic_orders", (0, "u2", 20), (1, "u2", 31), (2, "u4", 3 * day))
+    job(spark, base, work=work, runs=1)
+    put("electronic_orders", (3, "u1", 10), (4, "u3", 3 * day - 50), (5, "u4", 3 * day + 30))
+    found = job(spark, base, work=work, runs=2)
+    assert sorted((r.user_id, r.electronic_offset) for r in found.collect()) == [
+        ("u2", 0), ("u3", 4), ("u4", 2), ("u4", 5)]
+    assert not [name for name in os.listdir(work) if os.path.exists(os.path.join(work, name, "state"))]
+
+
 @pytest.mark.parametrize("job,batch", [
     (jobs.red_widget_alerts_stream, widgets.red_widget_alerts),
     (jobs.sql_product_totals_stream, sql_orders.sql_product_totals),
