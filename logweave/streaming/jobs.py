@@ -17,9 +17,9 @@ from logweave.sources.batch_tables import BatchTable
 from logweave.sources.logs import distinct_positions, stream_table
 from logweave.sources.search_index import index_documents, read_index
 from logweave.sources.snapshots import changed_keys, next_batch, read_changes, write_changes
-from logweave.streaming.arrivals import Versions, unseen
+from logweave.streaming.arrivals import VERSION_COLUMNS, Versions, unseen
 from logweave.streaming.order_flow import OrderFlow
-from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore, RecentOrders
+from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, PROFILE, OrderStore, RecentOrders
 from logweave.streaming.runner import batch_writer, read_batches, run_available
 from logweave.session import fresh_path
 
@@ -223,7 +223,6 @@ def read_quantities(spark: SparkSession, table: str) -> DataFrame:
 
 
 LATE_ALLOWANCE_HOURS = 24
-LATE_ALLOWANCE = "24 hours"
 
 
 def late_join(spark: SparkSession, base: str, work: str | None = None,
@@ -277,18 +276,11 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
                         max_files_per_trigger: int | None = None, runs: int = RUNS) -> DataFrame:
     """Every combined order, from the three logs read as streams.
 
-    The two order logs are joined as a stream-stream interval join with a
-    24-hour allowance for late records; the pairs are unioned with the user
-    changelog stream and named as of the pair's time from the profiles that have arrived.
+    Orders up to 24 hours late still join.  The pairs that a batch completes are
+    named as of their time from the profiles that have arrived.
     """
-    a = stream_table(spark, base, "appliance_orders", max_files_per_trigger) \
-        .withWatermark("ts", LATE_ALLOWANCE)
-    e = stream_table(spark, base, "electronic_orders", max_files_per_trigger) \
-        .withWatermark("ts", LATE_ALLOWANCE)
-    pairs = orders.order_pairs(a, e).withColumnRenamed("user_id", "key") \
-        .withColumn("side", F.lit(1))
-    both = _profile_stream(spark, base, max_files_per_trigger).unionByName(
-        pairs, allowMissingColumns=True)
+    arrived = _orders_and_profiles(spark, base, max_files_per_trigger)
+    recent = RecentOrders(spark, _path(spark, work, "bundle-orders"), LATE_ALLOWANCE_HOURS)
     state = _path(spark, work, "bundle-profile-state")
     out, ck = _path(spark, work, "bundle-stream"), _path(spark, work, "bundle-stream-ck")
 
@@ -297,8 +289,15 @@ def order_bundle_stream(spark: SparkSession, base: str, work: str | None = None,
             "user_name", F.coalesce(F.col("user_name"), F.lit("")))
         combined.select(*orders.BUNDLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    sink = _named_as_of_arrival(spark, state, orders.PAIR_KEY, deliver)
-    _runs(runs=runs, fn=lambda: run_available(both, ck, sink))
+    name_pairs = _named_as_of_arrival(spark, state, orders.PAIR_KEY, deliver)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        pairs = recent.pairs(df.where(F.col("side") != PROFILE), batch_id)
+        profiles = df.where(F.col("side") == PROFILE).select("side", *VERSION_COLUMNS)
+        name_pairs(profiles.unionByName(pairs.withColumnRenamed("user_id", "key").withColumn("side", F.lit(1)),
+                                        allowMissingColumns=True), batch_id)
+
+    _runs(runs=runs, fn=lambda: run_available(arrived, ck, sink))
     return read_batches(spark, out, orders.BUNDLE_SCHEMA).select(*orders.BUNDLE_COLUMNS)
 
 

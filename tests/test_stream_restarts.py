@@ -90,7 +90,7 @@ def test_late_records_join_within_allowance(spark, scratch):
     assert ("u1", 2) not in got  # 72 hours behind: its partner's state has expired
 
 
-@pytest.mark.parametrize("job", [jobs.late_join])
+@pytest.mark.parametrize("job", [jobs.late_join, jobs.order_bundle_stream])
 def test_jobs_join_late_orders_without_streaming_state(spark, sf, scratch, job):
     """Made-up orders: after a restart an hour late joins, three days late doesn't, and nothing is joined twice."""
     base, work = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
