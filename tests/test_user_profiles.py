@@ -107,6 +107,11 @@ def test_decoding_reads_the_log_without_a_shuffle(spark, base):
     assert "Exchange" not in plan
 
 
+def test_profile_rows_decode_each_value_once(spark, base):
+    plan = users.user_state_table(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def held_changes(changes):
     """Each user's changes that count, by time: (ts, row, record), the record None for a deletion."""
     of_user = {}
