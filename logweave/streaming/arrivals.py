@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.sources.batch_tables import BatchTable
+from logweave.sources.logs import distinct_positions
 
 KEY_BUCKETS = 64
 VERSION_COLUMNS = ["key", "ts", "partition", "offset", "deleted", "name"]
@@ -25,7 +26,7 @@ def unseen(arrived: DataFrame, seen: BatchTable, position: list[str], batch_id:
     days = {r.day + d for r in placed.select("day").distinct().collect()
             for d in range(-days_around, days_around + 1)}
     before = seen.read(F.col("day").isin(days) if days else F.lit(False), until=batch_id)
-    return before, placed.dropDuplicates(position).join(before.select(position), position, "left_anti")
+    return before, distinct_positions(placed).join(before.select(position), position, "left_anti")
 
 
 class Versions:
@@ -34,8 +35,9 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, _VERSIONS, "bucket", DataFrame.distinct)
 
-    def add(self, versions: DataFrame, batch_id: int) -> None:
-        self.table.add(versions.withColumn("bucket", key_bucket("key")), batch_id)
+    def add(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """Add the versions of a batch; returns them as written."""
+        return self.table.add(versions.withColumn("bucket", key_bucket("key")), batch_id)
 
     def of_key(self, key: str) -> DataFrame:
         found = self.table.read((F.col("bucket") == key_bucket(F.lit(key))) & (F.col("key") == key))

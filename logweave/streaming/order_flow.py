@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logweave.plans import orders
 from logweave.sources.batch_tables import BatchTable
 from logweave.streaming.arrivals import key_bucket
-from logweave.streaming.order_store import APPLIANCE, PAIR_COLUMNS, PROFILE, OrderStore
+from logweave.streaming.order_store import APPLIANCE, PAIR_COLUMNS, OrderStore
 
 _COUNTS = "day date, stage string, records bigint"
 
@@ -32,13 +32,11 @@ class OrderFlow:
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
         """Count a batch of orders and profiles; running a batch again changes nothing."""
-        arrived = arrived.persist()
-        new, pairs = self.store.combine(arrived, batch_id)
+        profiles, new, pairs = self.store.combine(arrived, batch_id)
         pairs = self.pairs.add(pairs.withColumn("bucket", key_bucket("user_id")), batch_id)
         source = F.when(F.col("side") == APPLIANCE, "appliance_orders").otherwise("electronic_orders")
 
-        renamed = arrived.where((F.col("side") == PROFILE) & F.col("key").isNotNull()).select(
-            F.col("key").alias("user_id")).distinct()
+        renamed = profiles.where(F.col("key").isNotNull()).select(F.col("key").alias("user_id")).distinct()
         # at most one value per bucket
         buckets = [r.bucket for r in renamed.select(key_bucket("user_id").alias("bucket")).distinct().collect()]
         earlier = self.pairs.read(F.col("bucket").isin(buckets) if buckets else F.lit(False), until=batch_id).join(
@@ -48,7 +46,6 @@ class OrderFlow:
                    _count(self._named(earlier, batch_id - 1), F.lit("named"), -1)]
         self.daily.add(_totals(changes[0].unionByName(changes[1]).unionByName(changes[2]).unionByName(changes[3])),
                        batch_id)
-        arrived.unpersist()
 
     def _named(self, pairs: DataFrame, upto: int) -> DataFrame:
         """The pairs whose user has a name in the profiles that batches up to ``upto`` brought."""

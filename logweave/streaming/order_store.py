@@ -74,16 +74,16 @@ class OrderStore:
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in a batch of orders and profiles, told apart by ``side``; running a batch again changes nothing."""
-        _, pairs = self.combine(arrived, batch_id)
+        *_, pairs = self.combine(arrived, batch_id)
         self.pairs.add(_latest(pairs), batch_id)
 
-    def combine(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch; returns its orders that hadn't arrived before, and the pairs that these complete."""
-        self.profiles.add(arrived.where(F.col("side") == PROFILE), batch_id)
+    def combine(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Store a batch; returns its profiles, its orders that hadn't arrived before, and the pairs that these complete."""
+        profiles = self.profiles.add(arrived.where(F.col("side") == PROFILE), batch_id)
         placed = arrived.where(F.col("side") != PROFILE)
         before, new = unseen(placed, self.orders, ["side", "partition", "offset"], batch_id, days_around=1)
         new = self.orders.add(new, batch_id)
-        return new, _new_pairs(before, new)
+        return profiles, new, _new_pairs(before, new)
 
     def read(self, user_id: str | None = None) -> DataFrame:
         """The latest combined order of every user that has one, or of one user."""

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from compare import normalise, spark_rows
 from logweave.plans import orders
+from logweave.sources.batch_tables import BatchTable
 from logweave.sources.catalogue import find_log
 from logweave.sources.log_writer import read_log_folder
 from logweave.sources.logs import read_table
 from logweave.streaming import jobs
+from logweave.streaming.arrivals import unseen
 
 LOGS = ["appliance_orders", "electronic_orders", "user_changes"]
 
@@ -42,3 +44,12 @@ def test_counts_equal_the_batch_job_whatever_arrives_first(spark, data_dir, scra
     assert normalise(spark_rows(found), found.columns) == normalise(spark_rows(expected), found.columns)
     log = read_log_folder(spark, find_log(spark, orders.COMBINED_LOG).folder).select(*orders.BUNDLE_COLUMNS)
     assert normalise(spark_rows(log), log.columns) == normalise(spark_rows(pairs), log.columns)
+
+
+def test_copies_in_a_batch_are_dropped_without_sorting_it(spark, scratch):
+    seen = BatchTable(spark, f"{scratch}/seen", "offset bigint, day int", "day")
+    rows = spark.range(5).select(F.col("id").alias("offset"), F.col("id").cast("string").alias("order_id"),
+                                 F.timestamp_seconds("id").alias("ts"))
+    _, new = unseen(rows.unionByName(rows), seen, ["offset"], 0)
+    assert "SortAggregate" not in new._jdf.queryExecution().executedPlan().toString()
+    assert new.count() == 5
