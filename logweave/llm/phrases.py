@@ -6,6 +6,8 @@ counters than its mass divided by the threshold, so no phrase that reaches the
 threshold can be missing from it.  What survives is marked in a bitmap of fixed
 size.  A longer phrase is only looked at where all pairs of words in it
 survived.  The last pass counts the survivors exactly.
+
+Every task adds up its own counts before it sends them on, packed as Parquet.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,11 @@ from logweave.session import fresh_path, shuffle_partitions
 
 #: bits of the map of survivors; a map that fills up lets more phrases through to the exact count, but loses none
 MAP_BITS = 27
+#: first bits of a hash that summaries send on; phrases that share them are counted as one there, so none is lost
+SENT_BITS = 40
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(_BREAKS, b"." * len(_BREAKS))
-_SUMMARY = "part int, mass long, hashes array<long>, counts array<int>"
+_PACKED = "part int, mass long, packed binary"
 
 
 def mine_phrases(documents: DataFrame, threshold: int = 100, longest: int = 5,
@@ -43,7 +48,7 @@ def mine_phrases(documents: DataFrame, threshold: int = 100, longest: int = 5,
     as often is left out.
 
     A task holds the words of ``block_words`` at a time, and up to twice as many
-    counts that it has not sent on yet.  Two phrases of a block share
+    counts that it has not sent on yet.  Two phrases of a task share
     a 64-bit hash with probability 2**-64.  Writes the frequent phrases under the
     checkpoint folder, as they can be too many to keep.
     """
@@ -172,24 +177,42 @@ def _surviving(texts: DataFrame, lengths: tuple[int, ...], survivors: np.ndarray
             found, n = np.unique(np.concatenate([h for size, _, h in block.phrases(lengths[-1], before.value)
                                                  if size in lengths]), return_counts=True)
             hashes, counts = summed(np.concatenate([hashes, found]), np.concatenate([counts, n]))
-            if len(hashes) > 2 * block_words or counts.sum() > 1 << 30:
+            if len(hashes) > 2 * block_words:
                 yield _summaries(hashes, counts, parts)
                 hashes, counts = hashes[:0], counts[:0]
         if len(hashes):
             yield _summaries(hashes, counts, parts)
 
-    return _merged_summaries(texts.mapInArrow(summarise, _SUMMARY), threshold)
+    return _merged_summaries(texts.mapInArrow(summarise, _PACKED), threshold)
 
 
 def _summaries(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for each hash partition that some of these sorted hashes fall into."""
+    sent = (hashes >> np.uint64(64 - SENT_BITS)).view(np.int64)
+    return _by_part(hashes, counts, parts, pa.table({"hash": sent, "count": counts}), {"hash": "DELTA_BINARY_PACKED"})
+
+
+def _by_part(hashes: np.ndarray, counts: np.ndarray, parts: int, rows: pa.Table,
+             encodings: dict[str, str]) -> pa.RecordBatch:
+    """The rows of these sorted hashes, packed together for each hash partition that some fall into.
+
+    Columns without an encoding are those with few different values.
+    """
     bounds = np.searchsorted(_part_of(hashes, parts), np.arange(parts + 1))
     used = np.flatnonzero(np.diff(bounds))
-    offsets = pa.array(np.r_[bounds[used], len(hashes)], pa.int32())
+    packed = []
+    for part in used:
+        with pa.BufferOutputStream() as out:
+            pq.write_table(rows.slice(bounds[part], bounds[part + 1] - bounds[part]), out, compression="zstd",
+                           use_dictionary=[c for c in rows.column_names if c not in encodings],
+                           column_encoding=encodings, write_statistics=False, store_schema=False)
+            packed.append(out.getvalue().to_pybytes())
     return pa.RecordBatch.from_arrays([
         pa.array(used, pa.int32()), pa.array(np.add.reduceat(counts, bounds[used]), pa.int64()),
-        pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
-        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], ["part", "mass", "hashes", "counts"])
+        pa.array(packed, pa.binary())], ["part", "mass", "packed"])
+
+
+def _unpacked(packed: pa.BinaryScalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read()
 
 
 def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -202,9 +225,8 @@ def _merged_summaries(summaries: DataFrame, threshold: int) -> np.ndarray:
     Every partition reads its masses first, which fix its capacity, and then
     merges one summary at a time.
     """
-    masses = F.struct(F.lit(0).alias("step"), "mass", F.lit(None).cast("array<long>").alias("hashes"),
-                      F.lit(None).cast("array<int>").alias("counts"))
-    contents = F.struct(F.lit(1).alias("step"), F.lit(0).cast("long").alias("mass"), "hashes", "counts")
+    masses = F.struct(F.lit(0).alias("step"), "mass", F.lit(None).cast("binary").alias("packed"))
+    contents = F.struct(F.lit(1).alias("step"), F.lit(0).cast("long").alias("mass"), "packed")
     rows = summaries.select("part", F.explode(F.array(masses, contents)).alias("row")).select("part", "row.*")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +240,9 @@ def _merged_summaries(summaries: DataFrame, threshold: int) -> np.ndarray:
                 mass += batch["mass"][at].as_py()
                 if batch["step"][at].as_py():
                     summary = summary or FrequentHashes(mass // threshold + 1)
-                    summary.add(batch["hashes"][at].values.to_numpy().view(np.uint64), batch["counts"][at].values.to_numpy())
+                    rows = _unpacked(batch["packed"][at])
+                    summary.add(rows["hash"].to_numpy().view(np.uint64) << np.uint64(64 - SENT_BITS),
+                                rows["count"].to_numpy())
         if summary:
             yield _map_rows(summary.reaching(threshold))
 
@@ -243,43 +267,67 @@ def _exact_counts(texts: DataFrame, survivors: np.ndarray, longest: int, thresho
                   block_words: int) -> DataFrame:
     """``lang, phrase, f`` of all phrases that reach the threshold, and of the empty phrase: the number of all words.
 
-    As before, each block sends one list per hash partition, and the partitions add them up.
+    Each task adds up its counts by hash and sends every phrase once, unless it has more than it can hold; the hash
+    partitions add them up by phrase.
     """
     marked = texts.sparkSession.sparkContext.broadcast(survivors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = PhraseCounts()
         for block in _blocks(batches, block_words):
-            text_hashes = WordHashes().of([lang.encode() for lang in block.langs])
-            starts_of, part_of, phrases, counts = [], [], [], []
             for length, starts, hashes in block.phrases(longest, marked.value):
                 if length == 1:
                     n_words = np.bincount(np.searchsorted(block.ends, starts, "right"), minlength=len(block.langs))
+                    languages = WordHashes().of([lang.encode() for lang in block.langs])
+                    counted.add(block, 0, np.r_[0, block.ends[:-1]], languages, n_words)
                 stay = _marked(marked.value, hashes)
-                found, first, n = np.unique(hashes[stay], return_index=True, return_counts=True)
-                at = starts[stay][first]
-                starts_of.append(np.searchsorted(block.ends, at, "right"))
-                part_of.append(_part_of(found, parts))
-                phrases += [b" ".join(block.words[i:i + length]) for i in at.tolist()]
-                counts.append(n)
-            texts_of = np.concatenate([*starts_of, np.arange(len(block.langs))])
-            phrases += [b""] * len(block.langs)
-            yield from _by_part(pa.table({
-                "part": np.concatenate([*part_of, _part_of(text_hashes, parts)]),
-                "lang": pa.array(block.langs).take(pa.array(texts_of)),
-                "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                "f": np.concatenate([*counts, n_words])}))
+                counted.add(block, length, starts[stay], hashes[stay])
+            if len(counted.hashes) > block_words:
+                yield counted.by_part(parts)
+                counted = PhraseCounts()
+        if len(counted.hashes):
+            yield counted.by_part(parts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, pending = _EMPTY, []
         for batch in batches:
-            pending.append(pa.table({name: batch[name].flatten() for name in _EMPTY.column_names}))
-            if sum(map(len, pending)) > max(len(total), block_words):
-                total, pending = _added([total, *pending]), []
+            for packed in batch["packed"]:
+                pending.append(_unpacked(packed))
+                if sum(map(len, pending)) > max(len(total), block_words):
+                    total, pending = _added([total, *pending]), []
         total = _added([total, *pending])
         yield from total.filter((pc.field("f") >= threshold) | (pc.field("phrase") == "")).to_batches()
 
-    lists = texts.mapInArrow(count, "part int, lang array<string>, phrase array<string>, f array<long>")
-    return lists.repartition("part").mapInArrow(add, "lang string, phrase string, f long")
+    packed = texts.mapInArrow(count, _PACKED).select("part", "packed")
+    return packed.repartition("part").mapInArrow(add, "lang string, phrase string, f long")
+
+
+class PhraseCounts:
+    """Counts of phrases by hash, with the text of each phrase from where it was first met."""
+
+    def __init__(self):
+        self.hashes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.names: list[pa.Table] = []
+
+    def add(self, block: Block, length: int, starts: np.ndarray, hashes: np.ndarray,
+            counts: np.ndarray | None = None) -> None:
+        """Count the phrases of one length that start at these words, each once or as often as ``counts`` says."""
+        found, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        if counts is not None:
+            n = summed(hashes, counts)[1]
+        new = ~np.isin(found, self.hashes, assume_unique=True)
+        at = starts[first[new]]
+        texts = np.searchsorted(block.ends, at, "right")
+        phrases = [b" ".join(block.words[i:i + length]) for i in at.tolist()]
+        self.names.append(pa.table({
+            "hash": found[new], "lang": pa.array(block.langs, pa.string()).take(pa.array(texts)),
+            "phrase": pa.array(phrases, pa.binary()).cast(pa.string())}))
+        self.hashes, self.counts = summed(np.concatenate([self.hashes, found]), np.concatenate([self.counts, n]))
+
+    def by_part(self, parts: int) -> pa.RecordBatch:
+        """All phrases and their counts, packed for each hash partition."""
+        rows = pa.concat_tables(self.names).sort_by("hash").drop_columns("hash").append_column("f", pa.array(self.counts))
+        return _by_part(self.hashes, self.counts, parts, rows, {"phrase": "PLAIN"})
 
 
 _EMPTY = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "f": pa.array([], pa.int64())})
@@ -290,15 +338,6 @@ def _added(tables: list[pa.Table]) -> pa.Table:
     return total.rename_columns({"f_sum": "f"}).select(_EMPTY.column_names)
 
 
-def _by_part(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """One row per hash partition, with its rows as lists."""
-    rows = rows.sort_by("part").combine_chunks()
-    numbers, starts = np.unique(rows["part"].to_numpy(), return_index=True)
-    offsets = pa.array(np.r_[starts, len(rows)], pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, rows[name].chunk(0)) for name in _EMPTY.column_names]
-    yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *lists], ["part", *_EMPTY.column_names])
-
-
 def _scored(frequent: DataFrame) -> DataFrame:
     words = F.split("phrase", " ")
     candidates = frequent.where(F.size(words) > 1).select("lang", "phrase", F.col("f").alias("a"), words.alias("words"))

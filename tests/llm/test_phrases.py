@@ -3,11 +3,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logweave.llm.phrases import FrequentHashes, _scored, best_phrases, mine_phrases
+from logweave.llm.phrases import (SENT_BITS, FrequentHashes, PhraseCounts, _blocks, _scored, _summaries, _unpacked,
+                                  best_phrases, mine_phrases)
 
 COLUMNS = ("lang", "phrase", "a", "l", "r", "n", "score")
 
@@ -78,3 +80,24 @@ def test_summaries_keep_everything_frequent(streams, threshold):
         assert len(summary.hashes) <= summary.capacity
     assert summary.missing < threshold
     assert {x for x, n in exact.items() if n >= threshold} <= set(summary.reaching(threshold).tolist())
+
+
+def test_summaries_are_sent_in_few_bytes():
+    hashes = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 200_000, np.uint64))
+    counts = np.arange(len(hashes)) % 3 + 1
+    sent = _summaries(hashes, counts, 8)
+    assert sent.nbytes < 5 * len(hashes)
+    rows = pa.concat_tables(map(_unpacked, sent["packed"]))
+    assert (rows["hash"].to_numpy() == hashes >> np.uint64(64 - SENT_BITS)).all()
+    assert (rows["count"].to_numpy() == counts).all() and sum(sent["mass"].to_pylist()) == counts.sum()
+
+
+def test_a_task_sends_each_phrase_once():
+    texts = pa.record_batch({"lang": ["en", "fr", "en", "en"], "text": ["a b a", "a", "b a b a", None]})
+    counted = PhraseCounts()
+    for block in _blocks(iter([texts]), 1):  # one text each
+        for length, starts, hashes in block.phrases(2, None):
+            counted.add(block, length, starts, hashes)
+    rows = pa.concat_tables(map(_unpacked, counted.by_part(3)["packed"])).to_pylist()
+    assert sorted((r["lang"], r["phrase"], r["f"]) for r in rows) == [
+        ("en", "a", 4), ("en", "a b", 2), ("en", "b", 3), ("en", "b a", 3), ("fr", "a", 1)]
