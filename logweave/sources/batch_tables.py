@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.sources.storage import exists, list_dirs
 
@@ -50,7 +51,8 @@ class BatchTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # the filter tells the optimizer that there are no rows, so it leaves out joins with them
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).drop("batches")
 

@@ -96,10 +96,15 @@ class OrderStore:
 
 
 def _new_pairs(before: DataFrame, new: DataFrame) -> DataFrame:
-    """The pairs among stored and new orders that have a new one."""
-    known = before.unionByName(new)
-    return orders.order_pairs(_side(new, APPLIANCE), _side(known, ELECTRONIC)).unionByName(
-        orders.order_pairs(_side(before, APPLIANCE), _side(new, ELECTRONIC)))
+    """The pairs among stored and new orders that have a new one.
+
+    The new orders of a log meet the stored and the new ones of the other log in joins
+    of their own, so that Spark reads and shuffles them once for both.
+    """
+    appliance, electronic = _side(new, APPLIANCE), _side(new, ELECTRONIC)
+    return orders.order_pairs(appliance, electronic).unionByName(
+        orders.order_pairs(appliance, _side(before, ELECTRONIC))).unionByName(
+        orders.order_pairs(_side(before, APPLIANCE), electronic))
 
 
 def _side(rows: DataFrame, side: int) -> DataFrame:

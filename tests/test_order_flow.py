@@ -12,6 +12,7 @@ from logweave.sources.log_writer import read_log_folder
 from logweave.sources.logs import read_table
 from logweave.streaming import jobs
 from logweave.streaming.arrivals import unseen
+from logweave.streaming.order_store import APPLIANCE, ELECTRONIC, OrderStore, _new_pairs
 
 LOGS = ["appliance_orders", "electronic_orders", "user_changes"]
 
@@ -53,3 +54,34 @@ def test_copies_in_a_batch_are_dropped_without_sorting_it(spark, scratch):
     _, new = unseen(rows.unionByName(rows), seen, ["offset"], 0)
     assert "SortAggregate" not in new._jdf.queryExecution().executedPlan().toString()
     assert new.count() == 5
+
+
+def _orders(spark, *rows):
+    """Orders as the store keeps them: log, user, minute of the first hour, offset."""
+    return spark.createDataFrame(rows, "side int, key string, minute int, offset bigint").select(
+        "side", "key", F.timestamp_seconds(F.col("minute") * 60).alias("ts"), F.lit(0).alias("partition"), "offset",
+        F.lit("order").alias("order_id"), F.lit("appliance").alias("appliance_id"), F.lit(0).alias("day"))
+
+
+def test_new_orders_are_shuffled_once_to_meet_stored_and_new_ones(spark, scratch):
+    table = OrderStore(spark, scratch).orders
+    nothing = table.read(until=0)
+    before = table.add(_orders(spark, (APPLIANCE, "a", 0, 0), (ELECTRONIC, "a", 5, 0), (ELECTRONIC, None, 5, 1),
+                               (APPLIANCE, "b", 0, 1)), 0)
+    new = table.add(_orders(spark, (APPLIANCE, "a", 10, 2), (ELECTRONIC, "a", 30, 2), (ELECTRONIC, "a", 59, 3),
+                            (APPLIANCE, None, 5, 3), (ELECTRONIC, "b", 31, 4)), 1)
+
+    def offsets(pairs):
+        return sorted((r.appliance_offset, r.electronic_offset) for r in pairs.collect())
+
+    first = _new_pairs(nothing, new)
+    assert first._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+    assert offsets(first) == [(2, 2)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        later = _new_pairs(before, new)
+        assert offsets(later) == [(0, 2), (2, 0), (2, 2)]
+        assert later._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
