product_order_labels_stream: derive a batch's new orders once

Symptom: product_order_labels_stream removed copies from a batch's orders again for every pass that looked up their names.
Evidence: Only the raw batch was kept, so five passes each repeated the shuffle that finds the new orders.
Fix: The new orders are kept on local disk until they are named, and the raw batch is released before that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1041 -> 827 s, shuffle 3.81 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 4.64 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5455 -> 3523 s, shuffle 24.95 -> 12.93 GB, spill 17.44 -> 4.80 GB, read 35.25 -> 30.61 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 924 -> 1102 s, shuffle 3.75 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 4.57 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,6 +8,7 @@ up only what arrived since.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,14 +262,16 @@ def _named_as_of_arrival(spark: SparkSession, state: str, position: list[str], d
         f"{c} {'bigint' if c.endswith('offset') else 'int'}" for c in [*position, "day"]), "day")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        # the batch is read by several passes of the join; keep it for the batch only
+        # several passes read the batch, then its new events; these are kept on disk, so as not to hold both in memory
         df = df.persist()
         versions.add(df.where(F.col("side") == 0), batch_id)
         _, new = unseen(df.where(F.col("side") == 1), seen, position, batch_id)
+        new = new.drop("side", "deleted", "name").persist(StorageLevel.DISK_ONLY)
         seen.add(new, batch_id)
-        events = new.drop("side", "day", "deleted", "name")
-        deliver(orders.with_user_name(events, versions.of_keys(events, batch_id), "key", "ts", position), batch_id)
         df.unpersist()
+        events = new.drop("day")
+        deliver(orders.with_user_name(events, versions.of_keys(events, batch_id), "key", "ts", position), batch_id)
+        new.unpersist()
     return sink
 
 

@@ -224,3 +224,29 @@ def test_orders_delivered_again_are_named_once(spark, sf, scratch):
             os.path.join(base, "electronic_orders", name))
         named = jobs.table_join_stream(spark, base, work=work, runs=1)
     assert named.count() == named.select("partition", "offset").distinct().count() > 0
+
+
+def test_new_events_are_derived_once_for_all_passes_that_name_them(spark, scratch, monkeypatch):
+    plans, named, name_events = [], [], orders.with_user_name
+
+    def watched(events, *rest):
+        nodes, node = [], events._jdf.queryExecution().optimizedPlan()
+        while not node.children().isEmpty():
+            nodes, node = [*nodes, node.nodeName()], node.children().apply(0)
+        plans.append(nodes)
+        return name_events(events, *rest)
+
+    monkeypatch.setattr(orders, "with_user_name", watched)
+    sink = jobs._named_as_of_arrival(spark, scratch, ["partition", "offset"], lambda rows, _: named.append(
+        sorted((r.offset, r.user_name) for r in rows.collect())))
+
+    def arrive(batch_id, *rows):
+        sink(spark.createDataFrame(rows, "side int, key string, second int, offset bigint, name string").select(
+            "side", "key", F.timestamp_seconds("second").alias("ts"), F.lit(0).alias("partition"), "offset",
+            F.lit(False).alias("deleted"), "name"), batch_id)
+
+    order = (1, "a", 60, 0, None)
+    arrive(0, (0, "a", 0, 0, "first"), order, order, (1, None, 60, 1, None), (1, "b", 60, 2, None))
+    arrive(1, order, (1, "a", 90, 3, None))
+    assert named == [[(0, "first"), (2, None)], [(3, "first")]]
+    assert not any(node in ("Aggregate", "Join") for nodes in plans for node in nodes)
