@@ -49,6 +49,10 @@ class BatchTable:
         rows = self._read([_folder(*span) for span in self._spans(until)])
         return rows if where is None else rows.where(where)
 
+    def is_empty(self, until: int | None = None) -> bool:
+        """Whether there is no batch, or none before ``until``."""
+        return not self._spans(until)
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             # the filter tells the optimizer that there are no rows, so it leaves out joins with them

@@ -19,9 +19,12 @@ def unseen(arrived: DataFrame, seen: BatchTable, position: list[str], batch_id:
 
     ``seen`` is a table by ``day``, to which the caller adds the new records.  A
     record delivered again has the same time, so its first copy lies in the same
-    day, and no other day is opened (``days_around`` opens more of them).
+    day, and no other day is opened (``days_around`` opens more of them).  Without
+    earlier batches there is nothing to open, so the batch isn't read for its days.
     """
     placed = arrived.withColumn("day", F.unix_date(F.to_date("ts")))
+    if seen.is_empty(until=batch_id):
+        return seen.read(until=batch_id), distinct_positions(placed)
     # at most one value per day that the log spans
     days = {r.day + d for r in placed.select("day").distinct().collect()
             for d in range(-days_around, days_around + 1)}

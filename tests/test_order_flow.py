@@ -85,3 +85,16 @@ def test_new_orders_are_shuffled_once_to_meet_stored_and_new_ones(spark, scratch
         assert later._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_first_batch_is_not_read_for_its_days(spark, scratch):
+    seen = BatchTable(spark, f"{scratch}/seen", "offset bigint, day int", "day")
+    rows = spark.range(5).select(F.col("id").alias("offset"), F.timestamp_seconds("id").alias("ts"))
+    spark.sparkContext.setJobGroup("first batch", "find new records")
+    before, new = unseen(rows.where("offset < 3"), seen, ["offset"], 0)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("first batch")
+    seen.add(new, 0)
+    assert before.count() == 0
+    assert sorted(r.offset for r in unseen(rows, seen, ["offset"], 1)[1].collect()) == [3, 4]
+    # running the first batch again finds the same records
+    assert sorted(r.offset for r in unseen(rows.where("offset < 3"), seen, ["offset"], 0)[1].collect()) == [0, 1, 2]
